@@ -1,0 +1,23 @@
+"""Join helpers that keep broadcasts behind a size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest reference table (rows) that is shipped whole to every task.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (stops counting past it)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark ``df`` for broadcast when its row count is within ``max_rows``.
+
+    Beyond the bound the frame is returned unchanged and the join falls back
+    to a shuffle join that adaptive execution may still re-plan.
+    """
+    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
