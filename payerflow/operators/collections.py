@@ -96,7 +96,8 @@ def receivable_facts(receivables: DataFrame, claim_links: DataFrame, claims: Dat
 _STATE_FIELDS = ("status", "create", "net", "last", "updt", "exists", "has_open", "letters")
 _FLAG_FIELDS = ("enrolled", "logged_open", "refreshed", "voided", "closed", "held", "reopened",
                 "stopped", "due")
-_NULL_TS = F.lit(None).cast(TS)
+def _null_ts() -> Column:
+    return F.lit(None).cast(TS)
 
 
 def _record(x: Column, **changes: Column) -> Column:
@@ -125,7 +126,7 @@ def _start(s: dict[str, Column]) -> Column:
         F.lit(None).cast("string").alias("change_event"),
         F.lit(0).cast("bigint").alias("letters_today"),
         F.lit(None).cast("string").alias("letter_type"),
-        _NULL_TS.alias("previous_letter_dt"),
+        _null_ts().alias("previous_letter_dt"),
         *[false.alias(f) for f in _FLAG_FIELDS])
 
 
@@ -147,11 +148,11 @@ def _day(start: Column, f, day_ts: Column) -> Column:
             status=F.when(yes, F.lit("OPEN")).otherwise(x["status"]),
             create=F.when(yes, f("f_create")).otherwise(x["create"]),
             net=F.when(yes, f("f_net")).otherwise(x["net"]),
-            last=F.when(yes, _NULL_TS).otherwise(x["last"]),
+            last=F.when(yes, _null_ts()).otherwise(x["last"]),
             updt=F.when(yes, day_ts).otherwise(x["updt"]),
             # reset the day's step results
             change_event=F.lit(None).cast("string"), letters_today=F.lit(0),
-            letter_type=F.lit(None).cast("string"), previous_letter_dt=_NULL_TS,
+            letter_type=F.lit(None).cast("string"), previous_letter_dt=_null_ts(),
             logged_open=false, refreshed=false, voided=false, closed=false, held=false,
             reopened=false, stopped=false, due=false)
 
