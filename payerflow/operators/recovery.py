@@ -89,7 +89,10 @@ def resolve_receivables(payments: DataFrame, claim_links: DataFrame,
 
 
 def _components(cands: DataFrame) -> DataFrame:
-    """Label every candidate receivable with the lowest receivable id it is tied to.
+    """Label receivables with the lowest receivable key they are tied to.
+
+    Returns (rk, label) for receivables tied to another one; any other
+    receivable is its own component.
 
     Two receivables are tied when one (claim, provider) pair can pay both.
     Labels spread over those ties until nothing changes; pairs with a single
@@ -117,9 +120,7 @@ def _components(cands: DataFrame) -> DataFrame:
             labels = updated
             if changed == 0:
                 break
-    pair_labels = (edges.join(labels, "rk").groupBy("clcl_id", "prpr_id")
-                   .agg(F.min("label").alias("label")))
-    return pair_labels
+    return labels
 
 
 _FOLD_SCHEMA = T.StructType([
@@ -242,10 +243,10 @@ def apply_recoveries(payments: DataFrame, claim_links: DataFrame,
     cands = candidate_receivables(valid, claim_links, receivables)
     labels = _components(cands)
     first_key = F.concat_ws("|", *[F.col("cands")[0][c] for c in RK])
-    work = (valid.join(cands, ["clcl_id", "prpr_id"])
-            .join(labels, ["clcl_id", "prpr_id"], "left")
+    work = (valid.join(cands.withColumn("rk", first_key), ["clcl_id", "prpr_id"])
+            .join(labels, "rk", "left")
             .select("payment_id", "paid_at", "recov_amt", "cands",
-                    F.coalesce("label", first_key).alias("label")))
+                    F.coalesce("label", "rk").alias("label")))
     n = int(payments.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     folded = (work.repartition(n, "label")
               .sortWithinPartitions("label", "paid_at", "payment_id")
