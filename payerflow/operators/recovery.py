@@ -16,10 +16,12 @@ memory.  A component is inherently sequential; no group is collected.
 
 from __future__ import annotations
 
+import sys
 from dataclasses import dataclass
 from decimal import Decimal
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,6 +32,10 @@ from payerflow.sources.schemas import MONEY
 
 RK = ["acpr_ref_id", "acpr_type", "acpr_sub_type"]
 
+# The fold below runs in Python workers; ship its code with the task so the
+# workers need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _message(code_col):
     expr = F.lit(None).cast("string")
