@@ -81,21 +81,8 @@ def us_date(c) -> Column:
     """
     text = F.trim(col(c))
     day_part = F.split(F.regexp_replace(text, "T", " "), " ").getItem(0)
-
-    def build(y, m, d):
-        iso = F.format_string("%04d-%02d-%02d", y.cast("int"), m.cast("int"), d.cast("int"))
-        return F.try_to_date(iso, "yyyy-MM-dd")
-
-    us = F.when(
-        day_part.rlike(_US_DATE),
-        build(F.regexp_extract(day_part, _US_DATE, 3),
-              F.regexp_extract(day_part, _US_DATE, 1),
-              F.regexp_extract(day_part, _US_DATE, 2)))
-    iso = F.when(
-        day_part.rlike(_ISO_DATE),
-        build(F.regexp_extract(day_part, _ISO_DATE, 1),
-              F.regexp_extract(day_part, _ISO_DATE, 2),
-              F.regexp_extract(day_part, _ISO_DATE, 3)))
+    us = F.when(day_part.rlike(_US_DATE), F.try_to_date(day_part, "M/d/yyyy"))
+    iso = F.when(day_part.rlike(_ISO_DATE), F.try_to_date(day_part, "yyyy-MM-dd"))
     return F.coalesce(us, iso)
 
 

@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 
 from payerflow.config import COLLECTABLE_MR_CODES, LIVE_STATUSES, MIN_COLLECTABLE, VA_WARNING_CODE
 from payerflow.functions.columns import ts_lit
-from payerflow.functions.joins import bounded
 from payerflow.sources.schemas import MONEY, TS
 
 RK = ["acpr_ref_id", "acpr_type", "acpr_sub_type"]
@@ -55,7 +54,7 @@ def classify_receivables(receivables: DataFrame, claim_links: DataFrame, claims:
     or P and NON-PAR for O, taken from the greatest network of the linked
     claims; NULL for anything else.
     """
-    va = bounded(warned_va_providers(provider_warnings).withColumn("_va", F.lit(True)))
+    va = warned_va_providers(provider_warnings).withColumn("_va", F.lit(True))
     linked = linked_claims(claim_links, claims)
     cls = (F.when(F.col("_va"), F.lit("VA"))
            .when(F.col("max_ntwk").isin("I", "P"), F.lit("PAR"))
@@ -74,8 +73,8 @@ def receivable_facts(receivables: DataFrame, claim_links: DataFrame, claims: Dat
              .where((F.col("acrh_event_type") == "W") & (F.col("acrh_mctr_rsn") == "HOLD"))
              .select("acpr_ref_id", "acpr_sub_type").distinct()
              .withColumn("f_hold", F.lit(True)))
-    addresses = bounded(providers.groupBy(F.col("prpr_id").alias("acpr_payee_id"))
-                        .agg(F.count(F.lit(1)).alias("_addr")))
+    addresses = (providers.groupBy(F.col("prpr_id").alias("acpr_payee_id"))
+                 .agg(F.count(F.lit(1)).alias("_addr")))
     return (receivables.select(
                 *RK, F.col("acpr_create_dt").alias("f_create"),
                 F.col("acpr_payee_id").alias("acpr_payee_id"), F.col("acpr_sts").alias("f_sts"),
@@ -294,8 +293,8 @@ class CollectionDay:
             *RK, F.col("s.create").alias("acpr_create_dt"), F.col("s.net").alias("acpr_net_amt"),
             F.col("f_payee").alias("prpr_id"), F.col("s.previous_letter_dt").alias("last_ltr_dt"),
             F.col("f_class").alias("provider_type"), F.col("s.letter_type").alias("letter_type"))
-        prov = bounded(self.providers.select("prpr_id", "prpr_name", "prpr_add1", "prpr_add2",
-                                             "prpr_city", "prpr_state", "prpr_cntry"))
+        prov = self.providers.select("prpr_id", "prpr_name", "prpr_add1", "prpr_add2",
+                                     "prpr_city", "prpr_state", "prpr_cntry")
         return (due.join(self.claim_links.select("acpr_ref_id", "clcl_id"), "acpr_ref_id")
                 .join(self.claims.select("clcl_id", "clcl_sub_type"), "clcl_id")
                 .join(prov, "prpr_id")

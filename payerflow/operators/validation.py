@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from payerflow.config import (ROLE_BILLING, ROLE_SERVICING, STATUS_MEMBER_FAILED,
                               STATUS_PROVIDER_FAILED, STATUS_SUBMITTED)
 from payerflow.functions.columns import array_size, is_blank, match_key, tax_key
-from payerflow.functions.joins import bounded
 
 
 def initial_key(c) -> Column:
@@ -27,13 +26,15 @@ def member_keys(members: DataFrame) -> DataFrame:
     """Member master reduced to one row per (first, last, birth date, initial).
 
     ``rows`` counts master rows under the key; ``member`` is the lowest
-    (meme_ck, meme_id) among them, which is the member itself when rows = 1.
+    (meme_ck, meme_id, _src) among them, which is the member itself when
+    rows = 1.  ``meme_id`` and ``_src`` are carried when the frame has them.
     """
+    ident = [c for c in ("meme_ck", "meme_id", "_src") if c in members.columns]
     return (members
             .where(F.col("birth_dt").isNotNull())
             .select(match_key("first_name").alias("fn"), match_key("last_name").alias("ln"),
                     F.col("birth_dt").alias("dob"), initial_key("mid_init").alias("mi"),
-                    F.struct("meme_ck", "meme_id").alias("member"))
+                    F.struct(*ident).alias("member"))
             .where(F.col("fn").isNotNull() & F.col("ln").isNotNull())
             .groupBy("fn", "ln", "dob", "mi")
             .agg(F.count(F.lit(1)).alias("rows"), F.min("member").alias("member")))
@@ -56,25 +57,31 @@ def match_members(submissions: DataFrame, members: DataFrame) -> DataFrame:
             .groupBy("submission_id")
             .agg(F.sum("rows").alias("matched_rows"), F.min("member").alias("member")))
     matched = F.col("matched_rows") == 1
+    meme_id = (F.col("member.meme_id") if "meme_id" in members.columns
+               else F.lit(None)).cast("int")
+    src = [F.when(matched, F.col("member._src")).alias("_src")] if "_src" in members.columns else []
     return (submissions.select("submission_id").join(hits, "submission_id", "left")
             .select("submission_id",
                     F.coalesce("matched_rows", F.lit(0)).cast("bigint").alias("matched_rows"),
                     F.when(matched, F.col("member.meme_ck")).alias("meme_ck"),
-                    F.when(matched, F.col("member.meme_id")).cast("int").alias("meme_id"),
+                    F.when(matched, meme_id).alias("meme_id"),
                     F.when(matched, F.lit(STATUS_SUBMITTED))
-                    .otherwise(F.lit(STATUS_MEMBER_FAILED)).alias("clcl_cur_sts")))
+                    .otherwise(F.lit(STATUS_MEMBER_FAILED)).alias("clcl_cur_sts"),
+                    *src))
 
 
 def provider_keys(providers: DataFrame) -> DataFrame:
     """Provider master reduced to one row per NPI key with its row count.
 
     ``prpr_id`` and ``mctn_id`` are the single row's when rows = 1.  The
-    master is a fixed reference table, so it is broadcast behind a size check.
+    master is a fixed reference table: the planner broadcasts it while its
+    measured size stays under ``spark.sql.autoBroadcastJoinThreshold`` and
+    falls back to a shuffle join beyond that.
     """
-    return bounded(providers.where(F.col("prpr_npi").isNotNull())
-                   .groupBy(match_key("prpr_npi").alias("npi"))
-                   .agg(F.count(F.lit(1)).alias("rows"),
-                        F.min(F.struct("prpr_id", "mctn_id")).alias("prov")))
+    return (providers.where(F.col("prpr_npi").isNotNull())
+            .groupBy(match_key("prpr_npi").alias("npi"))
+            .agg(F.count(F.lit(1)).alias("rows"),
+                 F.min(F.struct("prpr_id", "mctn_id")).alias("prov")))
 
 
 def match_providers(submissions: DataFrame, providers: DataFrame) -> DataFrame:

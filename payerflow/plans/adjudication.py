@@ -11,6 +11,7 @@ first failing check fixes the claim's final status:
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -22,6 +23,7 @@ from payerflow.config import (BACKFILL_REJECT_TEXT, REJECT_TEXT, STATUS_CORE,
                               STATUS_PROVIDER_FAILED, STATUS_SUBMITTED, STATUS_TAX_FAILED)
 from payerflow.functions.columns import array_size, ts_lit
 from payerflow.operators import intake, validation
+from payerflow.operators.members import SOURCE_COLUMNS
 from payerflow.sources.schemas import MONEY
 
 
@@ -43,6 +45,7 @@ class Adjudication:
 
     decisions: DataFrame
     as_of: datetime
+    member_numbers: Callable[[], DataFrame] | None = None
 
     def staged_headers(self) -> DataFrame:
         return self.decisions.select(
@@ -90,8 +93,23 @@ class Adjudication:
                         ts_lit(self.as_of).alias("updt_dtm")))
 
     def new_core_claims(self) -> DataFrame:
-        """Headers promoted to core as 01, unless their id is already there."""
-        return (self.decisions.where((F.col("final_status") == STATUS_CORE) & ~F.col("in_core"))
+        """Headers promoted to core as 01, unless their id is already there.
+
+        When matching ran without member numbers, the matched feed row is
+        looked up in the numbered master that ``member_numbers`` builds.
+        """
+        promoted = self.decisions.where((F.col("final_status") == STATUS_CORE) & ~F.col("in_core"))
+        if self.member_numbers is not None and "member_src" in promoted.columns:
+            numbers = self.member_numbers().select(
+                *[F.col(f"_src.{c}").alias(f"_n_{c}") for c in SOURCE_COLUMNS],
+                F.col("meme_id").alias("_n_meme_id"))
+            on = [F.col(f"member_src.{c}").eqNullSafe(F.col(f"_n_{c}")) for c in SOURCE_COLUMNS]
+            cond = on[0]
+            for c in on[1:]:
+                cond = cond & c
+            promoted = (promoted.join(numbers, cond, "left")
+                        .withColumn("meme_id", F.coalesce("meme_id", "_n_meme_id")))
+        return (promoted
                 .select("submission_id", "clcl_id", "meme_ck", "meme_id", "clcl_sub_type",
                         "clcl_tot_chg", F.lit(None).cast(MONEY).alias("clcl_tot_payable"),
                         "clcl_ntwk_ind", "prpr_id", F.lit(STATUS_CORE).alias("clcl_cur_sts"),
@@ -120,12 +138,15 @@ class Adjudication:
 
 
 def adjudicate(submissions: DataFrame, members: DataFrame, providers: DataFrame,
-               claims: DataFrame, as_of: datetime, start_seq: int = 1) -> Adjudication:
+               claims: DataFrame, as_of: datetime, start_seq: int = 1,
+               member_numbers: Callable[[], DataFrame] | None = None) -> Adjudication:
     """Build the adjudication plan of a submission batch.
 
     ``members`` is the member master (see
-    :func:`payerflow.operators.members.build_member_master`), ``claims`` the
-    core claims used to avoid loading an id twice.
+    :func:`payerflow.operators.members.build_member_master`) or just its
+    matching rows (:func:`payerflow.operators.members.member_match_rows`),
+    in which case ``member_numbers`` builds the numbered master when a
+    promoted claim needs its member number.  ``claims`` are the core claims used to avoid loading an id twice.
     """
     numbered = intake.assign_claim_ids(submissions, as_of, start_seq)
     roll = intake.line_rollup_columns(F.col("lines"))
@@ -136,9 +157,11 @@ def adjudicate(submissions: DataFrame, members: DataFrame, providers: DataFrame,
         F.when(array_size("lines") > 0, dates["failed"]).alias("dates_failed"),
         dates["months"].alias("months"), dates["has_null"].alias("has_null"))
 
-    member = validation.match_members(submissions, members).select(
+    matched = validation.match_members(submissions, members)
+    member = matched.select(
         "submission_id", "matched_rows", F.col("meme_ck").alias("m_meme_ck"),
-        F.col("meme_id").alias("m_meme_id"))
+        F.col("meme_id").alias("m_meme_id"),
+        *([F.col("_src").alias("member_src")] if "_src" in matched.columns else []))
     provider = validation.match_providers(submissions, providers).select(
         "submission_id", "n_billing", "n_servicing", F.col("prpr_id").alias("p_prpr_id"),
         "match_role", "chosen_npi", "chosen_mctn_id")
@@ -175,8 +198,9 @@ def adjudicate(submissions: DataFrame, members: DataFrame, providers: DataFrame,
         F.when(member_ok, F.col("match_role")).alias("reached_role"),
         final.alias("final_status"),
         F.coalesce(F.col("in_core"), F.lit(False)).alias("in_core"),
-        array_size("lines").alias("line_count"))
-    return Adjudication(decisions, as_of)
+        array_size("lines").alias("line_count"),
+        *(["member_src"] if "member_src" in joined.columns else []))
+    return Adjudication(decisions, as_of, member_numbers)
 
 
 def status_summary(decisions: DataFrame) -> DataFrame:

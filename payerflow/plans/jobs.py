@@ -20,7 +20,7 @@ from payerflow.functions.columns import ts_lit
 from payerflow.operators import collections as coll
 from payerflow.operators import members as member_ops
 from payerflow.operators import payment, recovery, writeoff
-from payerflow.plans.adjudication import adjudicate
+from payerflow.plans.adjudication import Adjudication, adjudicate
 from payerflow.plans.store import TableStore
 from payerflow.sources import schemas
 from payerflow.sources.tables import Snapshot
@@ -95,61 +95,53 @@ def adjudicate_submissions(ws: Workspace, as_of: datetime, start_seq: int = 1,
     Returns the decisions (one row per submission) as written.
     """
     subs = submissions if submissions is not None else ws.table("submissions")
-    members = (ws.table("members") if ws.store.has("members")
-               else member_ops.build_member_master(ws.table("person_raw")))
+    numbers = None
+    if ws.store.has("members"):
+        members = ws.table("members")
+    else:
+        feed = ws.table("person_raw")
+        members = member_ops.member_match_rows(feed)
+        numbers = lambda: member_ops.build_member_master(feed, keep_source=True)
     claims, claim_lines = ws.table("claims"), ws.table("claim_lines")
     existing_rejects = ws.table("rejects")
-    adj = adjudicate(subs, members, ws.table("providers"), claims, as_of, start_seq)
-    decisions_path = f"{ws.store.root}/_work/{job}-decisions-v{ws.store.next_version():06d}"
-    adj.decisions.write.mode("overwrite").parquet(decisions_path)
-    decided = ws.spark.read.parquet(decisions_path)
-    from payerflow.plans.adjudication import Adjudication
-    adj = Adjudication(decided, as_of)
+    pending = ws.store.begin(job)
+    planned = adjudicate(subs, members, ws.table("providers"), claims, as_of, start_seq, numbers)
+    decided = pending.append(keep_decisions_as or "adjudication_decisions", planned.decisions)
+    adj = Adjudication(decided, as_of, numbers)
 
     check_rejects = adj.check_rejects(existing_rejects)
     rejects_so_far = existing_rejects.select("clcl_id").unionByName(check_rejects.select("clcl_id"))
-    backfill = adj.backfill_rejects(rejects_so_far)
-    new_rejects = check_rejects.unionByName(backfill)
-    new_claims = adj.new_core_claims()
-    new_lines = adj.new_core_lines(claim_lines)
+    new_rejects = check_rejects.unionByName(adj.backfill_rejects(rejects_so_far))
     staged = decided.where(F.col("final_status") == STATUS_ERRORED)
-    stg_claims = staged.select(
-        "clcl_id", "meme_ck", "meme_id", "clcl_sub_type", "clcl_tot_chg",
-        F.lit(None).cast("decimal(19,4)").alias("clcl_tot_payable"), "clcl_ntwk_ind", "prpr_id",
-        F.col("final_status").alias("clcl_cur_sts"), "clcl_low_svc_dt", "clcl_high_svc_dt",
-        "clcl_pa_acct_no", "clcl_input_dt")
     stg_lines = (adj.staged_lines().where(F.col("final_status") == STATUS_ERRORED)
                  .withColumn("prpr_id", F.col("line_prpr_id"))
                  .withColumn("cdml_cur_sts", F.col("final_status"))
                  .withColumn("cdml_allow", F.lit(None).cast("decimal(19,4)"))
                  .withColumn("cdml_disallow", F.lit(None).cast("decimal(19,4)"))
                  .withColumn("cdml_disallow_excd", F.lit(None).cast("string")))
-    stg_providers = staged.select("clcl_id", F.explode("providers").alias("p"),
-                                  "clcl_input_dt").select(
-        "clcl_id", "p.*", F.col("clcl_input_dt").alias("clpr_dt"))
-    stg_members = staged.select("clcl_id", "meme_first_name", "mid_init", "meme_last_name",
-                                "birth_dt")
-    run_id = next_run_id(ws)
+    pending.replace("stg_claims", staged.select(
+        "clcl_id", "meme_ck", "meme_id", "clcl_sub_type", "clcl_tot_chg",
+        F.lit(None).cast("decimal(19,4)").alias("clcl_tot_payable"), "clcl_ntwk_ind", "prpr_id",
+        F.col("final_status").alias("clcl_cur_sts"), "clcl_low_svc_dt", "clcl_high_svc_dt",
+        "clcl_pa_acct_no", "clcl_input_dt"))
+    pending.replace("stg_lines", stg_lines.select(*schemas.CLAIM_LINES.fieldNames()))
+    pending.replace("stg_providers", staged.select(
+        "clcl_id", F.explode("providers").alias("p"), "clcl_input_dt").select(
+        "clcl_id", "p.*", F.col("clcl_input_dt").alias("clpr_dt")))
+    pending.replace("stg_members", staged.select(
+        "clcl_id", "meme_first_name", "mid_init", "meme_last_name", "birth_dt"))
+    new_claims = pending.append("claims", _conform(adj.new_core_claims(), "claims"))
+    new_lines = pending.append("claim_lines", _conform(adj.new_core_lines(claim_lines),
+                                                       "claim_lines"))
+    written_rejects = pending.append("rejects", _conform(new_rejects, "rejects"))
     steps = [("claims submitted", _count(decided)),
              ("claims promoted", _count(new_claims)),
              ("lines promoted", _count(new_lines)),
-             ("rejects written", _count(new_rejects)),
+             ("rejects written", _count(written_rejects)),
              ("claims left in staging", _count(staged))]
-    extra = {}
-    if keep_decisions_as:
-        extra[keep_decisions_as] = decided.select(
-            "submission_id", "clcl_id", "final_status", "meme_ck", "prpr_id", "clcl_tot_chg")
-    ws.store.commit(job, replace={
-        "stg_claims": stg_claims, "stg_lines": stg_lines.select(
-            *[c for c in schemas.CLAIM_LINES.fieldNames()]),
-        "stg_providers": stg_providers, "stg_members": stg_members,
-    }, append={
-        "claims": _conform(new_claims, "claims"),
-        "claim_lines": _conform(new_lines, "claim_lines"),
-        "rejects": _conform(new_rejects, "rejects"),
-        "step_log": step_log_rows(ws.spark, run_id, "adjudicate_submissions", steps, as_of),
-        **extra,
-    })
+    pending.append("step_log", step_log_rows(ws.spark, next_run_id(ws), "adjudicate_submissions",
+                                             steps, as_of))
+    pending.publish()
     return decided
 
 
@@ -163,21 +155,18 @@ def process_payment_requests(ws: Workspace, as_of: datetime,
     reqs = requests if requests is not None else ws.table("payment_requests")
     claims, claim_lines = ws.table("claims"), ws.table("claim_lines")
     run = payment.run_payments(reqs, claims, claim_lines, as_of)
-    out_path = f"{ws.store.root}/_work/payments-v{ws.store.next_version():06d}"
-    run.outcomes().write.mode("overwrite").parquet(out_path)
-    outcomes = ws.spark.read.parquet(out_path)
-    run_id = next_run_id(ws)
-    accepted = outcomes.where("accepted")
-    steps = [("requests read", _count(outcomes)), ("requests accepted", _count(accepted)),
-             ("receivables opened", _count(accepted.where(F.col("acpr_type").isNotNull())))]
-    ws.store.commit("process_payment_requests", replace={
-        "claims": _conform(run.next_claims(claims), "claims"),
-        "claim_lines": _conform(run.next_claim_lines(claim_lines), "claim_lines"),
-    }, append={
-        "receivables": _conform(run.receivables, "receivables"),
-        "claim_links": _conform(run.links, "claim_links"),
-        "step_log": step_log_rows(ws.spark, run_id, "process_payment_requests", steps, as_of),
-    })
+    pending = ws.store.begin("process_payment_requests")
+    outcomes = pending.append("payment_outcomes", run.outcomes())
+    pending.replace("claims", _conform(run.next_claims(claims), "claims"))
+    pending.replace("claim_lines", _conform(run.next_claim_lines(claim_lines), "claim_lines"))
+    opened = pending.append("receivables", _conform(run.receivables, "receivables"))
+    pending.append("claim_links", _conform(run.links, "claim_links"))
+    steps = [("requests read", _count(outcomes)),
+             ("requests accepted", _count(outcomes.where("accepted"))),
+             ("receivables opened", _count(opened))]
+    pending.append("step_log", step_log_rows(ws.spark, next_run_id(ws),
+                                             "process_payment_requests", steps, as_of))
+    pending.publish()
     return outcomes
 
 
@@ -191,20 +180,17 @@ def apply_recovery_payments(ws: Workspace, as_of: datetime,
     pays = payments if payments is not None else ws.table("recovery_payments")
     receivables = ws.table("receivables")
     run = recovery.apply_recoveries(pays, ws.table("claim_links"), receivables)
-    out_path = f"{ws.store.root}/_work/recoveries-v{ws.store.next_version():06d}"
-    run.outcomes.write.mode("overwrite").parquet(out_path)
-    outcomes = ws.spark.read.parquet(out_path)
+    pending = ws.store.begin("apply_recovery_payments")
+    outcomes = pending.append("recovery_outcomes", run.outcomes)
     done = recovery.RecoveryRun(outcomes, receivables)
-    run_id = next_run_id(ws)
+    pending.replace("receivables", _conform(done.next_receivables(), "receivables"))
+    events = pending.append("receivable_events", _conform(done.history(), "receivable_events"))
     steps = [("payments read", _count(outcomes)),
-             ("payments accepted", _count(done.accepted())),
+             ("payments accepted", _count(events)),
              ("payments refused", _count(outcomes.where(F.col("error_code").isNotNull())))]
-    ws.store.commit("apply_recovery_payments", replace={
-        "receivables": _conform(done.next_receivables(), "receivables"),
-    }, append={
-        "receivable_events": _conform(done.history(), "receivable_events"),
-        "step_log": step_log_rows(ws.spark, run_id, "apply_recovery_payments", steps, as_of),
-    })
+    pending.append("step_log", step_log_rows(ws.spark, next_run_id(ws),
+                                             "apply_recovery_payments", steps, as_of))
+    pending.publish()
     return outcomes
 
 
@@ -218,23 +204,17 @@ def run_collection_cycle(ws: Workspace, as_of: datetime) -> tuple[DataFrame, Dat
         ws.table("provider_warnings"), ws.table("providers"), ws.table("receivable_events"))
     day = coll.run_cycle(ws.table("collections"), facts, as_of, ws.table("claim_links"),
                          ws.table("claims"), ws.table("providers"), ws.table("collection_events"))
-    cycle_path = f"{ws.store.root}/_work/cycle-v{ws.store.next_version():06d}"
-    day.cycle.write.mode("overwrite").parquet(cycle_path)
-    written = coll.CollectionDay(ws.spark.read.parquet(cycle_path), as_of, day.claim_links,
-                                 day.claims, day.providers)
-    letters_path = f"{cycle_path}-letters"
-    written.letters().write.mode("overwrite").parquet(letters_path)
-    events = written.events()
-    run_id = next_run_id(ws)
-    steps = [("cases", _count(written.cycle)), ("events", _count(events)),
-             ("letters", _count(ws.spark.read.parquet(letters_path)))]
-    ws.store.commit("run_collection_cycle", replace={
-        "collections": _conform(written.headers(), "collections"),
-    }, append={
-        "collection_events": _conform(events, "collection_events"),
-        "step_log": step_log_rows(ws.spark, run_id, "run_collection_cycle", steps, as_of),
-    })
-    return events, ws.spark.read.parquet(letters_path)
+    pending = ws.store.begin("run_collection_cycle")
+    cycle = pending.replace("collection_cases", day.cycle)
+    written = coll.CollectionDay(cycle, as_of, day.claim_links, day.claims, day.providers)
+    letters = pending.append("collection_letters", written.letters())
+    pending.replace("collections", _conform(written.headers(), "collections"))
+    events = pending.append("collection_events", _conform(written.events(), "collection_events"))
+    steps = [("cases", _count(cycle)), ("events", _count(events)), ("letters", _count(letters))]
+    pending.append("step_log", step_log_rows(ws.spark, next_run_id(ws), "run_collection_cycle",
+                                             steps, as_of))
+    pending.publish()
+    return events, letters
 
 
 def write_off_closed_balances(ws: Workspace, as_of: datetime) -> DataFrame:
@@ -242,19 +222,16 @@ def write_off_closed_balances(ws: Workspace, as_of: datetime) -> DataFrame:
     commit together or not at all.  Returns the write-off summary."""
     receivables, collections = ws.table("receivables"), ws.table("collections")
     plan = writeoff.plan_write_off(receivables, collections, as_of)
-    sel_path = f"{ws.store.root}/_work/writeoff-v{ws.store.next_version():06d}"
-    plan.selected.write.mode("overwrite").parquet(sel_path)
-    run = writeoff.WriteOffRun(ws.spark.read.parquet(sel_path), as_of)
-    run_id = next_run_id(ws)
+    pending = ws.store.begin("write_off_closed_balances")
+    run = writeoff.WriteOffRun(pending.append("write_offs", plan.selected), as_of)
+    pending.replace("receivables", _conform(run.next_receivables(receivables), "receivables"))
+    pending.replace("collections", _conform(run.next_collections(collections), "collections"))
+    pending.append("receivable_events", _conform(run.history(), "receivable_events"))
+    pending.append("collection_events", _conform(run.case_events(), "collection_events"))
     steps = [("receivables written off", _count(run.selected))]
-    ws.store.commit("write_off_closed_balances", replace={
-        "receivables": _conform(run.next_receivables(receivables), "receivables"),
-        "collections": _conform(run.next_collections(collections), "collections"),
-    }, append={
-        "receivable_events": _conform(run.history(), "receivable_events"),
-        "collection_events": _conform(run.case_events(), "collection_events"),
-        "step_log": step_log_rows(ws.spark, run_id, "write_off_closed_balances", steps, as_of),
-    })
+    pending.append("step_log", step_log_rows(ws.spark, next_run_id(ws),
+                                             "write_off_closed_balances", steps, as_of))
+    pending.publish()
     return run.summary()
 
 

@@ -71,20 +71,47 @@ class TableStore:
             reader = reader.schema(schema)
         return reader.parquet(*paths)
 
+    def begin(self, job: str) -> "Pending":
+        """Start a set of table writes that becomes visible only on publish."""
+        return Pending(self, job, self.next_version())
+
     def commit(self, job: str, replace: dict[str, DataFrame] | None = None,
                append: dict[str, DataFrame] | None = None) -> int:
         """Write new versions of several tables and commit them together."""
-        version = self.next_version()
+        pending = self.begin(job)
+        for name, df in (replace or {}).items():
+            pending.replace(name, df)
+        for name, df in (append or {}).items():
+            pending.append(name, df)
+        return pending.publish()
+
+
+class Pending:
+    """Table versions written but not yet visible; ``publish`` makes them visible at once."""
+
+    def __init__(self, store: TableStore, job: str, version: int):
+        self.store, self.job, self.version = store, job, version
+        self.entries: list[tuple] = []
+
+    def _write(self, name: str, mode: str, df: DataFrame) -> DataFrame:
+        path = f"{self.store.root}/{name}/v{self.version:06d}-{mode}"
+        df.write.mode("errorifexists").parquet(path)
+        self.entries.append((self.version, name, mode, path, self.job))
+        return self.store.spark.read.parquet(path)
+
+    def replace(self, name: str, df: DataFrame) -> DataFrame:
+        """Write the next full version of ``name``; returns it as written."""
+        return self._write(name, "replace", df)
+
+    def append(self, name: str, df: DataFrame) -> DataFrame:
+        """Write rows to add to ``name``; returns them as written."""
+        return self._write(name, "append", df)
+
+    def publish(self) -> int:
         stamp = datetime.now().replace(microsecond=0)
-        entries = []
-        for mode, frames in (("replace", replace or {}), ("append", append or {})):
-            for name, df in frames.items():
-                path = f"{self.root}/{name}/v{version:06d}-{mode}"
-                df.write.mode("errorifexists").parquet(path)
-                entries.append((version, name, mode, path, job, stamp))
-        if not entries:
-            entries.append((version, "_marker", "marker", "", job, stamp))
+        rows = [(*e, stamp) for e in self.entries] or [
+            (self.version, "_marker", "marker", "", self.job, stamp)]
         # One small file per commit: the commit is visible all at once.
-        (self.spark.createDataFrame(entries, _LOG_SCHEMA).coalesce(1)
-         .write.mode("append").parquet(self._log_path))
-        return version
+        (self.store.spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1)
+         .write.mode("append").parquet(self.store._log_path))
+        return self.version

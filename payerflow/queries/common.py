@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from payerflow.config import SNAPSHOT_AS_OF
-from payerflow.operators.members import build_member_master
+from payerflow.operators.members import build_member_master, member_match_rows
 from payerflow.plans.adjudication import Adjudication, adjudicate
 from payerflow.sources.tables import Snapshot
 
@@ -19,5 +19,6 @@ def snapshot(spark: SparkSession, snapshot_dir: str) -> Snapshot:
 def adjudication(spark: SparkSession, snapshot_dir: str, as_of=AS_OF) -> Adjudication:
     """Adjudication plan of the snapshot's submissions."""
     snap = snapshot(spark, snapshot_dir)
-    members = build_member_master(snap.person_raw)
-    return adjudicate(snap.submissions, members, snap.providers, snap.claims, as_of)
+    return adjudicate(snap.submissions, member_match_rows(snap.person_raw), snap.providers,
+                      snap.claims, as_of,
+                      member_numbers=lambda: build_member_master(snap.person_raw, keep_source=True))

@@ -64,8 +64,8 @@ def rollup_claim_totals(spark: SparkSession, snapshot_dir: str) -> DataFrame:
 def match_members(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Member match of every submission."""
     snap = snapshot(spark, snapshot_dir)
-    master = member_ops.build_member_master(snap.person_raw)
-    return validation.match_members(snap.submissions, master).drop("meme_id")
+    rows = member_ops.member_match_rows(snap.person_raw)
+    return validation.match_members(snap.submissions, rows).drop("meme_id", "_src")
 
 
 def match_providers(spark: SparkSession, snapshot_dir: str) -> DataFrame:

@@ -256,3 +256,12 @@ def heavy_hitter_providers(spark: SparkSession, snapshot_dir: str) -> DataFrame:
 def sample_paid_claims_for_audit(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """A repeatable 1% sample of paid and zero-paid claims."""
     return estimates.sample_paid_claims_for_audit(snapshot(spark, snapshot_dir).claims)
+
+
+def recovery_likelihood_model(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """Active receivables scored by the chance of full repayment."""
+    from payerflow.operators import scoring
+    snap = snapshot(spark, snapshot_dir)
+    feats = scoring.receivable_features(snap.receivables, snap.claim_links, snap.claims,
+                                        snap.receivable_events, _classes(snap))
+    return scoring.train_recovery_model(feats, held_out=0).score(feats)

@@ -23,6 +23,7 @@ from payerflow.plans.jobs import Workspace, _conform
 from payerflow.sources import schemas
 
 LATENESS = timedelta(days=10)
+RK = ["acpr_ref_id", "acpr_type", "acpr_sub_type"]
 
 _OUTCOMES = "recovery_outcomes"
 _PENDING = "pending_recovery_payments"
@@ -32,17 +33,14 @@ def _apply_ready(ws: Workspace, ready: DataFrame, job: str) -> None:
     """Apply ``ready`` payments in order and commit receivables, events, outcomes."""
     receivables = ws.table("receivables")
     run = recovery.apply_recoveries(ready, ws.table("claim_links"), receivables)
-    out_path = f"{ws.store.root}/_work/{job}-outcomes"
-    run.outcomes.write.mode("overwrite").parquet(out_path)
-    outcomes = ws.spark.read.parquet(out_path)
+    pending = ws.store.begin(job)
+    outcomes = pending.append(_OUTCOMES, run.outcomes.select(
+        "payment_id", "paid_at", "clcl_id", "prpr_id", "recov_amt", "error_code", *RK,
+        "remaining_net_amt", "total_recovered_amt", "acpr_status"))
     done = recovery.RecoveryRun(outcomes, receivables)
-    ws.store.commit(job, replace={
-        "receivables": _conform(done.next_receivables(), "receivables"),
-    }, append={
-        "receivable_events": _conform(done.history(), "receivable_events"),
-        _OUTCOMES: outcomes.select("payment_id", "paid_at", "error_code", "acpr_ref_id",
-                                   "remaining_net_amt"),
-    })
+    pending.replace("receivables", _conform(done.next_receivables(), "receivables"))
+    pending.append("receivable_events", _conform(done.history(), "receivable_events"))
+    pending.publish()
 
 
 def _unapplied(ws: Workspace) -> DataFrame:
