@@ -88,9 +88,9 @@ def build_provider_master(person: DataFrame, employee: DataFrame, entity_address
                           guid_source: str = "state", first_seq: int = 101) -> DataFrame:
     """Provider master rows from the entity sources.
 
-    One row per entity and address.  ``prpr_id`` is ``P`` + ``MMyy`` of the
-    load date + a five-digit number counting from ``first_seq`` in entity
-    order; the name is ``first last`` (a missing part counts as empty); the
+    One row per entity and address; an entity's address rows share its id.
+    ``prpr_id`` is ``P`` + ``MMyy`` of the load date + a five-digit number
+    counting from ``first_seq`` in entity order; the name is ``first last`` (a missing part counts as empty); the
     NPI is the national id; the tax id is the two-letter state code +
     ``MMyy`` + four characters of a GUID (the state's by default, the
     employee's with ``guid_source="employee"``); the term date is the birth
@@ -102,8 +102,9 @@ def build_provider_master(person: DataFrame, employee: DataFrame, entity_address
               .join(address, "address_id")
               .join(state.withColumnRenamed("rowguid", "state_rowguid"), "state_province_id"))
     guid = F.col("rowguid") if guid_source == "employee" else F.col("state_rowguid")
-    ranked = with_consecutive_rank(joined, ["business_entity_id"], "_rank",
-                                   tiebreak_cols=["address_id"])
+    entities = with_consecutive_rank(joined.select("business_entity_id").distinct(),
+                                     ["business_entity_id"], "_rank")
+    ranked = joined.join(entities, "business_entity_id")
     seq = F.lit(first_seq - 1) + F.col("_rank")
     state_code = F.substring(F.trim(col("state_province_code")), 1, 2)
     return ranked.select(
