@@ -16,13 +16,20 @@ _POS_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33
 
 def with_consecutive_rank(df: DataFrame, order_cols: list[str], rank_col: str = "rank",
                           tiebreak_cols: list[str] | None = None,
-                          partitions: int | None = None) -> DataFrame:
+                          partitions: int | None = None,
+                          deterministic_input: bool = True) -> DataFrame:
     """Add ``rank_col`` = 1..n following ``order_cols`` ascending.
 
     Rows with equal ``order_cols`` take consecutive ranks; ``tiebreak_cols``
     fixes their order so that a recomputed task numbers them the same way.
+    The range bounds are sampled from the input each time it is evaluated,
+    so an input whose row order can change between evaluations (the output
+    of a shuffle) is first checkpointed: pass ``deterministic_input=False``.
     """
     spark = df.sparkSession
+    if not deterministic_input:
+        from payerflow.plans.session import cut_lineage
+        df = cut_lineage(df)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_cols = list(order_cols) + list(tiebreak_cols or [])
     ranged = (df.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in order_cols])

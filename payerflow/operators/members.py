@@ -103,7 +103,7 @@ def build_provider_master(person: DataFrame, employee: DataFrame, entity_address
               .join(state.withColumnRenamed("rowguid", "state_rowguid"), "state_province_id"))
     guid = F.col("rowguid") if guid_source == "employee" else F.col("state_rowguid")
     entities = with_consecutive_rank(joined.select("business_entity_id").distinct(),
-                                     ["business_entity_id"], "_rank")
+                                     ["business_entity_id"], "_rank", deterministic_input=False)
     ranked = joined.join(entities, "business_entity_id")
     seq = F.lit(first_seq - 1) + F.col("_rank")
     state_code = F.substring(F.trim(col("state_province_code")), 1, 2)

@@ -35,8 +35,15 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._log_path = f"{self.root}/_commits"
+        self._cached: list | None = None
 
     def _log(self) -> list:
+        """Committed entries, read once and refreshed after each publish."""
+        if self._cached is None:
+            self._cached = self._read_log()
+        return self._cached
+
+    def _read_log(self) -> list:
         try:
             rows = self.spark.read.schema(_LOG_SCHEMA).parquet(self._log_path)
         except Exception as exc:  # no commit yet
@@ -114,4 +121,5 @@ class Pending:
         # One small file per commit: the commit is visible all at once.
         (self.store.spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1)
          .write.mode("append").parquet(self.store._log_path))
+        self.store._cached = None
         return self.version
