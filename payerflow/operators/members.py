@@ -19,24 +19,18 @@ from payerflow.functions.numbering import with_consecutive_rank
 DEFAULT_PHONE_SEED = 20260101
 
 
-SOURCE_COLUMNS = ["id", "first_name", "last_name", "email", "midinit", "dob"]
-
-
 def member_match_rows(person_raw: DataFrame) -> DataFrame:
     """The member master's matching columns, without member numbers.
 
     Matching needs names, birth date and initial only; numbering the master
     is a separate, ordered pass, so a check that only matches skips it.
-    ``_src`` keeps the feed row so a matched row can be numbered later.
     """
     return person_raw.select(
         F.col("id").alias("meme_ck"), "first_name", "last_name",
-        F.substring("midinit", 1, 1).alias("mid_init"), us_date("dob").alias("birth_dt"),
-        F.struct(*SOURCE_COLUMNS).alias("_src"))
+        F.substring("midinit", 1, 1).alias("mid_init"), us_date("dob").alias("birth_dt"))
 
 
-def build_member_master(person_raw: DataFrame, seed: int = DEFAULT_PHONE_SEED,
-                        keep_source: bool = False) -> DataFrame:
+def build_member_master(person_raw: DataFrame, seed: int = DEFAULT_PHONE_SEED) -> DataFrame:
     """One member master row per feed row, repeats included.
 
     ``meme_ck`` is the feed id, ``meme_id`` 50000 plus the row's rank by id
@@ -47,7 +41,6 @@ def build_member_master(person_raw: DataFrame, seed: int = DEFAULT_PHONE_SEED,
     ranked = with_consecutive_rank(
         person_raw, ["id"], "_rank",
         tiebreak_cols=["first_name", "last_name", "email", "midinit", "dob"])
-    extra = [F.struct(*SOURCE_COLUMNS).alias("_src")] if keep_source else []
     return ranked.select(
         F.col("id").alias("meme_ck"),
         (F.lit(MEMBER_ID_OFFSET) + F.col("_rank")).cast("int").alias("meme_id"),
@@ -56,7 +49,6 @@ def build_member_master(person_raw: DataFrame, seed: int = DEFAULT_PHONE_SEED,
         F.substring("midinit", 1, 1).alias("mid_init"),
         us_date("dob").alias("birth_dt"),
         seeded_phone("id", seed).alias("meme_phone"),
-        *extra,
     )
 
 

@@ -22,22 +22,32 @@ def initial_key(c) -> Column:
     return F.when(is_blank(c), F.lit(None).cast("string")).otherwise(F.upper(F.substring(c, 1, 1)))
 
 
+def member_key_columns(first, last, birth, initial) -> list[Column]:
+    """The member match key: names as match keys, birth date, initial key."""
+    return [match_key(first).alias("fn"), match_key(last).alias("ln"),
+            F.col(birth).alias("dob") if isinstance(birth, str) else birth.alias("dob"),
+            initial_key(initial).alias("mi")]
+
+
+def initials_agree(a: Column, b: Column) -> Column:
+    """Initials only count where both are present."""
+    return a.isNull() | b.isNull() | (a == b)
+
+
 def member_keys(members: DataFrame) -> DataFrame:
     """Member master reduced to one row per (first, last, birth date, initial).
 
-    ``rows`` counts master rows under the key; ``member`` is the lowest
-    (meme_ck, meme_id, _src) among them, which is the member itself when
-    rows = 1.  ``meme_id`` and ``_src`` are carried when the frame has them.
+    ``rows`` counts master rows under the key and ``meme_ck`` is the lowest
+    id among them (the member itself when rows = 1).  Only fixed-width
+    aggregates are used, so the reduction is a map-side hash aggregation.
     """
-    ident = [c for c in ("meme_ck", "meme_id", "_src") if c in members.columns]
     return (members
             .where(F.col("birth_dt").isNotNull())
-            .select(match_key("first_name").alias("fn"), match_key("last_name").alias("ln"),
-                    F.col("birth_dt").alias("dob"), initial_key("mid_init").alias("mi"),
-                    F.struct(*ident).alias("member"))
+            .select(*member_key_columns("first_name", "last_name", "birth_dt", "mid_init"),
+                    "meme_ck")
             .where(F.col("fn").isNotNull() & F.col("ln").isNotNull())
             .groupBy("fn", "ln", "dob", "mi")
-            .agg(F.count(F.lit(1)).alias("rows"), F.min("member").alias("member")))
+            .agg(F.count(F.lit(1)).alias("rows"), F.min("meme_ck").alias("meme_ck")))
 
 
 def match_members(submissions: DataFrame, members: DataFrame) -> DataFrame:
@@ -46,42 +56,61 @@ def match_members(submissions: DataFrame, members: DataFrame) -> DataFrame:
     Names match on ``upper(rtrim())``, birth dates exactly (NULL never
     matches) and initials only where both are present.  Exactly one
     matching row gives ``meme_ck`` and status 16, anything else status 11.
+    The master is reduced by key first, so a submission meets at most one
+    row per distinct initial of its name and birth date.
     """
     subs = submissions.select(
-        "submission_id", match_key("meme_first_name").alias("fn"),
-        match_key("meme_last_name").alias("ln"), F.col("birth_dt").alias("dob"),
+        "submission_id",
+        *member_key_columns("meme_first_name", "meme_last_name", "birth_dt", "mid_init")[:3],
         initial_key("mid_init").alias("s_mi"))
-    keys = member_keys(members)
-    hits = (subs.join(keys, ["fn", "ln", "dob"])
-            .where(F.col("mi").isNull() | F.col("s_mi").isNull() | (F.col("mi") == F.col("s_mi")))
+    hits = (subs.join(member_keys(members), ["fn", "ln", "dob"])
+            .where(initials_agree(F.col("mi"), F.col("s_mi")))
             .groupBy("submission_id")
-            .agg(F.sum("rows").alias("matched_rows"), F.min("member").alias("member")))
+            .agg(F.sum("rows").alias("matched_rows"), F.min("meme_ck").alias("meme_ck")))
     matched = F.col("matched_rows") == 1
-    meme_id = (F.col("member.meme_id") if "meme_id" in members.columns
-               else F.lit(None)).cast("int")
-    src = [F.when(matched, F.col("member._src")).alias("_src")] if "_src" in members.columns else []
     return (submissions.select("submission_id").join(hits, "submission_id", "left")
             .select("submission_id",
                     F.coalesce("matched_rows", F.lit(0)).cast("bigint").alias("matched_rows"),
-                    F.when(matched, F.col("member.meme_ck")).alias("meme_ck"),
-                    F.when(matched, meme_id).alias("meme_id"),
+                    F.when(matched, F.col("meme_ck")).alias("meme_ck"),
                     F.when(matched, F.lit(STATUS_SUBMITTED))
-                    .otherwise(F.lit(STATUS_MEMBER_FAILED)).alias("clcl_cur_sts"),
-                    *src))
+                    .otherwise(F.lit(STATUS_MEMBER_FAILED)).alias("clcl_cur_sts")))
+
+
+def matched_member_numbers(matched: DataFrame, members: DataFrame) -> DataFrame:
+    """meme_id of the master row each matched submission was matched to.
+
+    ``matched`` has submission_id, meme_ck and the submitted name, birth
+    date and initial.  A unique match is the only master row with that
+    key, id and an agreeing initial, so the join returns one row each.
+    """
+    subs = matched.select(
+        "submission_id", "meme_ck",
+        *member_key_columns("meme_first_name", "meme_last_name", "birth_dt", "mid_init")[:3],
+        initial_key("mid_init").alias("s_mi"))
+    master = members.select(
+        *member_key_columns("first_name", "last_name", "birth_dt", "mid_init"), "meme_ck",
+        F.col("meme_id").alias("matched_meme_id"))
+    return (subs.join(master, ["fn", "ln", "dob", "meme_ck"])
+            .where(initials_agree(F.col("mi"), F.col("s_mi")))
+            .select("submission_id", "matched_meme_id"))
 
 
 def provider_keys(providers: DataFrame) -> DataFrame:
     """Provider master reduced to one row per NPI key with its row count.
 
-    ``prpr_id`` and ``mctn_id`` are the single row's when rows = 1.  The
-    master is a fixed reference table: the planner broadcasts it while its
-    measured size stays under ``spark.sql.autoBroadcastJoinThreshold`` and
-    falls back to a shuffle join beyond that.
+    ``prpr_id`` and ``mctn_id`` are filled when the key has exactly one
+    row.  The master is a fixed reference table: the planner broadcasts it
+    while its measured size stays under ``spark.sql.autoBroadcastJoinThreshold``
+    and falls back to a shuffle join beyond that.
     """
-    return (providers.where(F.col("prpr_npi").isNotNull())
-            .groupBy(match_key("prpr_npi").alias("npi"))
-            .agg(F.count(F.lit(1)).alias("rows"),
-                 F.min(F.struct("prpr_id", "mctn_id")).alias("prov")))
+    keyed = (providers.where(F.col("prpr_npi").isNotNull())
+             .select(match_key("prpr_npi").alias("npi"), "prpr_id", "mctn_id"))
+    counts = keyed.groupBy("npi").agg(F.count(F.lit(1)).alias("rows"))
+    single = counts.where(F.col("rows") == 1).join(keyed, "npi")
+    several = (counts.where(F.col("rows") > 1)
+               .select("npi", "rows", F.lit(None).cast("string").alias("prpr_id"),
+                       F.lit(None).cast("string").alias("mctn_id")))
+    return single.select("npi", "rows", "prpr_id", "mctn_id").unionByName(several)
 
 
 def match_providers(submissions: DataFrame, providers: DataFrame) -> DataFrame:
@@ -101,19 +130,18 @@ def match_providers(submissions: DataFrame, providers: DataFrame) -> DataFrame:
 
     def per_role(role: str, name: str):
         is_role = F.col("role") == role
-        return [
-            F.sum(F.when(is_role, F.col("rows")).otherwise(0)).alias(f"n_{name}"),
-            F.max(F.when(is_role, F.struct(F.col("prov.prpr_id").alias("prpr_id"),
-                                           F.col("npi").alias("npi"),
-                                           F.col("prov.mctn_id").alias("mctn_id")))).alias(name),
-        ]
+        # At most the submission's own provider rows: a bounded list.
+        single = F.when(is_role & (F.col("rows") == 1),
+                        F.struct("prpr_id", "npi", "mctn_id"))
+        return [F.sum(F.when(is_role, F.col("rows")).otherwise(0)).alias(f"n_{name}"),
+                F.collect_list(single).alias(name)]
 
     counts = pairs.groupBy("submission_id").agg(*per_role(ROLE_BILLING, "billing"),
                                                 *per_role(ROLE_SERVICING, "servicing"))
     nb = F.coalesce(F.col("n_billing"), F.lit(0))
     ns = F.coalesce(F.col("n_servicing"), F.lit(0))
-    chosen = (F.when(nb == 1, F.col("billing"))
-              .when(ns == 1, F.col("servicing")))
+    chosen = (F.when(nb == 1, F.col("billing")[0])
+              .when(ns == 1, F.col("servicing")[0]))
     role = F.when(nb == 1, F.lit(ROLE_BILLING)).when(ns == 1, F.lit(ROLE_SERVICING))
     return (submissions.select("submission_id").join(counts, "submission_id", "left")
             .select("submission_id", nb.cast("bigint").alias("n_billing"),

@@ -23,7 +23,6 @@ from payerflow.config import (BACKFILL_REJECT_TEXT, REJECT_TEXT, STATUS_CORE,
                               STATUS_PROVIDER_FAILED, STATUS_SUBMITTED, STATUS_TAX_FAILED)
 from payerflow.functions.columns import array_size, ts_lit
 from payerflow.operators import intake, validation
-from payerflow.operators.members import SOURCE_COLUMNS
 from payerflow.sources.schemas import MONEY
 
 
@@ -95,20 +94,14 @@ class Adjudication:
     def new_core_claims(self) -> DataFrame:
         """Headers promoted to core as 01, unless their id is already there.
 
-        When matching ran without member numbers, the matched feed row is
-        looked up in the numbered master that ``member_numbers`` builds.
+        The matched master row's member number is looked up in the numbered
+        master that ``member_numbers`` returns.
         """
         promoted = self.decisions.where((F.col("final_status") == STATUS_CORE) & ~F.col("in_core"))
-        if self.member_numbers is not None and "member_src" in promoted.columns:
-            numbers = self.member_numbers().select(
-                *[F.col(f"_src.{c}").alias(f"_n_{c}") for c in SOURCE_COLUMNS],
-                F.col("meme_id").alias("_n_meme_id"))
-            on = [F.col(f"member_src.{c}").eqNullSafe(F.col(f"_n_{c}")) for c in SOURCE_COLUMNS]
-            cond = on[0]
-            for c in on[1:]:
-                cond = cond & c
-            promoted = (promoted.join(numbers, cond, "left")
-                        .withColumn("meme_id", F.coalesce("meme_id", "_n_meme_id")))
+        if self.member_numbers is not None:
+            numbers = validation.matched_member_numbers(promoted, self.member_numbers())
+            promoted = (promoted.join(numbers, "submission_id", "left")
+                        .withColumn("meme_id", F.col("matched_meme_id").cast("int")))
         return (promoted
                 .select("submission_id", "clcl_id", "meme_ck", "meme_id", "clcl_sub_type",
                         "clcl_tot_chg", F.lit(None).cast(MONEY).alias("clcl_tot_payable"),
@@ -142,11 +135,11 @@ def adjudicate(submissions: DataFrame, members: DataFrame, providers: DataFrame,
                member_numbers: Callable[[], DataFrame] | None = None) -> Adjudication:
     """Build the adjudication plan of a submission batch.
 
-    ``members`` is the member master (see
-    :func:`payerflow.operators.members.build_member_master`) or just its
-    matching rows (:func:`payerflow.operators.members.member_match_rows`),
-    in which case ``member_numbers`` builds the numbered master when a
-    promoted claim needs its member number.  ``claims`` are the core claims used to avoid loading an id twice.
+    ``members`` holds the member master's matching columns (the master
+    itself, or :func:`payerflow.operators.members.member_match_rows`);
+    ``member_numbers`` returns the numbered master (see
+    :func:`payerflow.operators.members.build_member_master`) and is only
+    called when promoted claims need their member number.  ``claims`` are the core claims used to avoid loading an id twice.
     """
     numbered = intake.assign_claim_ids(submissions, as_of, start_seq)
     roll = intake.line_rollup_columns(F.col("lines"))
@@ -157,11 +150,8 @@ def adjudicate(submissions: DataFrame, members: DataFrame, providers: DataFrame,
         F.when(array_size("lines") > 0, dates["failed"]).alias("dates_failed"),
         dates["months"].alias("months"), dates["has_null"].alias("has_null"))
 
-    matched = validation.match_members(submissions, members)
-    member = matched.select(
-        "submission_id", "matched_rows", F.col("meme_ck").alias("m_meme_ck"),
-        F.col("meme_id").alias("m_meme_id"),
-        *([F.col("_src").alias("member_src")] if "_src" in matched.columns else []))
+    member = validation.match_members(submissions, members).select(
+        "submission_id", "matched_rows", F.col("meme_ck").alias("m_meme_ck"))
     provider = validation.match_providers(submissions, providers).select(
         "submission_id", "n_billing", "n_servicing", F.col("prpr_id").alias("p_prpr_id"),
         "match_role", "chosen_npi", "chosen_mctn_id")
@@ -193,13 +183,12 @@ def adjudicate(submissions: DataFrame, members: DataFrame, providers: DataFrame,
         "dates_failed", "matched_rows", "n_billing", "n_servicing", "match_role",
         F.col("p_prpr_id").alias("chosen_prpr_id"),
         tax["checked_rows"].alias("checked_rows"), tax_failed.alias("tax_failed"),
-        F.col("m_meme_ck").alias("meme_ck"), F.col("m_meme_id").alias("meme_id"),
+        F.col("m_meme_ck").alias("meme_ck"), F.lit(None).cast("int").alias("meme_id"),
         F.when(member_ok, F.col("p_prpr_id")).alias("prpr_id"),
         F.when(member_ok, F.col("match_role")).alias("reached_role"),
         final.alias("final_status"),
         F.coalesce(F.col("in_core"), F.lit(False)).alias("in_core"),
-        array_size("lines").alias("line_count"),
-        *(["member_src"] if "member_src" in joined.columns else []))
+        array_size("lines").alias("line_count"))
     return Adjudication(decisions, as_of, member_numbers)
 
 

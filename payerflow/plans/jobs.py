@@ -95,13 +95,13 @@ def adjudicate_submissions(ws: Workspace, as_of: datetime, start_seq: int = 1,
     Returns the decisions (one row per submission) as written.
     """
     subs = submissions if submissions is not None else ws.table("submissions")
-    numbers = None
     if ws.store.has("members"):
         members = ws.table("members")
+        numbers = lambda: members
     else:
         feed = ws.table("person_raw")
         members = member_ops.member_match_rows(feed)
-        numbers = lambda: member_ops.build_member_master(feed, keep_source=True)
+        numbers = lambda: member_ops.build_member_master(feed)
     claims, claim_lines = ws.table("claims"), ws.table("claim_lines")
     existing_rejects = ws.table("rejects")
     pending = ws.store.begin(job)

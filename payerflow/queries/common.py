@@ -21,4 +21,4 @@ def adjudication(spark: SparkSession, snapshot_dir: str, as_of=AS_OF) -> Adjudic
     snap = snapshot(spark, snapshot_dir)
     return adjudicate(snap.submissions, member_match_rows(snap.person_raw), snap.providers,
                       snap.claims, as_of,
-                      member_numbers=lambda: build_member_master(snap.person_raw, keep_source=True))
+                      member_numbers=lambda: build_member_master(snap.person_raw))

@@ -65,7 +65,7 @@ def match_members(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Member match of every submission."""
     snap = snapshot(spark, snapshot_dir)
     rows = member_ops.member_match_rows(snap.person_raw)
-    return validation.match_members(snap.submissions, rows).drop("meme_id", "_src")
+    return validation.match_members(snap.submissions, rows)
 
 
 def match_providers(spark: SparkSession, snapshot_dir: str) -> DataFrame:

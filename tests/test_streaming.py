@@ -61,3 +61,30 @@ def test_claim_intake_stream_equals_batch(spark, sf01):
     got = rows_of_spark(qj.stream_claim_intake(spark, folder))
     want = rows_of_spark(qi.adjudicate_submissions(spark, sf01))
     assert same_rows(got, want), diff(got, want)
+
+
+def test_recovery_stream_restarts_without_losing_or_repeating(spark, sf01):
+    from payerflow.plans.jobs import Workspace
+    from payerflow.plans.store import TableStore
+    from payerflow.sources.tables import Snapshot
+    from payerflow.streaming import recovery_stream
+    from payerflow.streaming.sources import stream_table
+
+    full = _split_snapshot(sf01, "recovery_payments", 4, [("payment_id", "ascending")])
+    live = tempfile.mkdtemp(prefix="run-live-")
+    parts = sorted(f for f in os.listdir(full) if f.startswith("recovery_payments-"))
+    for f in parts[:2]:
+        shutil.copy(os.path.join(full, f), os.path.join(live, f))
+    ws = Workspace(TableStore(spark, tempfile.mkdtemp(prefix="run-store-")), Snapshot(spark, full))
+    checkpoint = os.path.join(ws.store.root, "_stream")
+    recovery_stream.start_recovery_stream(
+        ws, stream_table(spark, live, "recovery_payments"), checkpoint).awaitTermination()
+    for f in parts[2:]:
+        shutil.copy(os.path.join(full, f), os.path.join(live, f))
+    recovery_stream.start_recovery_stream(
+        ws, stream_table(spark, live, "recovery_payments"), checkpoint).awaitTermination()
+    recovery_stream.flush(ws)
+    got = rows_of_spark(recovery_stream.stream_outcomes(ws))
+    want = rows_of_spark(qm._recoveries(spark, sf01).outcomes.select(
+        "payment_id", "error_code", "acpr_ref_id", "remaining_net_amt"))
+    assert same_rows(got, want), diff(got, want)
