@@ -18,10 +18,14 @@ from payerflow.functions.numbering import with_consecutive_rank
 from payerflow.sources.schemas import MONEY
 
 
-def claim_id_prefix(as_of: datetime) -> Column:
+# English month names; a claim id carries the first letter of its month's name.
+MONTH_NAMES = ["January", "February", "March", "April", "May", "June", "July", "August",
+               "September", "October", "November", "December"]
+
+
+def claim_id_prefix(as_of: datetime) -> str:
     """Two-digit year and the first letter of the English month name."""
-    day = F.lit(as_of.date())
-    return F.concat(F.date_format(day, "yy"), F.substring(F.date_format(day, "MMMM"), 1, 1))
+    return f"{as_of:%y}{MONTH_NAMES[as_of.month - 1][0]}"
 
 
 def claim_id_for(rank: Column, as_of: datetime, start_seq: int = 1) -> Column:
@@ -31,7 +35,7 @@ def claim_id_for(rank: Column, as_of: datetime, start_seq: int = 1) -> Column:
     1 after 9,999,999.
     """
     seq = F.pmod(F.lit(start_seq) + rank - 2, F.lit(CLAIM_SEQ_MAX)) + 1
-    return F.concat(claim_id_prefix(as_of), F.lpad(seq.cast("string"), CLAIM_SEQ_WIDTH, "0"))
+    return F.concat(F.lit(claim_id_prefix(as_of)), F.lpad(seq.cast("string"), CLAIM_SEQ_WIDTH, "0"))
 
 
 def assign_claim_ids(submissions: DataFrame, as_of: datetime, start_seq: int = 1) -> DataFrame:

@@ -112,7 +112,9 @@ class Adjudication:
     def new_core_lines(self, claim_lines: DataFrame) -> DataFrame:
         """Lines of promoted claims whose (clcl_id, cdml_seq) is not yet in core."""
         lines = self.staged_lines().where(F.col("final_status") == STATUS_CORE)
-        lines = lines.join(claim_lines.select("clcl_id", "cdml_seq"), ["clcl_id", "cdml_seq"],
+        prefix = intake.claim_id_prefix(self.as_of)
+        existing = claim_lines.where(F.col("clcl_id").startswith(prefix))
+        lines = lines.join(existing.select("clcl_id", "cdml_seq"), ["clcl_id", "cdml_seq"],
                            "left_anti")
         return lines.select(
             "submission_id", "clcl_id", "cdml_seq", "cdml_sub_type", "cdml_chg_amt",
@@ -155,7 +157,13 @@ def adjudicate(submissions: DataFrame, members: DataFrame, providers: DataFrame,
     provider = validation.match_providers(submissions, providers).select(
         "submission_id", "n_billing", "n_servicing", F.col("prpr_id").alias("p_prpr_id"),
         "match_role", "chosen_npi", "chosen_mctn_id")
-    in_core = claims.select("clcl_id").distinct().withColumn("in_core", F.lit(True))
+    # Every id of the batch starts with the business date's prefix, so only
+    # core claims with that prefix can collide; the prefix filter reaches the
+    # Parquet scan and the batch's ids are the (small) semi-join side.
+    batch_ids = numbered.select("clcl_id")
+    in_core = (claims.where(F.col("clcl_id").startswith(intake.claim_id_prefix(as_of)))
+               .select("clcl_id").join(batch_ids, "clcl_id", "left_semi").distinct()
+               .withColumn("in_core", F.lit(True)))
 
     joined = (base.join(member, "submission_id", "left")
               .join(provider, "submission_id", "left")

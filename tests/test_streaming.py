@@ -30,10 +30,18 @@ def _split_snapshot(source, table, parts, key):
     rows = rows.sort_by(key)
     step = max(1, -(-rows.num_rows // parts))
     for i in range(parts):
-        pq.write_table(rows.slice(i * step, step), os.path.join(folder, f"{table}-{i:03d}.parquet"))
+        path = os.path.join(folder, f"{table}-{i:03d}.parquet")
+        pq.write_table(rows.slice(i * step, step), path)
+        _arrived(path, i)
     return folder
 
 
+def _arrived(path, order):
+    """Stamp a file's arrival time: the stream reads files in that order."""
+    stamp = 1_700_000_000 + 60 * order
+    os.utime(path, (stamp, stamp))
+
+
 @pytest.fixture(scope="module")
 def sf01():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
@@ -73,14 +81,16 @@ def test_recovery_stream_restarts_without_losing_or_repeating(spark, sf01):
     full = _split_snapshot(sf01, "recovery_payments", 4, [("payment_id", "ascending")])
     live = tempfile.mkdtemp(prefix="run-live-")
     parts = sorted(f for f in os.listdir(full) if f.startswith("recovery_payments-"))
-    for f in parts[:2]:
+    for i, f in enumerate(parts[:2]):
         shutil.copy(os.path.join(full, f), os.path.join(live, f))
+        _arrived(os.path.join(live, f), i)
     ws = Workspace(TableStore(spark, tempfile.mkdtemp(prefix="run-store-")), Snapshot(spark, full))
     checkpoint = os.path.join(ws.store.root, "_stream")
     recovery_stream.start_recovery_stream(
         ws, stream_table(spark, live, "recovery_payments"), checkpoint).awaitTermination()
-    for f in parts[2:]:
+    for i, f in enumerate(parts[2:], start=2):
         shutil.copy(os.path.join(full, f), os.path.join(live, f))
+        _arrived(os.path.join(live, f), i)
     recovery_stream.start_recovery_stream(
         ws, stream_table(spark, live, "recovery_payments"), checkpoint).awaitTermination()
     recovery_stream.flush(ws)
