@@ -40,7 +40,8 @@ class Workspace:
     def table(self, name: str) -> DataFrame:
         if self.store.has(name):
             schema = schemas.SOURCE_TABLES.get(name) or schemas.STATE_TABLES.get(name)
-            return self.store.read(name, schema)
+            known = name in schemas.SOURCE_TABLES or name in schemas.STATE_TABLES
+            return self.store.read(name, schema, self.snapshot.table(name) if known else None)
         return self.snapshot.table(name)
 
 

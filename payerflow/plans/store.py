@@ -63,11 +63,18 @@ class TableStore:
     def jobs_done(self) -> set[str]:
         return {r.job for r in self._log() if r.job}
 
-    def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
-        """Current content of table ``name``."""
+    def read(self, name: str, schema: T.StructType | None = None,
+             base: DataFrame | None = None) -> DataFrame:
+        """Current content of table ``name``.
+
+        ``base`` is the table's content before its first committed version:
+        appends committed without a full version are added to it.
+        """
         entries = [r for r in self._log() if r.table_name == name]
         schema = schema or schemas.SOURCE_TABLES.get(name) or schemas.STATE_TABLES.get(name)
         if not entries:
+            if base is not None:
+                return base
             if schema is None:
                 raise KeyError(f"table {name!r} has no committed version")
             return self.spark.createDataFrame([], schema)
@@ -76,7 +83,10 @@ class TableStore:
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(*paths)
+        committed = reader.parquet(*paths)
+        if last_full < 0 and base is not None:
+            return base.unionByName(committed)
+        return committed
 
     def begin(self, job: str) -> "Pending":
         """Start a set of table writes that becomes visible only on publish."""

@@ -44,7 +44,11 @@ def test_payment_run_matches_sql_and_reruns_refuse(spark, snap_dir):
 
 def test_adjudication_rerun_adds_nothing(spark, snap_dir):
     ws = _workspace(spark, snap_dir)
-    jobs.adjudicate_submissions(ws, SNAPSHOT_AS_OF)
+    before = {t: ws.table(t).count() for t in ("claims", "claim_lines")}
+    decided = jobs.adjudicate_submissions(ws, SNAPSHOT_AS_OF)
+    promoted = decided.where("final_status = '01' AND NOT in_core").count()
+    assert ws.table("claims").count() == before["claims"] + promoted
+    assert ws.table("claim_lines").count() > before["claim_lines"]
     sizes = {t: ws.table(t).count() for t in ("claims", "claim_lines", "rejects")}
     jobs.adjudicate_submissions(ws, SNAPSHOT_AS_OF)
     assert {t: ws.table(t).count() for t in sizes} == sizes
@@ -59,8 +63,11 @@ def test_adjudication_rerun_adds_nothing(spark, snap_dir):
 def test_business_day_keeps_ledgers_and_write_off_rerun_selects_nothing(spark, snap_dir):
     ws = _workspace(spark, snap_dir)
     before = {tuple(r[c] for c in RK) for r in receivable_ledger_check(ws.table("receivables")).collect()}
+    screened = qm.screen_payment_requests(spark, snap_dir).where("accepted").count()
     day = {r.job: r.rows for r in jobs.run_claims_day(ws, SNAPSHOT_AS_OF).collect()}
     assert list(day) == list(jobs.DAY_JOBS)
+    assert day["process_payment_requests"] >= screened > 0
+    assert day["apply_recovery_payments"] > 0
     after = {tuple(r[c] for c in RK) for r in receivable_ledger_check(ws.table("receivables")).collect()}
     assert after <= before
     # A restart of a finished day runs nothing again and reports the same rows.
