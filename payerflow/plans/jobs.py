@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payerflow.config import STATUS_CORE, STATUS_ERRORED
-from payerflow.functions.columns import ts_lit
 from payerflow.operators import collections as coll
 from payerflow.operators import members as member_ops
 from payerflow.operators import payment, recovery, writeoff
@@ -249,25 +248,32 @@ def run_claims_day(ws: Workspace, as_of: datetime) -> DataFrame:
     """
     done = ws.store.jobs_done()
     counts: dict[str, int] = {}
-    for job in DAY_JOBS:
+    for step, job in enumerate(DAY_JOBS, start=1):
         if job in done:
             counts[job] = _logged_rows(ws, job)
             continue
-        if job == "adjudicate_submissions":
-            out = adjudicate_submissions(ws, as_of)
-            counts[job] = _count(out.where(F.col("final_status") == STATUS_CORE))
-        elif job == "process_payment_requests":
-            counts[job] = _count(process_payment_requests(ws, as_of).where("accepted"))
-        elif job == "apply_recovery_payments":
-            counts[job] = _count(apply_recovery_payments(ws, as_of)
-                                 .where(F.col("error_code").isNull()))
-        elif job == "run_collection_cycle":
-            counts[job] = _count(run_collection_cycle(ws, as_of)[0])
-        else:
-            counts[job] = _count(write_off_closed_balances(ws, as_of))
+        try:
+            counts[job] = _run_day_job(ws, job, as_of)
+        except Exception as exc:
+            record_failure(ws, job, step, f"{job} failed", exc, as_of)
+            raise
     return ws.spark.createDataFrame([(j, counts[j]) for j in DAY_JOBS], "job string, rows bigint")
 
 
+def _run_day_job(ws: Workspace, job: str, as_of: datetime) -> int:
+    """Run one job of the business day and return the rows it handled."""
+    if job == "adjudicate_submissions":
+        out = adjudicate_submissions(ws, as_of)
+        return _count(out.where((F.col("final_status") == STATUS_CORE) & ~F.col("in_core")))
+    if job == "process_payment_requests":
+        return _count(process_payment_requests(ws, as_of).where("accepted"))
+    if job == "apply_recovery_payments":
+        return _count(apply_recovery_payments(ws, as_of).where(F.col("error_code").isNull()))
+    if job == "run_collection_cycle":
+        return _count(run_collection_cycle(ws, as_of)[0])
+    return _count(write_off_closed_balances(ws, as_of))
+
+
 _HEADLINE_STEP = {"adjudicate_submissions": "claims promoted",
                   "process_payment_requests": "requests accepted",
                   "apply_recovery_payments": "payments accepted",
@@ -292,12 +298,3 @@ def record_failure(ws: Workspace, sp_name: str, step_id: int, message: str, exc:
         "error_log": error_log_rows(ws.spark, run_id, sp_name, step_id, message, repr(exc), as_of),
     })
     return run_id
-
-
-def audited(ws: Workspace, sp_name: str, as_of: datetime, fn, *args, **kwargs):
-    """Run ``fn``; on failure log the error under a new run id, then re-raise."""
-    try:
-        return fn(ws, as_of, *args, **kwargs)
-    except Exception as exc:
-        record_failure(ws, sp_name, 1, f"{sp_name} failed", exc, as_of)
-        raise

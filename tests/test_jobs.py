@@ -75,3 +75,26 @@ def test_business_day_keeps_ledgers_and_write_off_rerun_selects_nothing(spark, s
     assert again == day
     assert ws.table("step_log").select("run_id").distinct().count() == 5
     assert jobs.write_off_closed_balances(ws, SNAPSHOT_AS_OF).count() == 0
+
+
+def test_failed_job_is_logged_and_a_restart_resumes_there(spark):
+    import shutil
+    source = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    broken = tempfile.mkdtemp(prefix="run-snap-")
+    for name in os.listdir(source):
+        if name != "payment_requests.parquet":
+            shutil.copy(os.path.join(source, name), broken)
+    store = TableStore(spark, tempfile.mkdtemp(prefix="run-store-"))
+    with pytest.raises(Exception):
+        jobs.run_claims_day(jobs.Workspace(store, Snapshot(spark, broken)), SNAPSHOT_AS_OF)
+    ws = jobs.Workspace(store, Snapshot(spark, broken))
+    errors = ws.table("error_log").collect()
+    assert [(e.sp_name, e.step_id) for e in errors] == [("process_payment_requests", 2)]
+    assert store.jobs_done() >= {"adjudicate_submissions"}
+    shutil.copy(os.path.join(source, "payment_requests.parquet"), broken)
+    ws = jobs.Workspace(store, Snapshot(spark, broken))
+    day = {r.job: r.rows for r in jobs.run_claims_day(ws, SNAPSHOT_AS_OF).collect()}
+    assert list(day) == list(jobs.DAY_JOBS)
+    log = ws.table("step_log")
+    assert log.where("sp_name = 'adjudicate_submissions'").select("run_id").distinct().count() == 1
+    assert log.where("status = 'E'").count() == 1
