@@ -24,7 +24,6 @@ from payerflow.plans.store import TableStore
 from payerflow.sources import schemas
 from payerflow.sources.tables import Snapshot
 
-RK = ["acpr_ref_id", "acpr_type", "acpr_sub_type"]
 JOB_ID = "CLCL_PROCESSING"
 
 

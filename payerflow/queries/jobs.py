@@ -8,7 +8,6 @@ there and returns its report read back from what it committed.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from payerflow.plans import jobs
 from payerflow.plans.session import run_folder

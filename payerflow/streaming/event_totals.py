@@ -10,7 +10,6 @@ a new table version.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from payerflow.operators.reports import event_totals
 from payerflow.plans.store import TableStore

@@ -1,7 +1,6 @@
 """Physical plans of the packaged queries: no cartesian products, no
 row-at-a-time Python, filters and column pruning at the scans."""
 
-import os
 
 import pytest
 
