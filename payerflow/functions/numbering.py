@@ -1,48 +1,55 @@
 """Consecutive numbering without funnelling rows through one task.
 
 A global ``row_number()`` window moves every row to a single partition.
-Here rows are range-partitioned by the ordering key, each partition numbers
-its own rows in key order, and a per-partition offset (one row per
-partition, so its size is bounded by the partition count) is added back.
+Here the numeric ordering key is cut into key-range buckets, each bucket
+numbers its own rows in key order (a window partitioned by bucket), and a
+per-bucket offset from a small table of bucket sizes (one row per bucket)
+is added back.  Buckets are a pure function of the key and of the key's
+minimum and maximum, so every evaluation of the plan numbers the rows the
+same way; nothing depends on how Spark samples or places partitions.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-_POS_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
+_BUCKETS_PER_PARTITION = 4
 
 
-def with_consecutive_rank(df: DataFrame, order_cols: list[str], rank_col: str = "rank",
+def with_consecutive_rank(df: DataFrame, order_col: str, rank_col: str = "rank",
                           tiebreak_cols: list[str] | None = None,
-                          partitions: int | None = None,
-                          deterministic_input: bool = True) -> DataFrame:
-    """Add ``rank_col`` = 1..n following ``order_cols`` ascending.
+                          buckets: int | None = None) -> DataFrame:
+    """Add ``rank_col`` = 1..n following the integer column ``order_col`` ascending.
 
-    Rows with equal ``order_cols`` take consecutive ranks; ``tiebreak_cols``
-    fixes their order so that a recomputed task numbers them the same way.
-    The range bounds are sampled from the input each time it is evaluated,
-    so an input whose row order can change between evaluations (the output
-    of a shuffle) is first checkpointed: pass ``deterministic_input=False``.
+    Rows with equal keys take consecutive ranks, ordered by ``tiebreak_cols``
+    so that a recomputed task numbers them the same way.  NULL keys come
+    first.
     """
+    if not isinstance(df.schema[order_col].dataType, T.IntegralType):
+        raise TypeError(f"{order_col} must be an integer column to be numbered by range")
     spark = df.sparkSession
-    if not deterministic_input:
-        from payerflow.plans.session import cut_lineage
-        df = cut_lineage(df)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sort_cols = list(order_cols) + list(tiebreak_cols or [])
-    ranged = (df.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in order_cols])
-              .sortWithinPartitions(*[F.col(c).asc_nulls_first() for c in sort_cols])
-              .withColumn("_part", F.spark_partition_id())
-              .withColumn("_pos", F.monotonically_increasing_id()
-                          .bitwiseAND(F.lit((1 << _POS_BITS) - 1))))
-    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    n = buckets or _BUCKETS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Two scalars: the key range that fixes the bucket boundaries.
+    low, high = df.agg(F.min(order_col), F.max(order_col)).first()
+    key = F.col(order_col)
+    if low is None:
+        bucket = F.lit(0)
+    else:
+        width = (int(high) - int(low)) // n + 1
+        bucket = F.when(key.isNull(), F.lit(-1)).otherwise(
+            F.floor((key - F.lit(low)) / F.lit(width)).cast("int"))
+    keyed = df.withColumn("_bucket", bucket)
+    sizes = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    # One row per bucket, so this unpartitioned window is over a small table.
     offsets = sizes.select(
-        "_part",
-        F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(
+        "_bucket",
+        F.coalesce(F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(
             Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
-    # offsets has one row per partition: a bounded broadcast.
-    return (ranged.join(F.broadcast(offsets), "_part")
-            .withColumn(rank_col, F.col("_offset") + F.col("_pos") + 1)
-            .drop("_part", "_pos", "_offset"))
+    order = [key.asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in (tiebreak_cols or [])]
+    within = F.row_number().over(Window.partitionBy("_bucket").orderBy(*order))
+    return (keyed.withColumn("_pos", within)
+            .join(F.broadcast(offsets), "_bucket")
+            .withColumn(rank_col, F.col("_offset") + F.col("_pos"))
+            .drop("_bucket", "_pos", "_offset"))

@@ -40,7 +40,7 @@ def claim_id_for(rank: Column, as_of: datetime, start_seq: int = 1) -> Column:
 
 def assign_claim_ids(submissions: DataFrame, as_of: datetime, start_seq: int = 1) -> DataFrame:
     """Add ``clcl_id`` to every submission, numbered in submission_id order."""
-    ranked = with_consecutive_rank(submissions, ["submission_id"], "_rank")
+    ranked = with_consecutive_rank(submissions, "submission_id", "_rank")
     return (ranked.withColumn("clcl_id", claim_id_for(F.col("_rank"), as_of, start_seq))
             .drop("_rank"))
 

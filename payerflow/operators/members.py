@@ -39,7 +39,7 @@ def build_member_master(person_raw: DataFrame, seed: int = DEFAULT_PHONE_SEED) -
     as a US date and ``meme_phone`` a seeded placeholder number.
     """
     ranked = with_consecutive_rank(
-        person_raw, ["id"], "_rank",
+        person_raw, "id", "_rank",
         tiebreak_cols=["first_name", "last_name", "email", "midinit", "dob"])
     return ranked.select(
         F.col("id").alias("meme_ck"),
@@ -95,7 +95,7 @@ def build_provider_master(person: DataFrame, employee: DataFrame, entity_address
               .join(state.withColumnRenamed("rowguid", "state_rowguid"), "state_province_id"))
     guid = F.col("rowguid") if guid_source == "employee" else F.col("state_rowguid")
     entities = with_consecutive_rank(joined.select("business_entity_id").distinct(),
-                                     ["business_entity_id"], "_rank", deterministic_input=False)
+                                     "business_entity_id", "_rank")
     ranked = joined.join(entities, "business_entity_id")
     seq = F.lit(first_seq - 1) + F.col("_rank")
     state_code = F.substring(F.trim(col("state_province_code")), 1, 2)
