@@ -205,6 +205,12 @@ def writeoff_event_listing(receivable_events: DataFrame) -> DataFrame:
             .orderBy(F.col("acrh_create_dt").desc_nulls_last()))
 
 
+def collection_event_listing(collection_events: DataFrame) -> DataFrame:
+    """Collection history events, newest first, in step order within a case."""
+    return collection_events.orderBy(F.col("updt_dtm").desc_nulls_last(), "acpr_ref_id",
+                                     "acpr_type", "acpr_sub_type", "event_seq")
+
+
 def collection_header_listing(collections: DataFrame) -> DataFrame:
     """Collection headers, most recently updated first."""
     return collections.orderBy(F.col("updt_dtm").desc_nulls_last())

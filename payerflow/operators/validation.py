@@ -119,7 +119,7 @@ def match_providers(submissions: DataFrame, providers: DataFrame) -> DataFrame:
     For each role, n counts (submitted row, master row) pairs with equal
     NPI keys.  The billing provider is chosen when n_billing = 1, else the
     servicing one when n_servicing = 1, else none and status 12.  Besides
-    the contract columns the result carries the chosen NPI key and master
+    the match counts and choice, the result carries the chosen NPI key and master
     tax id for the tax-id check.
     """
     submitted = (submissions.select("submission_id", F.explode("providers").alias("p"))

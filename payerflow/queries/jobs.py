@@ -55,6 +55,15 @@ def run_collection_cycle(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     return events
 
 
+def collection_event_listing(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """The collection history after a daily cycle and a write-off run, newest first."""
+    from payerflow.operators.reports import collection_event_listing as listing
+    ws = workspace(spark, snapshot_dir, "collection_event_listing")
+    jobs.run_collection_cycle(ws, AS_OF)
+    jobs.write_off_closed_balances(ws, AS_OF)
+    return listing(ws.table("collection_events"))
+
+
 def write_off_closed_balances(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Write-off run and its summary."""
     ws = workspace(spark, snapshot_dir, "write_off_closed_balances")

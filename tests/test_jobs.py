@@ -98,3 +98,11 @@ def test_failed_job_is_logged_and_a_restart_resumes_there(spark):
     log = ws.table("step_log")
     assert log.where("sp_name = 'adjudicate_submissions'").select("run_id").distinct().count() == 1
     assert log.where("status = 'E'").count() == 1
+
+
+def test_collection_event_listing_is_newest_first(spark, snap_dir):
+    from payerflow.queries import jobs as qj
+    rows = qj.collection_event_listing(spark, snap_dir).collect()
+    assert rows and {r.status for r in rows} >= {"OPEN", "WRITE-OFF"}
+    stamps = [r.updt_dtm for r in rows]
+    assert stamps == sorted(stamps, reverse=True)
