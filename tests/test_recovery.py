@@ -90,3 +90,37 @@ def test_table_run_matches_sequential_model(spark, name):
     assert len(got) == len(payments)
     bad = {k: (got[k], want[k]) for k in want if got[k] != want[k]}
     assert not bad, list(bad.items())[:5]
+
+
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
+_amounts = st.one_of(st.none(), st.decimals(min_value=-5, max_value=120, places=2))
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.tuples(st.sampled_from(["C1", "C2", "C3", " ", None]),
+                          st.sampled_from(["P1", "P2", None]), _amounts,
+                          st.integers(min_value=0, max_value=5)), min_size=1, max_size=25),
+       st.lists(st.tuples(st.sampled_from(["ARI1", "ARI2", "ARI3"]),
+                          st.decimals(min_value=0, max_value=150, places=2),
+                          st.sampled_from(["A", "A", "I", "V"]), st.sampled_from(["P1", "P2"])),
+                min_size=1, max_size=3, unique_by=lambda r: r[0]))
+def test_random_runs_match_sequential_model(spark, pays, recvs):
+    # Made-up repayments with blank ids, NULL and negative amounts, equal
+    # timestamps and claims that reach one or several receivables.
+    payments = [dict(payment_id=i + 1, paid_at=T0 + timedelta(hours=h), clcl_id=c, prpr_id=p,
+                     recov_amt=None if a is None else D(a))
+                for i, (c, p, a, h) in enumerate(pays)]
+    links = [("C1", "ARI1"), ("C1", "ARI2"), ("C2", "ARI2"), ("C3", "ARI3")]
+    receivables = [dict(acpr_ref_id=r, acpr_type="MR", acpr_sub_type="M", acpr_create_dt=T0,
+                        acpr_payee_id=payee, acpr_sts=sts, acpr_orig_amt=D(net),
+                        acpr_net_amt=D(net), acpr_recov_amt=D(0), acpr_woff_amt=D(0),
+                        excd_id="C45") for r, net, sts, payee in recvs]
+    want, _ = recovery_model(payments, links, receivables)
+    p = spark.createDataFrame([tuple(x.values()) for x in payments], schemas.RECOVERY_PAYMENTS)
+    lk = spark.createDataFrame([(c, "P1", D(0), r, T0) for c, r in links], schemas.CLAIM_LINKS)
+    r = spark.createDataFrame([tuple(x.values()) for x in receivables], schemas.RECEIVABLES)
+    got = {row.payment_id: (row.error_code, row.acpr_ref_id, row.remaining_net_amt)
+           for row in recovery.apply_recoveries(p, lk, r).outcomes.collect()}
+    assert got == want
