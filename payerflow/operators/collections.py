@@ -235,13 +235,13 @@ def cases(collections: DataFrame, facts: DataFrame,
         headers = headers.join(opened, RK, "left")
     else:
         headers = headers.withColumn("h_has_open", F.lit(False))
-    candidates = facts.where(
-        (F.col("f_sts") == "A") & (F.col("f_net") >= MIN_COLLECTABLE)
-        & F.col("f_class").isNotNull()
-        & ((F.col("f_type") == "MO")
-           | ((F.col("f_type") == "MR") & F.col("f_excd").isin(*COLLECTABLE_MR_CODES))))
-    keyed = headers.join(candidates.select(*RK, F.lit(True).alias("_cand")), RK, "full")
-    return (keyed.join(facts, RK, "left")
+    enrollable = ((F.col("f_sts") == "A") & (F.col("f_net") >= MIN_COLLECTABLE)
+                  & F.col("f_class").isNotNull()
+                  & ((F.col("f_type") == "MO")
+                     | ((F.col("f_type") == "MR") & F.col("f_excd").isin(*COLLECTABLE_MR_CODES))))
+    # One full join: existing cases and receivables that could enrol.
+    return (headers.join(facts, RK, "full")
+            .where(F.col("h_exists").isNotNull() | F.coalesce(enrollable, F.lit(False)))
             .withColumn("h_exists", F.coalesce("h_exists", F.lit(False)))
             .withColumn("h_has_open", F.coalesce("h_has_open", F.lit(False))))
 
