@@ -153,8 +153,13 @@ def process_payment_requests(ws: Workspace, as_of: datetime,
     """
     reqs = requests if requests is not None else ws.table("payment_requests")
     claims, claim_lines = ws.table("claims"), ws.table("claim_lines")
-    run = payment.run_payments(reqs, claims, claim_lines, as_of)
+    planned = payment.run_payments(reqs, claims, claim_lines, as_of)
     pending = ws.store.begin("process_payment_requests")
+    # The per-claim totals feed every output; write them once and reuse them.
+    totals = pending.append("payment_totals", planned.totals)
+    run = payment.PaymentRun(planned.screened, planned.priced, totals,
+                             payment.create_receivables(totals, as_of),
+                             payment.link_claims_to_receivables(totals, as_of), as_of)
     outcomes = pending.append("payment_outcomes", run.outcomes())
     pending.replace("claims", _conform(run.next_claims(claims), "claims"))
     pending.replace("claim_lines", _conform(run.next_claim_lines(claim_lines), "claim_lines"))
