@@ -57,3 +57,55 @@ def test_rerun_on_same_day_adds_no_events(spark):
     again = coll.run_cycle(headers, facts, START, snap.claim_links, snap.claims, snap.providers,
                            history)
     assert again.events().count() == 0
+
+
+from datetime import timedelta
+from decimal import Decimal
+
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
+from payerflow.sources import schemas
+
+_KEYS = [f"ARI{i:07d}" for i in range(6)]
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.tuples(st.sampled_from(_KEYS), st.integers(0, 12),
+                          st.sampled_from(["A", "A", "I", "V"]), st.sampled_from(["MO", "MR"]),
+                          st.sampled_from(["THS", "C45", None]),
+                          st.one_of(st.none(), st.decimals(0, 120, places=2)),
+                          st.sampled_from(["PAR", "NON-PAR", "VA", None]), st.booleans(),
+                          st.integers(0, 3)),
+                max_size=6, unique_by=lambda r: r[0]),
+       st.lists(st.tuples(st.sampled_from(_KEYS),
+                          st.sampled_from(["OPEN", "HOLD", "REOPEN", "CLOSE", "VOID"]),
+                          st.integers(0, 12), st.one_of(st.none(), st.integers(0, 4)),
+                          st.one_of(st.none(), st.decimals(0, 120, places=2))),
+                max_size=4, unique_by=lambda r: r[0]))
+def test_random_cases_match_model(spark, facts_in, headers_in):
+    # Made-up receivables and cases: missing receivables, NULL balances,
+    # unclassified payees, holds and every case status.
+    key = lambda ref: (ref, "MR", "M")
+    facts = {key(ref): dict(sts=sts, type=typ, excd=excd, net=net, create=START - timedelta(days=age),
+                            cls=cls, hold=hold, letter_rows=rows)
+             for ref, age, sts, typ, excd, net, cls, hold, rows in facts_in}
+    headers = {key(ref): dict(status=status, create=START - timedelta(days=age),
+                              net=net, last=None if gap is None else START - timedelta(days=gap),
+                              updt=START)
+               for ref, status, age, gap, net in headers_in}
+    fdf = spark.createDataFrame(
+        [(*k, f["create"], "P1", f["sts"], f["type"], f["excd"], f["net"], f["cls"], f["hold"],
+          f["letter_rows"], True) for k, f in facts.items()],
+        "acpr_ref_id string, acpr_type string, acpr_sub_type string, f_create timestamp_ntz, "
+        "f_payee string, f_sts string, f_type string, f_excd string, f_net decimal(19,4), "
+        "f_class string, f_hold boolean, f_letter_rows bigint, f_exists boolean")
+    hdf = spark.createDataFrame(
+        [(*k, h["create"], h["status"], h["updt"], h["last"], h["net"]) for k, h in headers.items()],
+        schemas.COLLECTIONS)
+    want = collection_days_model(headers, facts, START, 14)
+    got = {tuple(r[c] for c in RK): (r.status, r.last_ltr_dt, r.acpr_net_amt, r.letters)
+           for r in coll.run_days(hdf, fdf, START, 14).collect()}
+    expect = {k: (c["status"], c["last"], None if c["net"] is None else Decimal(c["net"]),
+                  c["letters"]) for k, c in want.items()}
+    assert got == expect
