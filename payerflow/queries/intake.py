@@ -403,6 +403,14 @@ FROM submissions s JOIN ids USING (submission_id)
 
 READ_PERSON_FEED_SQL = "SELECT id, first_name, last_name, email, midinit, dob FROM person_raw"
 
+LOAD_MEMBER_MASTER_SQL = "WITH " + MEMBER_MASTER_CTE + """
+SELECT count(*) AS rows_read, count(*) AS members_written,
+       count(*) FILTER (WHERE birth_dt IS NULL) AS birth_dt_null,
+       (SELECT count(*) FROM (SELECT id FROM person_raw GROUP BY id HAVING count(*) > 1))
+         AS ids_repeated
+FROM members
+"""
+
 BUILD_MEMBER_MASTER_SQL = "WITH " + MEMBER_MASTER_CTE + """
 SELECT meme_ck, first_name, last_name, mid_init, birth_dt FROM members
 """

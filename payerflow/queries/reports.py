@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from payerflow.operators import collections as coll
 from payerflow.operators import estimates, reports
+from payerflow.queries import intake as _intake
 from payerflow.queries.common import AS_OF, snapshot
 
 
@@ -265,3 +266,41 @@ def recovery_likelihood_model(spark: SparkSession, snapshot_dir: str) -> DataFra
     feats = scoring.receivable_features(snap.receivables, snap.claim_links, snap.claims,
                                         snap.receivable_events, _classes(snap))
     return scoring.train_recovery_model(feats, held_out=0).score(feats)
+
+
+PERSON_FEED_QUALITY_REPORT_SQL = "WITH " + _intake.MEMBER_MASTER_CTE + r"""
+SELECT 'dob_unparsed' AS issue, count(*) FILTER (WHERE birth_dt IS NULL) AS rows FROM members
+UNION ALL
+SELECT 'id_repeated', coalesce(sum(n), 0)
+FROM (SELECT id, count(*) AS n FROM person_raw GROUP BY id HAVING count(*) > 1)
+UNION ALL
+SELECT 'row_repeated', coalesce(sum(n - 1), 0)
+FROM (SELECT count(*) AS n FROM person_raw GROUP BY id, first_name, last_name, email, midinit, dob)
+UNION ALL
+SELECT 'name_untrimmed',
+       count(*) FILTER (WHERE regexp_matches(first_name, '^\s|\s$')
+                        OR regexp_matches(last_name, '^\s|\s$'))
+FROM person_raw
+UNION ALL
+SELECT 'email_missing', count(*) FILTER (WHERE email IS NULL OR trim(email) = '') FROM person_raw
+"""
+
+
+def _width_rows(field: str, width: int) -> str:
+    return (f"SELECT submission_id, '{field}' AS field, CAST(NULL AS INTEGER) AS position, "
+            f"length({field}) AS length, {width} AS width FROM submissions "
+            f"WHERE length({field}) > {width}")
+
+
+def _element_width_rows(array: str, field: str, width: int) -> str:
+    return (f"SELECT submission_id, '{array}.{field}', CAST(i AS INTEGER), "
+            f"length({array}[i].{field}), {width} "
+            f"FROM (SELECT submission_id, {array}, "
+            f"unnest(range(1, coalesce(len({array}), 0) + 1)) AS i FROM submissions) "
+            f"WHERE length({array}[i].{field}) > {width}")
+
+
+CHECK_SUBMISSION_WIDTHS_SQL = "\nUNION ALL\n".join(
+    [_width_rows(f, w) for f, w in reports.SCALAR_WIDTHS.items()]
+    + [_element_width_rows("lines", f, w) for f, w in reports.LINE_WIDTHS.items()]
+    + [_element_width_rows("providers", f, w) for f, w in reports.PROVIDER_WIDTHS.items()])

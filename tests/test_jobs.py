@@ -106,3 +106,11 @@ def test_collection_event_listing_is_newest_first(spark, snap_dir):
     assert rows and {r.status for r in rows} >= {"OPEN", "WRITE-OFF"}
     stamps = [r.updt_dtm for r in rows]
     assert stamps == sorted(stamps, reverse=True)
+
+
+def test_member_master_load_report_matches_sql(spark, snap_dir):
+    from payerflow.queries import intake as qi
+    from payerflow.queries import jobs as qj
+    got = rows_of_spark(qj.load_member_master(spark, snap_dir))
+    want = rows_of_sql(duck(snap_dir), qi.LOAD_MEMBER_MASTER_SQL)
+    assert same_rows(got, want), diff(got, want)

@@ -20,6 +20,8 @@ CASES = [
     ("shared_npi_report", False),
     ("duplicate_submission_report", False),
     ("member_claim_history", False),
+    ("person_feed_quality_report", False),
+    ("check_submission_widths", False),
 ]
 
 
