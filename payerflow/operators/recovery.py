@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 
 from payerflow.config import RECOVERY_ERRORS
 from payerflow.functions.columns import is_blank
+from payerflow.plans.session import cut_lineage
 from payerflow.sources.schemas import MONEY
 
 RK = ["acpr_ref_id", "acpr_type", "acpr_sub_type"]
@@ -112,15 +113,19 @@ def _components(cands: DataFrame) -> DataFrame:
         "clcl_id", "prpr_id", "rk")
     labels = edges.select("rk").distinct().withColumn("label", F.col("rk"))
     if edges.limit(1).count() > 0:
-        edges = edges.cache()
+        # Each round is checkpointed in the shared folder: the plan stays
+        # small however many rounds a long chain of ties needs, and a lost
+        # executor does not replay earlier rounds.
+        edges = cut_lineage(edges)
+        labels = cut_lineage(labels)
         while True:
             pair_label = (edges.join(labels, "rk").groupBy("clcl_id", "prpr_id")
                           .agg(F.min("label").alias("pl")))
             proposed = (edges.join(pair_label, ["clcl_id", "prpr_id"]).groupBy("rk")
                         .agg(F.min("pl").alias("pl")))
-            updated = (labels.join(proposed, "rk", "left")
-                       .select("rk", F.least("label", F.coalesce("pl", "label")).alias("label"))
-                       .cache())
+            updated = cut_lineage(
+                labels.join(proposed, "rk", "left")
+                .select("rk", F.least("label", F.coalesce("pl", "label")).alias("label")))
             changed = (updated.join(labels.withColumnRenamed("label", "old"), "rk")
                        .where(F.col("label") != F.col("old")).limit(1).count())
             labels = updated
