@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from payerflow.plans import jobs
+from payerflow.queries import intake as _intake
 from payerflow.plans.session import run_folder
 from payerflow.plans.store import TableStore
 from payerflow.queries.common import AS_OF, snapshot
@@ -106,3 +107,20 @@ def stream_claim_intake(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     subs = stream_table(spark, snapshot_dir, "submissions")
     claim_intake.start_claim_intake(ws, subs, AS_OF, f"{ws.store.root}/_stream").awaitTermination()
     return claim_intake.intake_decisions(ws)
+
+
+# What the streams return once their input is read, as SQL over the snapshot
+# tables (DuckDB dialect).
+
+STREAM_RECEIVABLE_EVENT_TOTALS_SQL = """
+SELECT acpr_ref_id, acpr_type, acpr_sub_type,
+       CAST(coalesce(sum(CASE WHEN acrh_event_type = 'R' AND acrh_mctr_rsn = 'RECOVERY'
+                              THEN acrh_amt END), 0) AS DECIMAL(19,4)) AS recovered,
+       CAST(coalesce(sum(CASE WHEN acrh_event_type = 'W' AND acrh_mctr_rsn = 'SWOF'
+                              THEN acrh_amt END), 0) AS DECIMAL(19,4)) AS written_off,
+       count(*) FILTER (WHERE acrh_event_type = 'W' AND acrh_mctr_rsn = 'HOLD') AS holds,
+       max(acrh_create_dt) AS last_event_dt
+FROM receivable_events GROUP BY acpr_ref_id, acpr_type, acpr_sub_type
+"""
+
+STREAM_CLAIM_INTAKE_SQL = _intake.ADJUDICATE_SUBMISSIONS_SQL

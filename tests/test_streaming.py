@@ -98,3 +98,11 @@ def test_recovery_stream_restarts_without_losing_or_repeating(spark, sf01):
     want = rows_of_spark(qm._recoveries(spark, sf01).outcomes.select(
         "payment_id", "error_code", "acpr_ref_id", "remaining_net_amt"))
     assert same_rows(got, want), diff(got, want)
+
+
+@pytest.mark.parametrize("name", ["stream_receivable_event_totals", "stream_claim_intake"])
+def test_stream_matches_sql(spark, sf01, name):
+    from .oracle import duck, rows_of_sql
+    got = rows_of_spark(getattr(qj, name)(spark, sf01))
+    want = rows_of_sql(duck(sf01), getattr(qj, f"{name.upper()}_SQL"))
+    assert same_rows(got, want), diff(got, want)
