@@ -34,3 +34,12 @@ def test_filters_and_columns_reach_the_scan(spark, sf001):
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(acpr_sts), IsNotNull(acpr_net_amt), EqualTo(acpr_sts,A)" in text
     assert "ReadSchema: struct<acpr_ref_id:string,acpr_type:string,acpr_sub_type:string," in text
+
+
+def test_numbering_windows_are_partitioned_by_bucket(spark, sf001):
+    from payerflow.functions.numbering import with_consecutive_rank
+    from payerflow.sources.tables import read_table
+    subs = read_table(spark, sf001, "submissions")
+    plan = _plan(with_consecutive_rank(subs, "submission_id", "rk"))
+    windows = [line for line in plan.splitlines() if "Window [" in line and "row_number" in line]
+    assert windows and all("_bucket" in line for line in windows)
