@@ -2,8 +2,8 @@
 
 Lineage is cut and job state kept in the folder the cluster names in
 ``spark.checkpoint.dir`` (a shared file system, never a machine-local
-temporary folder).  Only when a session has no such setting does the
-engine fall back to a folder under the SQL warehouse.
+temporary folder).  Only a session that runs on one machine may go without
+that setting; it then uses a folder under the SQL warehouse.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         configured = f"{warehouse.rstrip('/')}/_checkpoints"
     sc.setCheckpointDir(configured)
@@ -36,3 +38,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and restart its lineage."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def store_and_reread(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` as Parquet to the shared checkpoint folder and read it back.
+
+    Unlike a checkpoint, the rows are computed once and later steps read only
+    the columns they use.
+    """
+    folder = run_folder(df.sparkSession, job)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
