@@ -205,11 +205,12 @@ def _links(texts: DataFrame, sets: DataFrame, shingle_size: int, percent: int) -
     likely = store_and_reread(likely, "near-duplicates")
     wanted = likely.select(F.col("doc_id_a").alias("doc_id"), F.col("text_key_a").alias("text_key")).unionByName(
         likely.select(F.col("doc_id_b").alias("doc_id"), F.col("text_key_b").alias("text_key"))).distinct()
-    found = texts.join(wanted, (texts.doc_id.eqNullSafe(wanted.doc_id)) & (texts.text_key == wanted.text_key),
+    # Texts and pairs grow with the corpus, so both are merged by key at any size.
+    found = texts.join(wanted.hint("merge"), (texts.doc_id.eqNullSafe(wanted.doc_id)) & (texts.text_key == wanted.text_key),
                        "left_semi").dropDuplicates(["doc_id", "text_key"])
     for end in ("a", "b"):
         own = found.select(*[F.col(c).alias(f"{c}_{end}") for c in ("doc_id", "text_key", "text")])
-        likely = likely.join(own, likely[f"text_key_{end}"].eqNullSafe(own[f"text_key_{end}"])
+        likely = likely.join(own.hint("merge"), likely[f"text_key_{end}"].eqNullSafe(own[f"text_key_{end}"])
                              & likely[f"doc_id_{end}"].eqNullSafe(own[f"doc_id_{end}"])).drop(
             own[f"text_key_{end}"]).drop(own[f"doc_id_{end}"])
     return likely.select("src", "dst", "text_a", "text_b").mapInArrow(
