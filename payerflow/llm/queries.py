@@ -7,14 +7,41 @@ its table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from payerflow.llm.exact_duplicates import exact_duplicates
+from payerflow.llm.mixing import mix_report
 from payerflow.llm.near_duplicates import near_duplicates
+from payerflow.llm.toxicity import learn_toxicity, score_toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def _fold(folds: int):
+    """The fold that a document is in, from its id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents say almost the same: word pairs that overlap by 80 % or more."""
     return near_duplicates(_table(spark, folder, "documents"), shingle_size=2)
+
+
+def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents have the same text but for white space, and which of them stays."""
+    return exact_duplicates(_table(spark, folder, "documents"))
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document a mix of the sources to their target weights takes."""
+    return mix_report(_table(spark, folder, "documents"))
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is toxic, learned from two thirds of the labelled ones."""
+    docs = _table(spark, folder, "documents")
+    weights = learn_toxicity(docs, _table(spark, folder, "labels").where(_fold(3) != 1))
+    return score_toxicity(docs, weights).select(
+        "doc_id", F.coalesce(_fold(3) == 1, F.lit(False)).alias("held_out"), "score", "predicted")
