@@ -144,3 +144,31 @@ def mix_report(docs: DataFrame, **options) -> DataFrame:
     named = sources.select(F.col("source").alias("name"), "source_size", "target")
     return (sized.join(taken, "row_no", "left").join(named, F.col("source").eqNullSafe(F.col("name")))
             .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken")))
+
+
+def mixed_documents(docs: DataFrame, **options) -> DataFrame:
+    """The mix itself, with the columns of ``docs``.
+
+    A document comes once for every pass that takes words of it.  Where a pass
+    takes all of them the text is unchanged; otherwise it is the words taken,
+    in order, with one space between.  n_chars, if there is one, is counted
+    anew.
+    """
+    sized, _, pieces = mixture(docs, **options)
+    passes = pieces.groupBy("row_no", "pass_no").agg(
+        F.sum("n_words").alias("taken"), F.sort_array(F.collect_list(F.struct("first_word", "n_words"))).alias("runs"))
+    # Rows that agree in id, source and text are interchangeable.
+    keys = ["doc_id", "source", "text_key"]
+    drawn = passes.join(sized, "row_no").select(*[F.col(k).alias(f"drawn_{k}") for k in keys], "taken", "size", "runs")
+    document = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document")
+    whole = docs.select(document, F.col("doc_id").cast("long").alias("doc_id"),
+                        F.col("source").cast("string").alias("source"),
+                        F.xxhash64("text").alias("text_key")).dropDuplicates(keys)
+    same = [F.col(k).eqNullSafe(F.col(f"drawn_{k}")) for k in keys]
+    words = F.regexp_extract_all("document.text", F.lit(WORD), F.lit(0))
+    part = F.array_join(F.flatten(F.transform("runs", lambda r: F.slice(
+        words, (r.first_word + 1).cast("int"), r.n_words.cast("int")))), " ")
+    mixed = whole.join(drawn, same[0] & same[1] & same[2]).select(
+        "document", F.when(F.col("taken") == F.col("size"), F.col("document.text")).otherwise(part).alias("mixed_text"))
+    changed = {"text": F.col("mixed_text"), "n_chars": F.char_length("mixed_text").cast("long")}
+    return mixed.select(*[changed.get(c, F.col(f"document.`{c}`")).alias(c) for c in docs.columns])

@@ -155,6 +155,29 @@ def near_duplicates(docs: DataFrame, shingle_size: int = 5, percent: int = 80) -
     doc_id each get a row; a row without doc_id is kept only if no other
     document is in its group.  An empty table gives an empty result.
     """
+    return _groups(docs, shingle_size, percent).select(
+        "doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
+def drop_near_duplicates(docs: DataFrame, shingle_size: int = 5, percent: int = 80) -> DataFrame:
+    """One document of each near-duplicate group, and all that are in none; all columns kept.
+
+    The one with the smallest doc_id stays, of repeated ids the one whose text
+    hashes lowest.  Rows that repeat both id and text stay or go together;
+    exact duplicates are best dropped before.
+    """
+    groups = _groups(docs, shingle_size, percent)
+    alone = groups.where("group_key IS NULL").select("doc_id", "text_key")
+    first = (groups.where("group_key IS NOT NULL").groupBy("group_key")
+             .agg(F.min(F.struct(F.col("doc_id").isNull().alias("without"), "doc_id", "text_key")).alias("first"))
+             .select("first.doc_id", "first.text_key"))
+    keys = alone.unionByName(first).select(F.col("doc_id").alias("kept_id"), F.col("text_key").alias("kept_key"))
+    return docs.join(keys, F.col("doc_id").eqNullSafe(F.col("kept_id"))
+                     & (F.xxhash64("text") == F.col("kept_key")), "left_semi")
+
+
+def _groups(docs: DataFrame, shingle_size: int, percent: int) -> DataFrame:
+    """Each row's group: doc_id, text_key, n_shingles, group_key, component_id."""
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"),
                         F.xxhash64("text").alias("text_key"))
     sketches = store_and_reread(texts.mapInArrow(
@@ -172,13 +195,13 @@ def near_duplicates(docs: DataFrame, shingle_size: int = 5, percent: int = 80) -
     named = (groups.join(sets.select(F.col("set_id").alias("node"), "lowest_id"), "node")
              .select("node", "component", "lowest_id"))
     lowest = named.groupBy("component").agg(F.min("lowest_id").alias("component_id"))
-    joined = named.join(lowest, "component").select(F.col("node").alias("set_id"), "component_id")
+    joined = named.join(lowest, "component").select(F.col("node").alias("set_id"), "component", "component_id")
     by_set = sets.select("set_id", "lowest_id").join(joined, "set_id", "left").select(
-        "set_id", F.coalesce("component_id", "lowest_id").alias("component_id"))
-    return (sketches.select("doc_id", "n_shingles", "set_id").join(by_set, "set_id", "left")
-            .withColumn("component_id", F.coalesce("component_id", "doc_id"))
-            .select("doc_id", "n_shingles", "component_id",
-                    F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")))
+        "set_id", F.coalesce("component", "set_id").alias("group_key"),
+        F.coalesce("component_id", "lowest_id").alias("component_id"))
+    return (sketches.select("doc_id", "text_key", "n_shingles", "set_id").join(by_set, "set_id", "left")
+            .select("doc_id", "text_key", "n_shingles", "group_key",
+                    F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
 def _links(texts: DataFrame, sets: DataFrame, shingle_size: int, percent: int) -> DataFrame:

@@ -6,9 +6,12 @@ its table.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from payerflow.llm.bpe import round_trip, token_counts
 from payerflow.llm.exact_duplicates import exact_duplicates
 from payerflow.llm.mixing import mix_report
 from payerflow.llm.near_duplicates import near_duplicates
@@ -39,9 +42,28 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     return mix_report(_table(spark, folder, "documents"))
 
 
+def labels_to_learn_from(spark: SparkSession, folder: str) -> DataFrame:
+    """Two thirds of the labels; the others are held out to judge what was learned."""
+    return _table(spark, folder, "labels").where(_fold(3) != 1)
+
+
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How likely every document is toxic, learned from two thirds of the labelled ones."""
     docs = _table(spark, folder, "documents")
-    weights = learn_toxicity(docs, _table(spark, folder, "labels").where(_fold(3) != 1))
+    weights = learn_toxicity(docs, labels_to_learn_from(spark, folder))
     return score_toxicity(docs, weights).select(
         "doc_id", F.coalesce(_fold(3) == 1, F.lit(False)).alias("held_out"), "score", "predicted")
+
+
+def _tokenizer() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's token ids and the text they decode to, as digests."""
+    return round_trip(_table(spark, folder, "documents"), _tokenizer())
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """How many tokens every document has, and whether it exceeds a model's 1024."""
+    return token_counts(_table(spark, folder, "documents"), _tokenizer())

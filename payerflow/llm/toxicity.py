@@ -145,3 +145,12 @@ def score_toxicity(docs: DataFrame, weights: dict[int, float]) -> DataFrame:
     return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
             .mapInArrow(_score_batches(weights), "doc_id long, score double")
             .withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int")))
+
+
+def drop_toxic(docs: DataFrame, weights: dict[int, float]) -> DataFrame:
+    """The documents that score below THRESHOLD, all columns kept."""
+    document = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document")
+    scored = docs.select(document, "text")
+    return (scored.mapInArrow(_score_batches(weights),
+                              f"document {scored.schema['document'].dataType.simpleString()}, score double")
+            .where(F.col("score") < THRESHOLD).select("document.*"))
