@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from payerflow.llm.bpe import round_trip, token_counts
 from payerflow.llm.exact_duplicates import exact_duplicates
+from payerflow.llm.languages import identify_languages, learn_languages
 from payerflow.llm.mixing import mix_report
 from payerflow.llm.near_duplicates import near_duplicates
 from payerflow.llm.toxicity import learn_toxicity, score_toxicity
@@ -67,3 +68,10 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """How many tokens every document has, and whether it exceeds a model's 1024."""
     return token_counts(_table(spark, folder, "documents"), _tokenizer())
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Which language every document is in, learned from three quarters of them."""
+    docs = _table(spark, folder, "documents")
+    return identify_languages(docs, learn_languages(docs.where(_fold(4) != 2))).select(
+        "doc_id", F.coalesce(_fold(4) == 2, F.lit(False)).alias("held_out"), "lang_pred", "score")
