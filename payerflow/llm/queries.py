@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payerflow.llm.bpe import round_trip, token_counts
+from payerflow.llm.embeddings import near_duplicate_vectors
 from payerflow.llm.exact_duplicates import exact_duplicates
 from payerflow.llm.languages import identify_languages, learn_languages
 from payerflow.llm.mixing import mix_report
@@ -75,3 +76,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents")
     return identify_languages(docs, learn_languages(docs.where(_fold(4) != 2))).select(
         "doc_id", F.coalesce(_fold(4) == 2, F.lit(False)).alias("held_out"), "lang_pred", "score")
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Which embeddings with the same label point almost the same way."""
+    return near_duplicate_vectors(_table(spark, folder, "embeddings"))
