@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from payerflow.llm.bpe import round_trip, token_counts
 from payerflow.llm.embeddings import near_duplicate_vectors
 from payerflow.llm.exact_duplicates import exact_duplicates
+from payerflow.llm.html import main_text
 from payerflow.llm.languages import identify_languages, learn_languages
 from payerflow.llm.mixing import mix_report
 from payerflow.llm.near_duplicates import near_duplicates
@@ -81,3 +82,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Which embeddings with the same label point almost the same way."""
     return near_duplicate_vectors(_table(spark, folder, "embeddings"))
+
+
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every web page, without menus, adverts and other boilerplate."""
+    return main_text(_table(spark, folder, "pages"))
