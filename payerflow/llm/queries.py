@@ -16,6 +16,7 @@ from payerflow.llm.embeddings import near_duplicate_vectors
 from payerflow.llm.exact_duplicates import exact_duplicates
 from payerflow.llm.html import main_text
 from payerflow.llm.languages import identify_languages, learn_languages
+from payerflow.llm.licenses import license_notices
 from payerflow.llm.mixing import mix_report
 from payerflow.llm.near_duplicates import near_duplicates
 from payerflow.llm.toxicity import learn_toxicity, score_toxicity
@@ -87,3 +88,8 @@ def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
     """The article of every web page, without menus, adverts and other boilerplate."""
     return main_text(_table(spark, folder, "pages"))
+
+
+def document_license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Every license notice in the documents, and where it stands."""
+    return license_notices(_table(spark, folder, "documents"))

@@ -35,11 +35,15 @@ def _powers(base: int, n: int) -> np.ndarray:
 
 
 class WordHasher:
-    """Hashes the words of text slices; keeps its power tables between slices."""
+    """Hashes the words of text slices; keeps its power tables between slices.
 
-    def __init__(self):
+    ``spans`` holds the first and past-the-last byte of every word of the
+    latest slice, in its texts joined by one byte.
+    """
+
+    def __init__(self, separators: bytes = b" \t\n\x0b\x0c\r"):
         self.space = np.zeros(256, bool)
-        self.space[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
+        self.space[list(separators)] = True
         self.lower = np.arange(1, 257, dtype=np.uint64)
         self.lower[65:91] += np.uint64(32)
         self.up = self.down = np.zeros(0, np.uint64)
@@ -55,7 +59,7 @@ class WordHasher:
         edges = np.flatnonzero(space[1:] != space[:-1]) + 1
         if not space[0]:
             edges = np.concatenate([[0], edges])
-        starts, ends = edges[::2], edges[1::2]
+        starts, ends = self.spans = edges[::2], edges[1::2]
         sums = np.zeros(n + 1, np.uint64)
         np.cumsum(self.lower[data] * self.up[:n], out=sums[1:])
         hashes = mix((sums[ends] - sums[starts]) * self.down[starts])
