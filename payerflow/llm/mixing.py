@@ -125,8 +125,10 @@ def mixture(docs: DataFrame, weights=WEIGHTS, most_passes: int = MOST_PASSES, bl
     """
     sized = _sized(docs)
     sources = store_and_reread(source_targets(sized, weights, most_passes), "mix-sources")
+    # Slots are many though they come from the short table of sources: without
+    # the hint they would be taken for small and sent to every task.
     taken = _pieces(sized, sources, block_words).where("n_words > 0").join(
-        _slots(sources, block_words, shard_slots, seed), ["source_no", "block"])
+        _slots(sources, block_words, shard_slots, seed).hint("merge"), ["source_no", "block"])
     return sized, sources, taken.select("shard", "pass_no", "row_no", "first_word", "n_words")
 
 
