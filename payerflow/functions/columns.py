@@ -68,21 +68,21 @@ def array_size(c) -> Column:
     return F.when(c.isNull(), F.lit(0)).otherwise(F.size(c))
 
 
-_US_DATE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
-_ISO_DATE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
+_TIME = r"(?:(?: +|T)[0-9]{1,2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]+)?)?(?: ?[AaPp][Mm])?)?$"
+_US_DATE = r"^([0-9]{1,2}/[0-9]{1,2}/[0-9]{4})" + _TIME
+_ISO_DATE = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})" + _TIME
 
 
 def us_date(c) -> Column:
     """Parse delivered birth-date text as a US date.
 
-    After trimming and dropping any time part, ``M/D/YYYY`` with one- or
-    two-digit month and day, or ``YYYY-MM-DD``.  Anything else, impossible
-    dates included, gives NULL.
+    After trimming, ``M/D/YYYY`` with one- or two-digit month and day, or
+    ``YYYY-MM-DD``, either with or without a time of day.  Anything else,
+    impossible dates and other text after the date included, gives NULL.
     """
     text = F.trim(col(c))
-    day_part = F.split(F.regexp_replace(text, "T", " "), " ").getItem(0)
-    us = F.when(day_part.rlike(_US_DATE), F.try_to_date(day_part, "M/d/yyyy"))
-    iso = F.when(day_part.rlike(_ISO_DATE), F.try_to_date(day_part, "yyyy-MM-dd"))
+    us = F.when(text.rlike(_US_DATE), F.try_to_date(F.regexp_extract(text, _US_DATE, 1), "M/d/yyyy"))
+    iso = F.when(text.rlike(_ISO_DATE), F.try_to_date(F.regexp_extract(text, _ISO_DATE, 1), "yyyy-MM-dd"))
     return F.coalesce(us, iso)
 
 

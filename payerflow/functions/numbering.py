@@ -4,13 +4,14 @@ A global ``row_number()`` window moves every row to a single partition.
 Here the numeric ordering key is cut into key-range buckets, each bucket
 numbers its own rows in key order (a window partitioned by bucket), and a
 per-bucket offset from a small table of bucket sizes (one row per bucket)
-is added back.  Buckets are a pure function of the key and of the key's
-minimum and maximum, so every evaluation of the plan numbers the rows the
-same way; nothing depends on how Spark samples or places partitions.
+is added back.  The boundaries are quantiles of the key, so buckets are about
+equally full however the keys are spread.  They are computed once and fixed in
+the plan, so every evaluation numbers the rows the same way.
 """
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,16 +32,16 @@ def with_consecutive_rank(df: DataFrame, order_col: str, rank_col: str = "rank",
         raise TypeError(f"{order_col} must be an integer column to be numbered by range")
     spark = df.sparkSession
     n = buckets or _BUCKETS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # Two scalars: the key range that fixes the bucket boundaries.
-    low, high = df.agg(F.min(order_col), F.max(order_col)).first()
     key = F.col(order_col)
-    if low is None:
-        bucket = F.lit(0)
+    bounds = df.agg(F.percentile_approx(order_col, [i / n for i in range(1, n)], 20 * n)).first()[0] if n > 1 else None
+    splits = [-float("inf"), *sorted({float(b) for b in bounds or []}), float("inf")]
+    if len(splits) < 3:
+        keyed = df.withColumn("_bucket", F.when(key.isNull(), -1).otherwise(0))
     else:
-        width = (int(high) - int(low)) // n + 1
-        bucket = F.when(key.isNull(), F.lit(-1)).otherwise(
-            F.floor((key - F.lit(low)) / F.lit(width)).cast("int"))
-    keyed = df.withColumn("_bucket", bucket)
+        # Keys too long for a double share their neighbours' bucket, in order.
+        cut = Bucketizer(splits=splits, inputCol="_key", outputCol="_cut", handleInvalid="keep")
+        keyed = (cut.transform(df.withColumn("_key", key.cast("double")))
+                 .withColumn("_bucket", F.when(key.isNull(), -1).otherwise(F.col("_cut").cast("int"))).drop("_key", "_cut"))
     sizes = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     # One row per bucket, so this unpartitioned window is over a small table.
     offsets = sizes.select(

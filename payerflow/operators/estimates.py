@@ -1,24 +1,29 @@
-"""Sketch-based estimates and a repeatable audit sample.
+"""Counts, quantile estimates and a repeatable audit sample.
 
-Distinct counts use HyperLogLog++ and quantiles the Greenwald-Khanna
-summary that Spark merges across partitions; both are bounded in memory
-per group, so a hot provider or procedure code costs no more than any
-other.  The audit sample is decided per claim by a seeded hash.
+Quantiles use the Greenwald-Khanna summary that Spark merges across
+partitions; it is bounded in memory per group, so a hot procedure code costs
+no more than any other.  The audit sample is decided per claim by a seeded hash.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payerflow.sources.schemas import MONEY
 
 
-def approx_distinct_members_per_provider(claims: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct members per provider, with the exact claim count."""
-    return (claims.where(F.col("prpr_id").isNotNull()).groupBy("prpr_id")
-            .agg(F.approx_count_distinct("meme_ck", rsd).cast("double").alias("members_est"),
-                 F.count(F.lit(1)).alias("claims")))
+def approx_distinct_members_per_provider(claims: DataFrame) -> DataFrame:
+    """Distinct members per provider, with the claim count.
+
+    Claims are first counted per provider and member, so a hot provider's
+    members are spread over all tasks and the count is exact; sketches were
+    off by more than their stated error for some providers with few members.
+    """
+    pairs = claims.where(F.col("prpr_id").isNotNull()).groupBy("prpr_id", "meme_ck").agg(
+        F.count(F.lit(1)).alias("claims"))
+    return pairs.groupBy("prpr_id").agg(F.count("meme_ck").cast("double").alias("members_est"),
+                                        F.sum("claims").alias("claims"))
 
 
 def approx_charge_quantiles_by_procedure(claim_lines: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -33,13 +38,11 @@ def approx_charge_quantiles_by_procedure(claim_lines: DataFrame, accuracy: int =
 def heavy_hitter_providers(claim_lines: DataFrame, share: float = 0.01) -> DataFrame:
     """Providers holding at least ``share`` of all core claim lines.
 
-    Counts are pre-summed per partition; the total is a window over the
-    per-provider counts (one row per provider), not over the lines.
+    Counts are pre-summed per partition; the total is counted first.
     """
     counts = claim_lines.groupBy("prpr_id").agg(F.count(F.lit(1)).alias("lines_est"))
-    total = F.sum("lines_est").over(Window.partitionBy())
-    return (counts.withColumn("_n", total)
-            .where(F.col("prpr_id").isNotNull() & (F.col("lines_est") >= F.col("_n") * share))
+    least = claim_lines.count() * share
+    return (counts.where(F.col("prpr_id").isNotNull() & (F.col("lines_est") >= least))
             .select("prpr_id", F.col("lines_est").cast("bigint")))
 
 

@@ -81,7 +81,7 @@ def build_provider_master(person: DataFrame, employee: DataFrame, entity_address
     """Provider master rows from the entity sources.
 
     One row per entity and address; an entity's address rows share its id.
-    ``prpr_id`` is ``P`` + ``MMyy`` of the load date + a five-digit number
+    ``prpr_id`` is ``P`` + ``MMyy`` of the load date + a number of at least five digits
     counting from ``first_seq`` in entity order; the name is ``first last`` (a missing part counts as empty); the
     NPI is the national id; the tax id is the two-letter state code +
     ``MMyy`` + four characters of a GUID (the state's by default, the
@@ -100,7 +100,7 @@ def build_provider_master(person: DataFrame, employee: DataFrame, entity_address
     seq = F.lit(first_seq - 1) + F.col("_rank")
     state_code = F.substring(F.trim(col("state_province_code")), 1, 2)
     return ranked.select(
-        F.concat(F.lit("P"), mmyy, F.lpad(seq.cast("string"), 5, "0")).alias("prpr_id"),
+        F.concat(F.lit("P"), mmyy, F.when(seq < 100_000, F.lpad(seq.cast("string"), 5, "0")).otherwise(seq.cast("string"))).alias("prpr_id"),
         F.concat_ws(" ", F.coalesce("first_name", F.lit("")),
                     F.coalesce("last_name", F.lit(""))).alias("prpr_name"),
         F.col("national_id_number").alias("prpr_npi"),

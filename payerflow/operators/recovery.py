@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 
 from payerflow.config import RECOVERY_ERRORS
 from payerflow.functions.columns import is_blank
-from payerflow.plans.session import cut_lineage
+from payerflow.functions.components import connected_components
 from payerflow.sources.schemas import MONEY
 
 RK = ["acpr_ref_id", "acpr_type", "acpr_sub_type"]
@@ -102,36 +102,12 @@ def _components(cands: DataFrame) -> DataFrame:
     receivable is its own component.
 
     Two receivables are tied when one (claim, provider) pair can pay both.
-    Labels spread over those ties until nothing changes; pairs with a single
-    candidate add no tie, so the graph walked is small.
+    Pairs with a single candidate add no tie, so the graph is small.
     """
-    key = F.concat_ws("|", *[F.col(c) for c in RK])
-    members = cands.select("clcl_id", "prpr_id", F.explode("cands").alias("c")).select(
-        "clcl_id", "prpr_id", *[F.col(f"c.{c}").alias(c) for c in RK]).withColumn("rk", key)
-    multi = cands.where(F.size("cands") > 1).select("clcl_id", "prpr_id")
-    edges = members.join(multi, ["clcl_id", "prpr_id"], "left_semi").select(
-        "clcl_id", "prpr_id", "rk")
-    labels = edges.select("rk").distinct().withColumn("label", F.col("rk"))
-    if edges.limit(1).count() > 0:
-        # Each round is checkpointed in the shared folder: the plan stays
-        # small however many rounds a long chain of ties needs, and a lost
-        # executor does not replay earlier rounds.
-        edges = cut_lineage(edges)
-        labels = cut_lineage(labels)
-        while True:
-            pair_label = (edges.join(labels, "rk").groupBy("clcl_id", "prpr_id")
-                          .agg(F.min("label").alias("pl")))
-            proposed = (edges.join(pair_label, ["clcl_id", "prpr_id"]).groupBy("rk")
-                        .agg(F.min("pl").alias("pl")))
-            updated = cut_lineage(
-                labels.join(proposed, "rk", "left")
-                .select("rk", F.least("label", F.coalesce("pl", "label")).alias("label")))
-            changed = (updated.join(labels.withColumnRenamed("label", "old"), "rk")
-                       .where(F.col("label") != F.col("old")).limit(1).count())
-            labels = updated
-            if changed == 0:
-                break
-    return labels
+    key = lambda c: F.concat_ws("|", *[c[k] for k in RK])
+    ties = cands.where(F.size("cands") > 1).select(
+        F.explode(F.transform("cands", key)).alias("src"), F.array_min(F.transform("cands", key)).alias("dst"))
+    return connected_components(ties).select(F.col("node").alias("rk"), F.col("component").alias("label"))
 
 
 _FOLD_SCHEMA = T.StructType([

@@ -98,11 +98,16 @@ class WriteOffRun:
                             .otherwise(F.col("updt_dtm")))
                 .select(*collections.columns))
 
-    def case_events(self) -> DataFrame:
-        """One WRITE-OFF event per written-off case."""
-        return self.selected.select(*RK, F.lit("WRITE-OFF").alias("status"),
-                                    ts_lit(self.as_of).alias("updt_dtm"),
-                                    F.lit(1).alias("event_seq"))
+    def case_events(self, earlier: DataFrame | None = None) -> DataFrame:
+        """One WRITE-OFF event per written-off case, after the case's ``earlier`` events of that time."""
+        events = self.selected.select(*RK, F.lit("WRITE-OFF").alias("status"),
+                                      ts_lit(self.as_of).alias("updt_dtm"))
+        if earlier is None:
+            return events.withColumn("event_seq", F.lit(1))
+        last = (earlier.where(F.col("updt_dtm") == ts_lit(self.as_of)).groupBy(*RK)
+                .agg(F.max("event_seq").alias("last_seq")))
+        return (events.join(last, RK, "left")
+                .select(*events.columns, (F.coalesce("last_seq", F.lit(0)) + 1).alias("event_seq")))
 
     def summary(self) -> DataFrame:
         """Write-off report, by provider then receivable."""

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payerflow.config import STATUS_CORE, STATUS_ERRORED
+from payerflow.functions.columns import ts_lit
 from payerflow.operators import collections as coll
 from payerflow.operators import members as member_ops
 from payerflow.operators import payment, recovery, writeoff
@@ -60,7 +61,7 @@ def step_log_rows(spark: SparkSession, run_id: int, sp_name: str, steps: list[tu
 def error_log_rows(spark: SparkSession, run_id: int, sp_name: str, step_id: int,
                    message: str, detail: str, as_of: datetime) -> DataFrame:
     return spark.createDataFrame(
-        [(run_id, JOB_ID, sp_name, step_id, message, detail[:4000], as_of)], schemas.ERROR_LOG)
+        [(run_id, JOB_ID, sp_name, step_id, message, detail, as_of)], schemas.ERROR_LOG)
 
 
 def next_run_id(ws: Workspace) -> int:
@@ -73,6 +74,21 @@ def _count(df: DataFrame) -> int:
     return df.count()
 
 
+def day_job(job: str, as_of: datetime) -> str:
+    """Name under which a job's commit for one business day is known."""
+    return f"{job}@{as_of:%Y-%m-%d}"
+
+
+def _not_yet_in(ws: Workspace, table: str, rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose key an earlier run has not written to ``table``."""
+    return rows.join(ws.store.read(table).select(key), key, "left_anti") if ws.store.has(table) else rows
+
+
+def _batch_results(ws: Workspace, table: str, rows: DataFrame, key: str) -> DataFrame:
+    """What all runs so far have written to ``table`` for these rows."""
+    return ws.store.read(table).join(rows.select(key), key, "left_semi")
+
+
 def load_member_master(ws: Workspace, person_raw: DataFrame | None = None) -> DataFrame:
     """Replace the member master with one built from the feed.
 
@@ -81,19 +97,36 @@ def load_member_master(ws: Workspace, person_raw: DataFrame | None = None) -> Da
     """
     feed = person_raw if person_raw is not None else ws.table("person_raw")
     master = member_ops.build_member_master(feed)
-    ws.store.commit("load_member_master", replace={"members": _conform(master, "members")})
+    pending = ws.store.begin("load_member_master")
+    loaded = pending.replace("members", _conform(master, "members"))
+    steps = [("feed rows read", _count(feed)), ("members loaded", _count(loaded))]
+    pending.append("step_log", step_log_rows(ws.spark, next_run_id(ws), "load_member_master", steps,
+                                             datetime.now().replace(microsecond=0)))
+    pending.publish()
     return member_ops.member_load_report(feed, ws.table("members"))
 
 
-def adjudicate_submissions(ws: Workspace, as_of: datetime, start_seq: int = 1,
-                           submissions: DataFrame | None = None,
-                           job: str = "adjudicate_submissions",
+def _last_claim_number(ws: Workspace) -> int:
+    """Claim numbers given out so far."""
+    if not ws.store.has("claim_numbers"):
+        return 0
+    return ws.store.read("claim_numbers").agg(F.max("last_number")).first()[0]
+
+
+def adjudicate_submissions(ws: Workspace, as_of: datetime, submissions: DataFrame | None = None,
+                           job: str | None = None,
                            keep_decisions_as: str | None = None) -> DataFrame:
     """Adjudicate the day's submissions and commit staging, core, rejects and log.
 
-    Returns the decisions (one row per submission) as written.
+    Claim numbers go on from those that earlier runs gave out, claims that
+    errored stay staged beside those of earlier days, and submissions decided
+    before are not decided again.  Returns the decisions (one row per
+    submission) as written.
     """
-    subs = submissions if submissions is not None else ws.table("submissions")
+    batch = submissions if submissions is not None else ws.table("submissions")
+    decisions = keep_decisions_as or "adjudication_decisions"
+    subs = _not_yet_in(ws, decisions, batch, "submission_id")
+    last_number = _last_claim_number(ws)
     if ws.store.has("members"):
         members = ws.table("members")
         numbers = lambda: members
@@ -103,9 +136,9 @@ def adjudicate_submissions(ws: Workspace, as_of: datetime, start_seq: int = 1,
         numbers = lambda: member_ops.build_member_master(feed)
     claims, claim_lines = ws.table("claims"), ws.table("claim_lines")
     existing_rejects = ws.table("rejects")
-    pending = ws.store.begin(job)
-    planned = adjudicate(subs, members, ws.table("providers"), claims, as_of, start_seq, numbers)
-    decided = pending.append(keep_decisions_as or "adjudication_decisions", planned.decisions)
+    pending = ws.store.begin(job or day_job("adjudicate_submissions", as_of))
+    planned = adjudicate(subs, members, ws.table("providers"), claims, as_of, last_number + 1, numbers)
+    decided = pending.append(decisions, planned.decisions)
     adj = Adjudication(decided, as_of, numbers)
 
     check_rejects = adj.check_rejects(existing_rejects)
@@ -118,16 +151,16 @@ def adjudicate_submissions(ws: Workspace, as_of: datetime, start_seq: int = 1,
                  .withColumn("cdml_allow", F.lit(None).cast("decimal(19,4)"))
                  .withColumn("cdml_disallow", F.lit(None).cast("decimal(19,4)"))
                  .withColumn("cdml_disallow_excd", F.lit(None).cast("string")))
-    pending.replace("stg_claims", staged.select(
+    pending.append("stg_claims", staged.select(
         "clcl_id", "meme_ck", "meme_id", "clcl_sub_type", "clcl_tot_chg",
         F.lit(None).cast("decimal(19,4)").alias("clcl_tot_payable"), "clcl_ntwk_ind", "prpr_id",
         F.col("final_status").alias("clcl_cur_sts"), "clcl_low_svc_dt", "clcl_high_svc_dt",
         "clcl_pa_acct_no", "clcl_input_dt"))
-    pending.replace("stg_lines", stg_lines.select(*schemas.CLAIM_LINES.fieldNames()))
-    pending.replace("stg_providers", staged.select(
+    pending.append("stg_lines", stg_lines.select(*schemas.CLAIM_LINES.fieldNames()))
+    pending.append("stg_providers", staged.select(
         "clcl_id", F.explode("providers").alias("p"), "clcl_input_dt").select(
         "clcl_id", "p.*", F.col("clcl_input_dt").alias("clpr_dt")))
-    pending.replace("stg_members", staged.select(
+    pending.append("stg_members", staged.select(
         "clcl_id", "meme_first_name", "mid_init", "meme_last_name", "birth_dt"))
     new_claims = pending.append("claims", _conform(adj.new_core_claims(), "claims"))
     new_lines = pending.append("claim_lines", _conform(adj.new_core_lines(claim_lines),
@@ -140,8 +173,9 @@ def adjudicate_submissions(ws: Workspace, as_of: datetime, start_seq: int = 1,
              ("claims left in staging", _count(staged))]
     pending.append("step_log", step_log_rows(ws.spark, next_run_id(ws), "adjudicate_submissions",
                                              steps, as_of))
+    pending.append("claim_numbers", ws.spark.createDataFrame([(last_number + steps[0][1],)], "last_number long"))
     pending.publish()
-    return decided
+    return _batch_results(ws, decisions, batch, "submission_id")
 
 
 def process_payment_requests(ws: Workspace, as_of: datetime,
@@ -154,7 +188,7 @@ def process_payment_requests(ws: Workspace, as_of: datetime,
     reqs = requests if requests is not None else ws.table("payment_requests")
     claims, claim_lines = ws.table("claims"), ws.table("claim_lines")
     planned = payment.run_payments(reqs, claims, claim_lines, as_of)
-    pending = ws.store.begin("process_payment_requests")
+    pending = ws.store.begin(day_job("process_payment_requests", as_of))
     # The per-claim totals feed every output; write them once and reuse them.
     totals = pending.append("payment_totals", planned.totals)
     run = payment.PaymentRun(planned.screened, planned.priced, totals,
@@ -179,12 +213,14 @@ def apply_recovery_payments(ws: Workspace, as_of: datetime,
     """Apply provider repayments in order and commit receivables and history.
 
     Returns one row per payment with its outcome code and message.  The
-    commit is all-or-nothing, so a restart never applies a payment twice.
+    commit is all-or-nothing and payments with an outcome are left out, so
+    neither a restart nor a rerun applies a payment twice.
     """
-    pays = payments if payments is not None else ws.table("recovery_payments")
+    batch = payments if payments is not None else ws.table("recovery_payments")
+    pays = _not_yet_in(ws, "recovery_outcomes", batch, "payment_id")
     receivables = ws.table("receivables")
     run = recovery.apply_recoveries(pays, ws.table("claim_links"), receivables)
-    pending = ws.store.begin("apply_recovery_payments")
+    pending = ws.store.begin(day_job("apply_recovery_payments", as_of))
     outcomes = pending.append("recovery_outcomes", run.outcomes)
     done = recovery.RecoveryRun(outcomes, receivables)
     pending.replace("receivables", _conform(done.next_receivables(), "receivables"))
@@ -195,7 +231,7 @@ def apply_recovery_payments(ws: Workspace, as_of: datetime,
     pending.append("step_log", step_log_rows(ws.spark, next_run_id(ws),
                                              "apply_recovery_payments", steps, as_of))
     pending.publish()
-    return outcomes
+    return _batch_results(ws, "recovery_outcomes", batch, "payment_id")
 
 
 def run_collection_cycle(ws: Workspace, as_of: datetime) -> tuple[DataFrame, DataFrame]:
@@ -208,7 +244,7 @@ def run_collection_cycle(ws: Workspace, as_of: datetime) -> tuple[DataFrame, Dat
         ws.table("provider_warnings"), ws.table("providers"), ws.table("receivable_events"))
     day = coll.run_cycle(ws.table("collections"), facts, as_of, ws.table("claim_links"),
                          ws.table("claims"), ws.table("providers"), ws.table("collection_events"))
-    pending = ws.store.begin("run_collection_cycle")
+    pending = ws.store.begin(day_job("run_collection_cycle", as_of))
     cycle = pending.replace("collection_cases", day.cycle)
     written = coll.CollectionDay(cycle, as_of, day.claim_links, day.claims, day.providers)
     letters = pending.append("collection_letters", written.letters())
@@ -226,12 +262,12 @@ def write_off_closed_balances(ws: Workspace, as_of: datetime) -> DataFrame:
     commit together or not at all.  Returns the write-off summary."""
     receivables, collections = ws.table("receivables"), ws.table("collections")
     plan = writeoff.plan_write_off(receivables, collections, as_of)
-    pending = ws.store.begin("write_off_closed_balances")
+    pending = ws.store.begin(day_job("write_off_closed_balances", as_of))
     run = writeoff.WriteOffRun(pending.append("write_offs", plan.selected), as_of)
     pending.replace("receivables", _conform(run.next_receivables(receivables), "receivables"))
     pending.replace("collections", _conform(run.next_collections(collections), "collections"))
     pending.append("receivable_events", _conform(run.history(), "receivable_events"))
-    pending.append("collection_events", _conform(run.case_events(), "collection_events"))
+    pending.append("collection_events", _conform(run.case_events(ws.table("collection_events")), "collection_events"))
     steps = [("receivables written off", _count(run.selected))]
     pending.append("step_log", step_log_rows(ws.spark, next_run_id(ws),
                                              "write_off_closed_balances", steps, as_of))
@@ -253,8 +289,8 @@ def run_claims_day(ws: Workspace, as_of: datetime) -> DataFrame:
     done = ws.store.jobs_done()
     counts: dict[str, int] = {}
     for step, job in enumerate(DAY_JOBS, start=1):
-        if job in done:
-            counts[job] = _logged_rows(ws, job)
+        if day_job(job, as_of) in done:
+            counts[job] = _logged_rows(ws, job, as_of)
             continue
         try:
             counts[job] = _run_day_job(ws, job, as_of)
@@ -285,9 +321,9 @@ _HEADLINE_STEP = {"adjudicate_submissions": "claims promoted",
                   "write_off_closed_balances": "receivables written off"}
 
 
-def _logged_rows(ws: Workspace, job: str) -> int:
+def _logged_rows(ws: Workspace, job: str, as_of: datetime) -> int:
     """Rows a committed job reported in the step log (used on restart)."""
-    row = (ws.table("step_log").where((F.col("sp_name") == job)
+    row = (ws.table("step_log").where((F.col("sp_name") == job) & (F.col("step_dtm") == ts_lit(as_of))
                                       & (F.col("step_desc") == _HEADLINE_STEP[job]))
            .agg(F.max(F.struct("run_id", "rows_processed")).alias("m")).first()[0])
     return 0 if row is None else int(row["rows_processed"])

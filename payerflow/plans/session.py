@@ -34,17 +34,11 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/payerflow/{job}-{uuid.uuid4().hex}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and restart its lineage."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def store_and_reread(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` as Parquet to the shared checkpoint folder and read it back.
 
-    Unlike a checkpoint, the rows are computed once and later steps read only
-    the columns they use.
+    This cuts the lineage as a checkpoint does, but the rows are computed once
+    and later steps read only the columns they use.
     """
     folder = run_folder(df.sparkSession, job)
     df.write.parquet(folder)

@@ -1,15 +1,17 @@
-"""Versioned table snapshots on shared storage.
-
-Parquet files cannot be updated in place, so every write makes a new
-version folder and a one-file commit record.  A table's current content is
-its latest full version plus the appends committed after it.  Several
-tables written by one job commit in the same record, so a job that stops
-half-way leaves no visible partial result and a rerun starts from the last
-committed state.  A version being read is never overwritten.
+"""Versioned tables on shared storage.
+
+Parquet files cannot be updated in place, so every write makes a new folder,
+and a commit publishes a small manifest that names the folders each table now
+consists of: its latest full version and what was appended since.  Several
+tables written by one job are published together, so a job that stops half-way
+leaves no visible partial result.  Every attempt writes to folders of its own;
+the next one starts from the last manifest and never meets what a stopped one
+left.  A version being read is never overwritten.
 """
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +20,7 @@ from pyspark.sql import types as T
 from payerflow.sources import schemas
 
 _LOG_SCHEMA = T.StructType([
+    T.StructField("position", T.LongType()),
     T.StructField("version", T.LongType()),
     T.StructField("table_name", T.StringType()),
     T.StructField("mode", T.StringType()),
@@ -37,20 +40,23 @@ class TableStore:
         self._cached: list | None = None
 
     def _log(self) -> list:
-        """Committed entries, read once and refreshed after each publish."""
+        """The current manifest, read once and refreshed after each publish."""
         if self._cached is None:
-            self._cached = self._read_log()
+            latest = self._latest_manifest()
+            self._cached = [] if latest is None else (
+                self.spark.read.schema(_LOG_SCHEMA).parquet(latest).orderBy("position").collect())
         return self._cached
 
-    def _read_log(self) -> list:
-        try:
-            rows = self.spark.read.schema(_LOG_SCHEMA).parquet(self._log_path)
-        except Exception as exc:  # no commit yet
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return []
-            raise
-        # The commit log holds one row per table version: small by design.
-        return rows.orderBy("version").collect()
+    def _latest_manifest(self) -> str | None:
+        """The manifest with the highest version; unfinished ones do not count."""
+        jvm = self.spark.sparkContext._jvm
+        folder = jvm.org.apache.hadoop.fs.Path(self._log_path)
+        files = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not files.exists(folder):
+            return None
+        done = [str(f.getPath()) for f in files.listStatus(folder)
+                if files.exists(jvm.org.apache.hadoop.fs.Path(f.getPath(), "_SUCCESS"))]
+        return max(done, key=lambda path: path.rsplit("/", 1)[-1], default=None)
 
     def next_version(self) -> int:
         log = self._log()
@@ -107,10 +113,11 @@ class Pending:
 
     def __init__(self, store: TableStore, job: str, version: int):
         self.store, self.job, self.version = store, job, version
+        self.attempt = uuid.uuid4().hex
         self.entries: list[tuple] = []
 
     def _write(self, name: str, mode: str, df: DataFrame) -> DataFrame:
-        path = f"{self.store.root}/{name}/v{self.version:06d}-{mode}"
+        path = f"{self.store.root}/{name}/v{self.version:06d}-{mode}-{self.attempt}"
         df.write.mode("errorifexists").parquet(path)
         self.entries.append((self.version, name, mode, path, self.job))
         return self.store.spark.read.parquet(path)
@@ -125,10 +132,16 @@ class Pending:
 
     def publish(self) -> int:
         stamp = datetime.now().replace(microsecond=0)
-        rows = [(*e, stamp) for e in self.entries] or [
-            (self.version, "_marker", "marker", "", self.job, stamp)]
-        # One small file per commit: the commit is visible all at once.
-        (self.store.spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1)
-         .write.mode("append").parquet(self.store._log_path))
+        replaced = {name for _, name, mode, _, _ in self.entries if mode == "replace"}
+        # Folders of replaced versions leave the manifest; the names of the
+        # jobs that wrote them stay.
+        rows = [(r.version, r.table_name, r.mode, r.path, r.job, r.committed_at)
+                if r.table_name not in replaced else (r.version, "_marker", "marker", "", r.job, r.committed_at)
+                for r in self.store._log()]
+        rows += [(*e, stamp) for e in self.entries]
+        rows.append((self.version, "_marker", "marker", "", self.job, stamp))
+        rows = list({(r[4], r[3]) if r[2] == "marker" else r[3]: r for r in rows}.values())
+        (self.store.spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], _LOG_SCHEMA).coalesce(1)
+         .write.parquet(f"{self.store._log_path}/{self.version:012d}-{self.attempt}"))
         self.store._cached = None
         return self.version

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import functools
+
+from pyspark.sql import DataFrame, SparkSession
 
 from payerflow.config import SNAPSHOT_AS_OF
 from payerflow.operators.members import build_member_master, member_match_rows
 from payerflow.plans.adjudication import Adjudication, adjudicate
+from payerflow.plans.session import run_folder
+from payerflow.plans.store import TableStore
 from payerflow.sources.tables import Snapshot
 
 AS_OF = SNAPSHOT_AS_OF
@@ -22,3 +26,24 @@ def adjudication(spark: SparkSession, snapshot_dir: str, as_of=AS_OF) -> Adjudic
     return adjudicate(snap.submissions, member_match_rows(snap.person_raw), snap.providers,
                       snap.claims, as_of,
                       member_numbers=lambda: build_member_master(snap.person_raw))
+
+
+def writes(table: str):
+    """Make a step commit its rows for ``table`` and return them as committed.
+
+    The step gets one more argument, ``state_dir``: the folder of a lasting
+    table store.  There a step's rows are kept under the table's name, and a
+    step that has committed them adds nothing when it runs again.  Without
+    ``state_dir`` every call has a new store.
+    """
+    def decorate(step):
+        @functools.wraps(step)
+        def run(spark: SparkSession, snapshot_dir: str, state_dir: str | None = None) -> DataFrame:
+            store = TableStore(spark, state_dir or run_folder(spark, step.__name__))
+            rows = step(spark, snapshot_dir)
+            written = f"{table}/{step.__name__}"
+            if not store.has(written):
+                store.commit(step.__name__, append={written: rows})
+            return store.read(written, rows.schema)
+        return run
+    return decorate

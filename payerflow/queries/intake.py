@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from payerflow.config import STATUS_CORE, STATUS_PROVIDER_FAILED, STATUS_SUBMITTED
 from payerflow.operators import intake, members as member_ops, validation
 from payerflow.plans import adjudication as adj_plan
-from payerflow.queries.common import AS_OF, adjudication, snapshot
+from payerflow.queries.common import AS_OF, adjudication, snapshot, writes
 from payerflow.sources.tables import read_person_feed as _read_feed, table_path
 
 
@@ -26,6 +26,26 @@ def build_member_master(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     return member_ops.build_member_master(snapshot(spark, snapshot_dir).person_raw)
 
 
+def load_provider_master(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """The provider master, built from the people with an employee record and their addresses."""
+    snap = snapshot(spark, snapshot_dir)
+    people = snap.entity_persons.withColumnRenamed("entity_id", "business_entity_id")
+    employees = people.where("row_guid IS NOT NULL").select(
+        "business_entity_id", F.col("national_id").alias("national_id_number"), F.col("birth_dt").alias("birth_date"),
+        F.col("row_guid").alias("rowguid"))
+    homes = snap.entity_addresses
+    address = homes.select("address_id", "address_line1", "address_line2", "city",
+                           F.col("state_code").alias("state_province_id")).dropDuplicates(["address_id"])
+    state = homes.where("state_code IS NOT NULL").groupBy("state_code").agg(
+        F.min("country_code").alias("country_region_code")).select(
+        F.col("state_code").alias("state_province_id"), F.col("state_code").alias("state_province_code"),
+        "country_region_code", F.lit(None).cast("string").alias("rowguid"))
+    return member_ops.build_provider_master(
+        people.select("business_entity_id", "first_name", "last_name"), employees,
+        homes.select(F.col("entity_id").alias("business_entity_id"), "address_id").distinct(), address, state, AS_OF,
+        guid_source="employee")
+
+
 def assign_claim_ids(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Claim id of every submission."""
     subs = snapshot(spark, snapshot_dir).submissions
@@ -36,21 +56,25 @@ def _numbered(spark, snapshot_dir):
     return intake.assign_claim_ids(snapshot(spark, snapshot_dir).submissions, AS_OF)
 
 
+@writes("stg_claims")
 def stage_claim_headers(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Staged claim headers, status 16."""
     return intake.stage_claim_headers(_numbered(spark, snapshot_dir), AS_OF)
 
 
+@writes("stg_lines")
 def stage_claim_lines(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Staged claim lines, numbered per claim."""
     return intake.stage_claim_lines(_numbered(spark, snapshot_dir), AS_OF)
 
 
+@writes("stg_providers")
 def stage_claim_providers(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Staged submitted providers, as submitted."""
     return intake.stage_claim_providers(_numbered(spark, snapshot_dir), AS_OF)
 
 
+@writes("stg_members")
 def stage_claim_members(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Staged submitted members, as submitted."""
     return intake.stage_claim_members(_numbered(spark, snapshot_dir))
@@ -75,6 +99,7 @@ def match_providers(spark: SparkSession, snapshot_dir: str) -> DataFrame:
         "submission_id", "n_billing", "n_servicing", "prpr_id", "match_role", "clcl_cur_sts")
 
 
+@writes("stg_lines")
 def apply_provider_match(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """The chosen provider, or status 12, on every staged line."""
     snap = snapshot(spark, snapshot_dir)
@@ -120,6 +145,7 @@ def cascade_status(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     return lines.select("submission_id", "cdml_seq", F.col("final_status").alias("cdml_cur_sts"))
 
 
+@writes("rejects")
 def record_rejects(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Reject rows of the failed claims, into an empty reject table."""
     return adjudication(spark, snapshot_dir).rejects()
@@ -132,11 +158,13 @@ def backfill_rejects(spark: SparkSession, snapshot_dir: str) -> DataFrame:
         "submission_id", "clcl_id", "rjct_reas", "updt_dtm")
 
 
+@writes("claims")
 def promote_claims(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Headers copied into core claims."""
     return adjudication(spark, snapshot_dir).new_core_claims()
 
 
+@writes("claim_lines")
 def promote_lines(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Lines copied into core claim lines."""
     snap = snapshot(spark, snapshot_dir)
@@ -145,6 +173,7 @@ def promote_lines(spark: SparkSession, snapshot_dir: str) -> DataFrame:
         "cdml_allow", "cdml_disallow", "cdml_disallow_excd", "prpr_id", "cdml_cur_sts")
 
 
+@writes("stg_claims")
 def purge_staging(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Claims left in staging after promotion."""
     return adjudication(spark, snapshot_dir).remaining_staged()

@@ -103,6 +103,14 @@ ERROR_LOG = _schema(
     ("run_id", T.IntegerType()), ("job_id", S), ("sp_name", S), ("step_id", T.IntegerType()),
     ("user_def_msg", S), ("sys_def_msg", S), ("err_dtm", TS))
 
+ENTITY_PERSONS = _schema(
+    ("entity_id", T.LongType()), ("first_name", S), ("last_name", S), ("national_id", S),
+    ("birth_dt", T.DateType()), ("row_guid", S))
+
+ENTITY_ADDRESSES = _schema(
+    ("entity_id", T.LongType()), ("address_id", T.LongType()), ("address_line1", S), ("address_line2", S),
+    ("city", S), ("state_code", S), ("country_code", S))
+
 # Tables of the claims snapshot, by name, with their declared schema.
 SOURCE_TABLES = {
     "person_raw": PERSON_RAW,
@@ -117,6 +125,8 @@ SOURCE_TABLES = {
     "collections": COLLECTIONS,
     "payment_requests": PAYMENT_REQUESTS,
     "recovery_payments": RECOVERY_PAYMENTS,
+    "entity_persons": ENTITY_PERSONS,
+    "entity_addresses": ENTITY_ADDRESSES,
 }
 
 # Tables the engine creates as it runs.

@@ -39,6 +39,7 @@ def read_person_feed(spark: SparkSession, path: str, fmt: str | None = None) ->
                 .option("ignoreTrailingWhiteSpace", False)
                 .option("nullValue", None)
                 .option("emptyValue", "")
+                .option("escape", '"')
                 .option("mode", "PERMISSIVE")
                 .csv(path))
     return reader.parquet(path)

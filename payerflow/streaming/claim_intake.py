@@ -2,8 +2,8 @@
 against the core claims the earlier batches left, and claim ids continue
 the sequence across batches.
 
-The sequence position is the number of submissions already adjudicated,
-read from the committed decisions, so a restart resumes it exactly.
+The last claim number is committed with each batch, so a restart resumes the
+sequence exactly.
 Batches commit atomically under their batch id: a replayed batch is
 skipped, never adjudicated twice.
 """
@@ -29,9 +29,7 @@ def start_claim_intake(ws: Workspace, submissions: DataFrame, as_of: datetime, c
         job = f"claim_intake-{batch_id}"
         if job in ws.store.jobs_done():
             return
-        seen = ws.store.read(_DECISIONS).count() if ws.store.has(_DECISIONS) else 0
-        jobs.adjudicate_submissions(ws, as_of, start_seq=seen + 1, submissions=batch, job=job,
-                                    keep_decisions_as=_DECISIONS)
+        jobs.adjudicate_submissions(ws, as_of, submissions=batch, job=job, keep_decisions_as=_DECISIONS)
 
     writer = (submissions.writeStream.foreachBatch(on_batch)
               .option("checkpointLocation", checkpoint))

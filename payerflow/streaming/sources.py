@@ -12,11 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from payerflow.sources import schemas
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1,
-                 own_folder: bool = False) -> DataFrame:
-    """Stream table ``name`` from ``folder``, ``files_per_batch`` files per micro-batch."""
+#: Input of one micro-batch, about.
+BATCH_BYTES = 1 << 30
+
+
+def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Stream table ``name`` from ``folder``, about BATCH_BYTES per micro-batch."""
     reader = (spark.readStream.schema(schemas.SOURCE_TABLES[name])
-              .option("maxFilesPerTrigger", files_per_batch))
-    if own_folder:
-        return reader.parquet(f"{folder.rstrip('/')}/{name}")
+              .option("maxBytesPerTrigger", BATCH_BYTES))
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    for own in (f"{folder.rstrip('/')}/{name}.parquet", f"{folder.rstrip('/')}/{name}"):
+        path = jvm.org.apache.hadoop.fs.Path(own)
+        if path.getFileSystem(conf).isDirectory(path):
+            return reader.parquet(own)
     return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(folder)

@@ -2,6 +2,7 @@
 
 import os
 import tempfile
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -56,8 +57,8 @@ def test_adjudication_rerun_adds_nothing(spark, snap_dir):
     first_run = ws.table("adjudication_decisions").where(F.col("submission_id").isNotNull())
     statuses = {r.final_status: r["count"] for r in
                 first_run.groupBy("final_status").count().collect()}
-    assert ws.table("stg_claims").count() == statuses.get("15", 0) // 2
-    assert ws.table("rejects").count() == sum(statuses.get(s, 0) for s in ("11", "12", "13", "14")) // 2
+    assert ws.table("stg_claims").count() == statuses.get("15", 0)
+    assert ws.table("rejects").count() == sum(statuses.get(s, 0) for s in ("11", "12", "13", "14"))
 
 
 def test_business_day_keeps_ledgers_and_write_off_rerun_selects_nothing(spark, snap_dir):
@@ -90,7 +91,7 @@ def test_failed_job_is_logged_and_a_restart_resumes_there(spark):
     ws = jobs.Workspace(store, Snapshot(spark, broken))
     errors = ws.table("error_log").collect()
     assert [(e.sp_name, e.step_id) for e in errors] == [("process_payment_requests", 2)]
-    assert store.jobs_done() >= {"adjudicate_submissions"}
+    assert store.jobs_done() >= {jobs.day_job("adjudicate_submissions", SNAPSHOT_AS_OF)}
     shutil.copy(os.path.join(source, "payment_requests.parquet"), broken)
     ws = jobs.Workspace(store, Snapshot(spark, broken))
     day = {r.job: r.rows for r in jobs.run_claims_day(ws, SNAPSHOT_AS_OF).collect()}
@@ -114,3 +115,52 @@ def test_member_master_load_report_matches_sql(spark, snap_dir):
     got = rows_of_spark(qj.load_member_master(spark, snap_dir))
     want = rows_of_sql(duck(snap_dir), qi.LOAD_MEMBER_MASTER_SQL)
     assert same_rows(got, want), diff(got, want)
+
+
+def test_second_business_day_continues_the_first(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    store = TableStore(spark, tempfile.mkdtemp(prefix="run-store-"))
+    full = Snapshot(spark, folder)
+    core_before = full.claims.count()
+    days = [SNAPSHOT_AS_OF, SNAPSHOT_AS_OF + timedelta(days=1)]
+    for day, half in zip(days, ("submission_id % 2 = 0", "submission_id % 2 = 1")):
+        ws = jobs.Workspace(store, full.with_tables(submissions=full.submissions.where(half)))
+        jobs.run_claims_day(ws, day)
+    decided = ws.table("adjudication_decisions")
+    assert decided.count() == decided.select("clcl_id").distinct().count() == full.submissions.count()
+    numbers = sorted(int(r.clcl_id[3:]) for r in decided.select("clcl_id").collect())
+    assert numbers == list(range(1, len(numbers) + 1))
+    loaded = decided.where("final_status = '01' AND NOT in_core").count()
+    assert ws.table("claims").count() == core_before + loaded
+    assert ws.table("stg_claims").count() == decided.where("final_status = '15'").count()
+    assert ws.table("step_log").select("run_id").distinct().count() == 10
+
+
+def test_repayments_are_applied_once(spark):
+    ws = _workspace(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    first = sorted(jobs.apply_recovery_payments(ws, SNAPSHOT_AS_OF).select("payment_id", "error_code").collect(), key=repr)
+    owed = ws.table("receivables").agg(F.sum("acpr_net_amt")).first()[0]
+    again = sorted(jobs.apply_recovery_payments(ws, SNAPSHOT_AS_OF).select("payment_id", "error_code").collect(), key=repr)
+    assert again == first and ws.table("receivables").agg(F.sum("acpr_net_amt")).first()[0] == owed
+
+
+def test_commit_after_a_stop_between_write_and_publish(spark):
+    root = tempfile.mkdtemp(prefix="run-store-")
+    TableStore(spark, root).commit("one", append={"t": spark.range(3)})
+    TableStore(spark, root).begin("two").append("t", spark.range(5))  # stopped before it was published
+    store = TableStore(spark, root)
+    assert store.read("t").count() == 3
+    store.commit("two", append={"t": spark.range(5)})
+    assert TableStore(spark, root).read("t").count() == 8
+    store.commit("three", replace={"t": spark.range(2)})
+    assert TableStore(spark, root).read("t").count() == 2
+    assert TableStore(spark, root).jobs_done() == {"one", "two", "three"}
+
+
+def test_step_queries_commit_what_they_return(spark):
+    from payerflow.queries import intake as qi
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    state = tempfile.mkdtemp(prefix="run-store-")
+    first = qi.stage_claim_headers(spark, folder, state).count()
+    assert qi.stage_claim_headers(spark, folder, state).count() == first > 0
+    assert TableStore(spark, state).read("stg_claims/stage_claim_headers").where("clcl_cur_sts = '16'").count() == first

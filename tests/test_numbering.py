@@ -27,3 +27,11 @@ def test_ties_and_nulls_take_consecutive_ranks(spark):
     assert sorted(r.rk for r in ranked) == list(range(1, len(rows) + 1))
     order = [r.k for r in sorted(ranked, key=lambda r: r.rk)]
     assert order == [None, -3, 0, 5, 5, 5, 7, 7, 10**12]
+
+
+def test_one_outlying_key_leaves_buckets_even(spark):
+    df = spark.range(20_000).union(spark.createDataFrame([(10**15,)], "id long"))
+    ranked = with_consecutive_rank(df, "id", "rk", buckets=8)
+    assert ranked.where(F.col("rk") != F.least(F.col("id"), F.lit(20_000)) + 1).count() == 0
+    plan = ranked._jdf.queryExecution().analyzed().toString()
+    assert "_bucket" in plan

@@ -16,6 +16,12 @@ from payerflow.queries.common import snapshot
 
 from .oracle import diff, rows_of_spark, same_rows
 
+
+@pytest.fixture(autouse=True)
+def one_file_per_batch(monkeypatch):
+    monkeypatch.setattr("payerflow.streaming.sources.BATCH_BYTES", 1)
+
+
 TABLES = ["person_raw", "providers", "provider_warnings", "claims", "claim_lines",
           "receivables", "claim_links", "receivable_events", "collections"]
 
@@ -106,3 +112,15 @@ def test_stream_matches_sql(spark, sf01, name):
     got = rows_of_spark(getattr(qj, name)(spark, sf01))
     want = rows_of_sql(duck(sf01), getattr(qj, f"{name.upper()}_SQL"))
     assert same_rows(got, want), diff(got, want)
+
+
+def test_a_table_kept_as_a_folder_of_parts_is_read(spark):
+    from payerflow.streaming.sources import stream_table
+    source = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    folder = tempfile.mkdtemp(prefix="run-stream-")
+    events = spark.read.parquet(os.path.join(source, "receivable_events.parquet"))
+    events.repartition(3).write.parquet(os.path.join(folder, "receivable_events.parquet"))
+    query = (stream_table(spark, folder, "receivable_events").writeStream.format("memory").queryName("parts")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    assert spark.table("parts").count() == events.count()
