@@ -2,8 +2,10 @@
 
 A logistic regression (Spark ML, trained with distributed tree
 aggregation) learns from closed receivables whether the provider repaid
-the original amount, using features of the receivable, its linked claims,
-its history and its provider's book; it then scores the active ones.
+the original amount; it then scores the active ones.  Features are what is
+known when a receivable is opened: its amount and type, its provider's class
+and its linked claims.  Its payments and holds, and how its provider's other
+debts ended, come with or after the outcome and are left out.
 """
 
 from __future__ import annotations
@@ -21,12 +23,11 @@ from pyspark.sql import functions as F
 RK = ["acpr_ref_id", "acpr_type", "acpr_sub_type"]
 
 FEATURES = ["log_orig", "is_denied", "is_va", "is_par", "is_non_par", "linked_claims",
-            "log_claim_charge", "payable_share", "recoveries", "holds", "log_provider_receivables",
-            "provider_active_share"]
+            "log_claim_charge", "payable_share"]
 
 
 def receivable_features(receivables: DataFrame, claim_links: DataFrame, claims: DataFrame,
-                        receivable_events: DataFrame, classes: DataFrame) -> DataFrame:
+                        classes: DataFrame) -> DataFrame:
     """One row per receivable with its model features and, when closed, its label."""
     z = lambda c: F.coalesce(F.col(c), F.lit(0))
     linked = (claim_links.select("acpr_ref_id", "clcl_id")
@@ -35,19 +36,10 @@ def receivable_features(receivables: DataFrame, claim_links: DataFrame, claims:
               .agg(F.count(F.lit(1)).alias("linked_claims"),
                    F.sum("clcl_tot_chg").cast("double").alias("claim_charge"),
                    F.sum("clcl_tot_payable").cast("double").alias("claim_payable")))
-    events = (receivable_events.groupBy(*RK)
-              .agg(F.count(F.when(F.col("acrh_mctr_rsn") == "RECOVERY", 1)).alias("recoveries"),
-                   F.count(F.when(F.col("acrh_mctr_rsn") == "HOLD", 1)).alias("holds")))
-    book = (receivables.where(F.col("acpr_payee_id").isNotNull())
-            .groupBy("acpr_payee_id")
-            .agg(F.count(F.lit(1)).alias("provider_receivables"),
-                 F.avg((F.col("acpr_sts") == "A").cast("double")).alias("provider_active_share")))
     orig = z("acpr_orig_amt").cast("double")
     return (receivables
             .join(linked, "acpr_ref_id", "left")
-            .join(events, RK, "left")
             .join(classes.select(*RK, "provider_class"), RK, "left")
-            .join(book, "acpr_payee_id", "left")
             .select(*RK, "acpr_payee_id", "acpr_sts", "acpr_net_amt", "acpr_orig_amt",
                     F.log1p(F.greatest(orig, F.lit(0.0))).alias("log_orig"),
                     (F.col("acpr_type") == "MO").cast("double").alias("is_denied"),
@@ -59,10 +51,6 @@ def receivable_features(receivables: DataFrame, claim_links: DataFrame, claims:
                     .alias("log_claim_charge"),
                     F.when(F.col("claim_charge") > 0, F.col("claim_payable") / F.col("claim_charge"))
                     .otherwise(0.0).alias("payable_share"),
-                    z("recoveries").cast("double").alias("recoveries"),
-                    z("holds").cast("double").alias("holds"),
-                    F.log1p(z("provider_receivables").cast("double")).alias("log_provider_receivables"),
-                    F.coalesce("provider_active_share", F.lit(0.0)).alias("provider_active_share"),
                     F.when(F.col("acpr_sts") == "I",
                            (z("acpr_recov_amt") >= z("acpr_orig_amt")).cast("double"))
                     .alias("label"))

@@ -265,7 +265,7 @@ def recovery_likelihood_model(spark: SparkSession, snapshot_dir: str) -> DataFra
     from payerflow.operators import scoring
     snap = snapshot(spark, snapshot_dir)
     feats = scoring.receivable_features(snap.receivables, snap.claim_links, snap.claims,
-                                        snap.receivable_events, _classes(snap))
+                                        _classes(snap))
     return scoring.train_recovery_model(feats, held_out=0).score(feats)
 
 

@@ -103,6 +103,11 @@ ERROR_LOG = _schema(
     ("run_id", T.IntegerType()), ("job_id", S), ("sp_name", S), ("step_id", T.IntegerType()),
     ("user_def_msg", S), ("sys_def_msg", S), ("err_dtm", TS))
 
+SUBMISSION_ARRIVALS = _schema(("submission_id", T.LongType()), ("received_at", TS))
+
+COLLECTION_HISTORY = _schema(
+    ("acpr_ref_id", S), ("acpr_type", S), ("acpr_sub_type", S), ("status", S), ("updt_dtm", TS))
+
 ENTITY_PERSONS = _schema(
     ("entity_id", T.LongType()), ("first_name", S), ("last_name", S), ("national_id", S),
     ("birth_dt", T.DateType()), ("row_guid", S))
@@ -125,6 +130,8 @@ SOURCE_TABLES = {
     "collections": COLLECTIONS,
     "payment_requests": PAYMENT_REQUESTS,
     "recovery_payments": RECOVERY_PAYMENTS,
+    "submission_arrivals": SUBMISSION_ARRIVALS,
+    "collection_history": COLLECTION_HISTORY,
     "entity_persons": ENTITY_PERSONS,
     "entity_addresses": ENTITY_ADDRESSES,
 }

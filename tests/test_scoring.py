@@ -19,7 +19,7 @@ def test_model_learns_a_clear_signal(spark):
         feats = {f: 0.0 for f in scoring.FEATURES}
         feats["log_orig"] = rng.uniform(1, 3) if small else rng.uniform(5, 8)
         feats["is_denied"] = 1.0 if small else 0.0
-        feats["recoveries"] = float(rng.randint(0, 3))
+        feats["linked_claims"] = float(rng.randint(1, 3))
         rows.append((f"ARI{i:07d}", "MO", "M", "P1", "I", 0.0, 0.0, *feats.values(),
                      1.0 if small else 0.0))
     cols = ["acpr_ref_id", "acpr_type", "acpr_sub_type", "acpr_payee_id", "acpr_sts",
