@@ -12,6 +12,10 @@ compared with their neighbours and with the band's first document.  That keeps
 the number of comparisons in proportion to the documents even where thousands
 share a band, and small bands are compared in full.  Every comparison that the
 signatures do not rule out is confirmed on the full shingle sets.
+
+Neighbours link nearly all of a large band.  What they leave apart is then
+compared with the whole band, in blocks, so no two documents that share a band
+stay apart without having been compared or linked through others.
 """
 
 from __future__ import annotations
@@ -36,6 +40,9 @@ _UNIVERSE_BITS = 20
 _SMALL_BAND = 8
 _NEIGHBOURS = 4
 
+#: Documents, and shingles of theirs, of a large band that are compared at once.
+_BLOCK, _BLOCK_SHINGLES = 1024, 1 << 21
+
 #: Standard errors below the threshold at which a pair's signatures rule it out.
 _SIGNATURE_SLACK = 4.5
 
@@ -116,6 +123,66 @@ def _neighbour_batches(batches):
                                           pa.array(right[differ], pa.binary())], names=["a", "b"])
 
 
+def _compare_blocks(percent: int):
+    """Which documents left apart, and which of a block of their band, look alike.
+
+    A pair that shares several bands is compared in the first of them only.
+    """
+    def run(block: pa.Table) -> pa.Table:
+        block = block.combine_chunks()
+        n, band = block.num_rows, block.column("band")[0].as_py()
+        sizes, team, probe = (block.column(c).to_numpy() for c in ("n_shingles", "team", "probe"))
+        signatures = np.frombuffer(b"".join(block.column("signature").to_pylist()), np.uint8).reshape(n, COORDINATES)
+        bands = block.column("bands").chunk(0).flatten().to_numpy().reshape(n, BANDS)
+        others = np.flatnonzero(~probe)
+        alike = np.zeros(n, bool)
+        for one in np.flatnonzero(probe):
+            met = others[team[others] != team[one]]
+            met = met[(signatures[met] == signatures[one]).sum(axis=1) >= _least_equal(percent)]
+            met = met[(bands[met] == bands[one]).argmax(axis=1) == band]
+            met = met[100 * np.minimum(sizes[met], sizes[one]) >= percent * np.maximum(sizes[met], sizes[one])]
+            alike[met] = True
+            alike[one] = len(met) > 0
+        return block.select(["key", "block", "probe_block", "set_id", "team", "probe"]).filter(pa.array(alike))
+    return run
+
+
+def _confirm_blocks(shingle_size: int, percent: int):
+    """Links between the documents left apart and the others of a block, on full sets.
+
+    One link to each group that a document reaches is enough to join them.
+    """
+    def run(block: pa.Table) -> pa.Table:
+        ids, team, probe = (block.column(c).to_numpy() for c in ("set_id", "team", "probe"))
+        hasher = WordHasher()
+        sets = [s for chunk in block.column("text").chunks for _, texts in text_slices(chunk)
+                for s in shingles(*hasher(texts), shingle_size)]
+        others = np.flatnonzero(~probe)
+        sizes = np.array([len(sets[i]) for i in others])
+        values = np.concatenate([sets[i] for i in others])
+        order = np.argsort(values)
+        values, owner = values[order], np.repeat(np.arange(len(others)), sizes)[order]
+        left, right = [], []
+        for one in np.flatnonzero(probe):
+            start, end = (np.searchsorted(values, sets[one], side) for side in ("left", "right"))
+            count = end - start
+            places = np.arange(count.sum()) + np.repeat(start - np.cumsum(count) + count, count)
+            both = np.bincount(owner[places], minlength=len(others))
+            linked = others[100 * both >= percent * (sizes + len(sets[one]) - both)]
+            linked = linked[np.unique(team[linked], return_index=True)[1]]
+            linked = linked[team[linked] != team[one]]
+            left += [ids[one]] * len(linked)
+            right += ids[linked].tolist()
+        return pa.table({"src": pa.array(left, pa.binary()), "dst": pa.array(right, pa.binary())})
+    return run
+
+
+def _least_equal(percent: int) -> float:
+    """Equal coordinates below which a pair is far too unlikely to reach the threshold."""
+    expected = COORDINATES * percent / 100
+    return expected - _SIGNATURE_SLACK * (expected * (1 - percent / 100)) ** 0.5
+
+
 def _confirm_batches(shingle_size: int, percent: int):
     def run(batches):
         hasher = WordHasher()
@@ -190,8 +257,10 @@ def _groups(docs: DataFrame, shingle_size: int, percent: int) -> DataFrame:
         .agg(F.min_by(F.struct("doc_id", "text_key", "n_shingles", "signature", "bands"),
                       F.coalesce("doc_id", F.lit((1 << 63) - 1))).alias("m"), F.min("doc_id").alias("lowest_id"))
         .select("set_id", "lowest_id", "m.*"), "near-duplicates")
-    links = _links(texts, sets, shingle_size, percent)
-    groups = connected_components(links)
+    groups = connected_components(_neighbour_links(texts, sets, shingle_size, percent))
+    apart = _links_left_apart(texts, sets, groups, shingle_size, percent)
+    groups = connected_components(groups.select(F.col("node").alias("src"), F.col("component").alias("dst"))
+                                  .unionByName(apart))
     named = (groups.join(sets.select(F.col("set_id").alias("node"), "lowest_id"), "node")
              .select("node", "component", "lowest_id"))
     lowest = named.groupBy("component").agg(F.min("lowest_id").alias("component_id"))
@@ -204,8 +273,8 @@ def _groups(docs: DataFrame, shingle_size: int, percent: int) -> DataFrame:
                     F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
-def _links(texts: DataFrame, sets: DataFrame, shingle_size: int, percent: int) -> DataFrame:
-    """Pairs of sets (src, dst) whose overlap reaches the threshold."""
+def _neighbour_links(texts: DataFrame, sets: DataFrame, shingle_size: int, percent: int) -> DataFrame:
+    """Linked pairs of sets (src, dst) that are close to each other in a shared band."""
     rows = sets.select("set_id", F.posexplode("bands").alias("band", "key"), "bands").select(
         "key", "set_id", *[F.get("bands", (F.col("band") + i) % BANDS).alias(f"next_{i}") for i in (1, 2)])
     # Sorting by the next bands as well lets a very common band span several tasks.
@@ -218,28 +287,78 @@ def _links(texts: DataFrame, sets: DataFrame, shingle_size: int, percent: int) -
         return sets.select(F.col("set_id").alias(name), *[F.col(c).alias(f"{c}_{other}") for c in (
             "doc_id", "text_key", "n_shingles", "signature")])
 
-    least = percent / 100
-    rough = COORDINATES * least - _SIGNATURE_SLACK * (COORDINATES * least * (1 - least)) ** 0.5
     likely = (pairs.join(side("src", "a"), "src").join(side("dst", "b"), "dst")
               .where(100 * F.least("n_shingles_a", "n_shingles_b")
                      >= percent * F.greatest("n_shingles_a", "n_shingles_b"))
-              .mapInArrow(_alike_batches(rough), "src binary, dst binary, doc_id_a long, "
+              .mapInArrow(_alike_batches(_least_equal(percent)), "src binary, dst binary, doc_id_a long, "
                           "text_key_a long, doc_id_b long, text_key_b long"))
     likely = store_and_reread(likely, "near-duplicates")
-    wanted = likely.select(F.col("doc_id_a").alias("doc_id"), F.col("text_key_a").alias("text_key")).unionByName(
-        likely.select(F.col("doc_id_b").alias("doc_id"), F.col("text_key_b").alias("text_key"))).distinct()
-    # Texts and pairs grow with the corpus, so both are merged by key at any size.
-    found = texts.join(wanted.hint("merge"), (texts.doc_id.eqNullSafe(wanted.doc_id)) & (texts.text_key == wanted.text_key),
-                       "left_semi").dropDuplicates(["doc_id", "text_key"])
+    found = _texts_of(texts, likely.select(F.col("doc_id_a").alias("doc_id"), F.col("text_key_a").alias("text_key"))
+                      .unionByName(likely.select(F.col("doc_id_b").alias("doc_id"),
+                                                 F.col("text_key_b").alias("text_key"))))
     for end in ("a", "b"):
-        own = found.select(*[F.col(c).alias(f"{c}_{end}") for c in ("doc_id", "text_key", "text")])
-        likely = likely.join(own.hint("merge"), likely[f"text_key_{end}"].eqNullSafe(own[f"text_key_{end}"])
-                             & likely[f"doc_id_{end}"].eqNullSafe(own[f"doc_id_{end}"])).drop(
-            own[f"text_key_{end}"]).drop(own[f"doc_id_{end}"])
+        likely = _with_text(likely, found, f"_{end}")
     return likely.select("src", "dst", "text_a", "text_b").mapInArrow(
         _confirm_batches(shingle_size, percent), "src binary, dst binary")
 
 
+def _links_left_apart(texts: DataFrame, sets: DataFrame, groups: DataFrame, shingle_size: int,
+                      percent: int) -> DataFrame:
+    """Links (src, dst) between sets that share a large band but not yet a group.
+
+    Most of a large band is in one group by now.  Only the members outside it
+    are compared with the band, which is cut into blocks so that a task never
+    holds more than two of them.
+    """
+    weight = F.lit(1 / _BLOCK) + F.col("n_shingles") / _BLOCK_SHINGLES
+    named = sets.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").select(
+        "set_id", F.xxhash64(F.coalesce("component", "set_id")).alias("team"), weight.alias("weight"),
+        F.posexplode("bands").alias("band", "key"))
+    mixed = (named.groupBy("key").agg(F.count("*").alias("n"), F.min("team").alias("low"), F.max("team").alias("high"))
+             .where((F.col("n") > _SMALL_BAND) & (F.col("low") != F.col("high"))).select("key"))
+    members = store_and_reread(named.join(mixed, "key"), "near-duplicates")
+    largest = (members.groupBy("key", "team").agg(F.sum("weight").alias("weight")).groupBy("key")
+               .agg(F.max_by("team", F.struct("weight", "team")).alias("main"),
+                    F.ceil(F.sum("weight")).cast("int").alias("blocks"),
+                    F.ceil(F.sum("weight") - F.max("weight")).cast("int").alias("probe_blocks")))
+    placed = members.join(largest, "key")
+
+    def own(count):
+        return F.pmod(F.xxhash64("set_id"), F.col(count)).cast("int")
+
+    def every(count):
+        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+    columns, tile = ["key", "band", "set_id", "team"], ["key", "block", "probe_block"]
+    met = placed.select(*columns, F.lit(False).alias("probe"), own("blocks").alias("block"),
+                        every("probe_blocks").alias("probe_block"))
+    probes = placed.where("team <> main").select(*columns, F.lit(True).alias("probe"), every("blocks").alias("block"),
+                                                 own("probe_blocks").alias("probe_block"))
+    alike = store_and_reread(
+        met.unionByName(probes).join(sets.select("set_id", "n_shingles", "signature", "bands"), "set_id")
+        .groupBy(*tile).applyInArrow(_compare_blocks(percent), "key long, block int, probe_block int, "
+                                     "set_id binary, team long, probe boolean")
+        .join(sets.select("set_id", "doc_id", "text_key"), "set_id"), "near-duplicates")
+    return (_with_text(alike, _texts_of(texts, alike.select("doc_id", "text_key")))
+            .select(*tile, "set_id", "team", "probe", "text").groupBy(*tile)
+            .applyInArrow(_confirm_blocks(shingle_size, percent), "src binary, dst binary"))
+
+
+def _texts_of(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The texts of the wanted documents (doc_id, text_key), once each."""
+    # Texts and wanted documents grow with the corpus, so both are merged by key at any size.
+    wanted = wanted.distinct().hint("merge")
+    return texts.join(wanted, texts.doc_id.eqNullSafe(wanted.doc_id) & (texts.text_key == wanted.text_key),
+                      "left_semi").dropDuplicates(["doc_id", "text_key"])
+
+
+def _with_text(rows: DataFrame, found: DataFrame, end: str = "") -> DataFrame:
+    """Add the text of the document that doc_id and text_key, with this ending, name."""
+    own = found.select(*[F.col(c).alias(f"own_{c}") for c in ("doc_id", "text_key")], F.col("text").alias(f"text{end}"))
+    return rows.join(own.hint("merge"), F.col(f"text_key{end}").eqNullSafe(F.col("own_text_key"))
+                     & F.col(f"doc_id{end}").eqNullSafe(F.col("own_doc_id"))).drop("own_text_key", "own_doc_id")
+
+
 def _alike_batches(least_equal: float):
     """Drop pairs whose signatures agree in far too few places to be alike."""
     def run(batches):

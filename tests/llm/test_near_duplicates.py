@@ -48,6 +48,17 @@ def test_groups_equal_comparing_every_pair(spark, size):
     assert got == _expected(rows, size)
 
 
+def test_large_family_on_the_edge_of_the_threshold(spark):
+    """Hundreds of texts that share bands, of which many pairs just reach or just miss 80 %."""
+    rng = random.Random(3)
+    base = sentence(rng, 70)
+    rows = list(enumerate(edited(rng, base, rng.choice([1, 2, 4, 6, 8, 10])) for _ in range(400)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    expected = _expected(rows, 2)
+    assert 20 < sum(kept for *_, kept in expected) < 380
+    assert {tuple(r) for r in near_duplicates(docs, shingle_size=2).collect()} == expected
+
+
 def test_repeated_and_missing_ids(spark):
     rows = [(5, "one two three four"), (5, "one two three four"), (None, "one two three four"),
             (None, "alone here"), (2, None), (2, None), (9, "one TWO three\nfour")]
