@@ -38,14 +38,16 @@ class WordHasher:
     """Hashes the words of text slices; keeps its power tables between slices.
 
     ``spans`` holds the first and past-the-last byte of every word of the
-    latest slice, in its texts joined by one byte.
+    latest slice, in its texts joined by one byte.  With ``fold_case`` off,
+    letters keep their case.
     """
 
-    def __init__(self, separators: bytes = b" \t\n\x0b\x0c\r"):
+    def __init__(self, separators: bytes = b" \t\n\x0b\x0c\r", fold_case: bool = True):
         self.space = np.zeros(256, bool)
         self.space[list(separators)] = True
         self.lower = np.arange(1, 257, dtype=np.uint64)
-        self.lower[65:91] += np.uint64(32)
+        if fold_case:
+            self.lower[65:91] += np.uint64(32)
         self.up = self.down = np.zeros(0, np.uint64)
 
     def __call__(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -95,7 +97,7 @@ def shingles(hashes: np.ndarray, counts: np.ndarray, size: int) -> list[np.ndarr
     """
     n = len(hashes)
     rolled = np.zeros(n, np.uint64)
-    for k in range(size):
+    for k in range(min(size, n)):
         rolled[: n - k] = (rolled[: n - k] + hashes[k:] + np.uint64(k + 1)) * np.uint64(0xC2B2AE3D27D4EB4F | 1)
         rolled[: n - k] ^= rolled[: n - k] >> np.uint64(29)
     rolled = mix(rolled)
