@@ -20,6 +20,11 @@ from payerflow.llm.licenses import license_notices
 from payerflow.llm.mixing import mix_report
 from payerflow.llm.near_duplicates import near_duplicates
 from payerflow.llm.toxicity import learn_toxicity, score_toxicity
+from payerflow.llm.url_filter import Rule, judge_urls, learn_urls, urls_that_rules_decide
+
+#: Domains and sections whose pages are always or never taken.
+URL_RULES = [Rule("net", "/", "block"), Rule("example.net", "/en/", "allow"),
+             Rule("example.com", "/de/", "block"), Rule("org", "/fr/", "allow")]
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -93,3 +98,9 @@ def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
 def document_license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Every license notice in the documents, and where it stands."""
     return license_notices(_table(spark, folder, "documents"))
+
+
+def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Which pages their URLs let into the corpus: by rule, else like the URLs that rules decide."""
+    pages = _table(spark, folder, "pages")
+    return judge_urls(pages, URL_RULES, learn_urls(urls_that_rules_decide(pages, URL_RULES)))
