@@ -2,13 +2,18 @@
 
 Each hash table cuts the space with its own random hyperplanes; the sides that
 a vector lies on name its bucket.  Vectors at a small angle fall into the same
-bucket of at least one table with near certainty.  Within a bucket cosines are
-computed in double precision, block by block, so a bucket may be of any size.
-Links then chain into groups over the whole table.
+bucket of at least one table with near certainty.  The more vectors there are,
+the more planes a table has, so that unrelated ones seldom meet, and the more
+tables make up for it.  Within a bucket cosines are computed in double
+precision, block by block, so a bucket may be of any size.  Links then chain
+into groups over the whole table.
 """
 
 from __future__ import annotations
 
+import itertools
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,29 +22,73 @@ from pyspark.sql import functions as F
 from payerflow.functions.components import connected_components
 from payerflow.plans.session import store_and_reread
 
-TABLES, PLANES = 24, 14
 #: Vectors of a bucket that are compared at once.
 BLOCK = 1024
+#: Chance that a pair at the least cosine shares no bucket.
+MISSED = 5e-6
+#: Planes on top of those that give every vector of a label a bucket of its own.
+_SPARE_PLANES = 4
+_SMALL_BUCKET = 16
+
 
+def hash_sizes(most_vectors: int, least_cosine: float) -> tuple[int, int]:
+    """Hash tables, and planes in each, for so many vectors of one label."""
+    planes = min(max(most_vectors, 2).bit_length() + _SPARE_PLANES, 62)
+    together = (1 - math.acos(max(-1.0, min(least_cosine, 1.0))) / math.pi) ** planes
+    tables = 1 if together > 1 - MISSED else math.ceil(math.log(MISSED) / math.log1p(-together))
+    return tables, planes
 
-def _code_batches(batches):
+
+def _code_batches(tables: int, planes: int):
     """The bucket of every vector in every table; null if it has no direction."""
-    planes = {}
-    for batch in batches:
-        codes = []
-        for value in batch.column("embedding"):
-            vector = np.array([np.nan if x is None else x for x in value.as_py() or []], float)
-            length = np.linalg.norm(vector) if np.isfinite(vector).all() else 0.0
-            if not 0 < length < np.inf:
-                codes.append(None)
-                continue
-            if len(vector) not in planes:
-                planes[len(vector)] = np.random.default_rng(len(vector)).standard_normal((TABLES * PLANES, len(vector)))
-            sides = (planes[len(vector)] @ (vector / length) > 0).reshape(TABLES, PLANES)
-            codes.append(sides @ (1 << np.arange(PLANES)))
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(i) for i in range(batch.num_columns)] + [pa.array(codes, pa.list_(pa.int32()))],
-            names=[*batch.schema.names, "codes"])
+    def run(batches):
+        cuts = {}
+        for batch in batches:
+            codes = []
+            for value in batch.column("embedding"):
+                vector = np.array([np.nan if x is None else x for x in value.as_py() or []], float)
+                length = np.linalg.norm(vector) if np.isfinite(vector).all() else 0.0
+                if not 0 < length < np.inf:
+                    codes.append(None)
+                    continue
+                if len(vector) not in cuts:
+                    cuts[len(vector)] = np.random.default_rng(len(vector)).standard_normal((tables * planes, len(vector)))
+                sides = (cuts[len(vector)] @ (vector / length) > 0).reshape(tables, planes)
+                codes.append(sides @ (1 << np.arange(planes)))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(i) for i in range(batch.num_columns)] + [pa.array(codes, pa.list_(pa.int64()))],
+                names=[*batch.schema.names, "codes"])
+    return run
+
+
+def _whole_blocks(batches):
+    """Join sorted batches so that no block is cut; blocks of one vector length at a time."""
+    held = None
+    for batch in itertools.chain(batches, [None]):
+        rows = pa.Table.from_batches([b for b in (held, batch) if b is not None]).combine_chunks() if held or batch else None
+        if rows is None or not rows.num_rows:
+            continue
+        keys = np.array([rows.column(c).to_numpy() for c in ("width", "key_1", "key_2")])
+        starts = np.concatenate([[0], np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1, [rows.num_rows]])
+        if batch is not None:
+            held = rows.slice(starts[-2]).combine_chunks().to_batches()[0]
+            starts = starts[:-1]
+        widths = keys[0, starts[:-1]]
+        for width in np.unique(widths):
+            own = np.flatnonzero(widths == width)
+            first, last = starts[own[0]], starts[own[-1] + 1]
+            yield rows.slice(first, last - first), np.append(starts[own], last) - first
+
+
+def _pairs(starts: np.ndarray):
+    """All pairs of rows that share a block, for blocks of any size below the large ones."""
+    sizes = np.diff(starts)
+    left_over = np.repeat(starts[1:], sizes) - np.arange(starts[0], starts[-1]) - 1
+    left_over[np.repeat(sizes > _SMALL_BUCKET, sizes)] = 0
+    for step in range(1, _SMALL_BUCKET):
+        one = np.flatnonzero(left_over >= step)
+        if len(one):
+            yield one, one + step
 
 
 def _spread(links: np.ndarray) -> np.ndarray:
@@ -54,27 +103,55 @@ def _spread(links: np.ndarray) -> np.ndarray:
 
 
 def _compare(least: float):
-    """Links within one block, or between two blocks of a large bucket.
+    """Links within each block, which is part of a bucket or two parts of a large one.
 
     A pair that meets in several tables counts in the first of them only.
-    Returns each row's number of links (copies counted) and the rows that its
+    Returns each row's number of links (copies counted) and a row that its
     links lead to, as (node, n_links, reaches).
     """
-    def run(group: pa.Table) -> pa.Table:
-        group = group.combine_chunks()
-        node, copies, side = (group.column(c).to_numpy() for c in ("node", "copies", "side"))
-        vectors = np.array(group.column("embedding").to_pylist(), float)
-        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-        codes = np.array(group.column("codes").to_pylist())
-        table, across = group.column("table")[0].as_py(), group.column("across")[0].as_py()
-        links = vectors @ vectors.T >= least
-        np.fill_diagonal(links, False)
-        if across:
-            links &= side[:, None] != side[None, :]
-        first_met = links.copy()
-        for earlier in range(table):
-            first_met &= codes[:, earlier, None] != codes[None, :, earlier]
-        return pa.table({"node": node, "n_links": (first_met @ copies).astype(np.int64), "reaches": node[_spread(links)]})
+    def run(batches):
+        for rows, starts in _whole_blocks(batches):
+            n = rows.num_rows
+            node, copies, side, table, across = (rows.column(c).to_numpy() for c in ("node", "copies", "side", "table", "across"))
+            vectors, codes = (rows.column(c).combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(n, -1)
+                              for c in ("embedding", "codes"))
+            vectors = vectors.astype(float)
+            vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+            linked, reaches = np.zeros(n, np.int64), np.arange(n)
+
+            def link(a, b):
+                # The first table in which the two share a bucket.
+                first = (codes[a] == codes[b]).argmax(axis=1) == table[a]
+                np.add.at(linked, a[first], copies[b[first]])
+                np.add.at(linked, b[first], copies[a[first]])
+
+            ends = []
+            for a, b in _pairs(starts):
+                near = (np.einsum("ij,ij->i", vectors[a], vectors[b]) >= least) & (~across[a] | (side[a] != side[b]))
+                ends.append((a[near], b[near]))
+                link(a[near], b[near])
+            for start, end in zip(starts, starts[1:]):
+                if end - start > _SMALL_BUCKET:
+                    own = slice(start, end)
+                    near = vectors[own] @ vectors[own].T >= least
+                    np.fill_diagonal(near, False)
+                    if across[start]:
+                        near &= side[own, None] != side[None, own]
+                    ends.append((np.arange(start, end), start + _spread(near)))
+                    for earlier in range(table[start]):
+                        near &= codes[own, earlier, None] != codes[None, own, earlier]
+                    linked[own] += near @ copies[own]
+            if not ends:
+                continue
+            a, b = (np.concatenate(x) for x in zip(*ends))
+            while (reaches[a] != reaches[b]).any():
+                low = np.minimum(reaches[a], reaches[b])
+                np.minimum.at(reaches, a, low)
+                np.minimum.at(reaches, b, low)
+                reaches = reaches[reaches]
+            found = (linked > 0) | (reaches != np.arange(n))
+            yield pa.RecordBatch.from_arrays([pa.array(node[found]), pa.array(linked[found]), pa.array(node[reaches[found]])],
+                                             names=["node", "n_links", "reaches"])
     return run
 
 
@@ -96,11 +173,13 @@ def near_duplicate_vectors(vectors: DataFrame, least_cosine: float = 0.98) -> Da
     classes = store_and_reread(
         rows.where("label IS NOT NULL AND embedding IS NOT NULL").groupBy(*same)
         .agg(F.min("vec_id").alias("lowest_id"), F.count("*").alias("copies"))
-        .withColumn("node", F.monotonically_increasing_id())
-        .mapInArrow(_code_batches, f"label {rows.schema['label'].dataType.simpleString()}, embedding "
-                    f"{rows.schema['embedding'].dataType.simpleString()}, lowest_id long, copies long, node long, "
-                    "codes array<int>"), "vector-classes")
-    sound = classes.where("codes IS NOT NULL").withColumn("width", F.size("embedding"))
+        .withColumn("node", F.monotonically_increasing_id()), "vector-classes")
+    most = classes.groupBy("label").count().agg(F.max("count")).first()[0] or 0
+    coded = store_and_reread(classes.mapInArrow(
+        _code_batches(*hash_sizes(most, least_cosine)),
+        f"label {rows.schema['label'].dataType.simpleString()}, embedding {rows.schema['embedding'].dataType.simpleString()}, "
+        "lowest_id long, copies long, node long, codes array<long>"), "vector-codes")
+    sound = coded.where("codes IS NOT NULL").withColumn("width", F.size("embedding"))
     places = sound.select("node", "label", "width", F.posexplode("codes").alias("table", "code"))
     bucket = ["label", "width", "table", "code"]
     shared = places.groupBy(*bucket).agg(F.count("*").alias("n")).where("n > 1")
@@ -112,10 +191,13 @@ def near_duplicate_vectors(vectors: DataFrame, least_cosine: float = 0.98) -> Da
                .select("node", *bucket, "side", F.least("side", "other").alias("low"),
                        F.greatest("side", "other").alias("high"))
                .withColumn("across", F.col("low") != F.col("high")))
-    compared = (members.join(sound.select("node", "embedding", "copies", "codes"), "node")
-                .groupBy(*bucket, "low", "high")
-                .applyInArrow(_compare(least_cosine), "node long, n_links long, reaches long"))
-    found = store_and_reread(compared.where("n_links > 0 OR node <> reaches"), "vector-links")
+    block = [*bucket, "low", "high"]
+    keys = {"key_1": F.xxhash64(*block), "key_2": F.xxhash64(F.lit(2), *block)}
+    compared = (members.withColumns(keys).select("node", "width", *keys, "table", "side", "across")
+                .join(sound.select("node", "embedding", "copies", "codes"), "node")
+                .repartition(*keys).sortWithinPartitions("width", *keys)
+                .mapInArrow(_compare(least_cosine), "node long, n_links long, reaches long"))
+    found = store_and_reread(compared, "vector-links")
     groups = connected_components(found.select(F.col("node").alias("src"), F.col("reaches").alias("dst")))
     counts = found.groupBy("node").agg(F.sum("n_links").alias("linked"))
     named = sound.select("node", *same, "lowest_id", "copies").join(groups, "node", "left").join(counts, "node", "left")
