@@ -151,26 +151,35 @@ def mix_report(docs: DataFrame, **options) -> DataFrame:
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The mix itself, with the columns of ``docs``.
 
-    A document comes once for every pass that takes words of it.  Where a pass
-    takes all of them the text is unchanged; otherwise it is the words taken,
-    in order, with one space between.  n_chars, if there is one, is counted
-    anew.
+    A document comes once for every pass that takes all of its words, its text
+    unchanged.  Of one that a pass takes in part, every passage is a row of its
+    own: blocks that follow each other stay together, with the white space
+    between their words as it was.  n_chars, if there is one, is counted anew.
+    Null, empty and blank texts have no words and don't come.  An empty table
+    stays empty.
     """
     sized, _, pieces = mixture(docs, **options)
     passes = pieces.groupBy("row_no", "pass_no").agg(
-        F.sum("n_words").alias("taken"), F.sort_array(F.collect_list(F.struct("first_word", "n_words"))).alias("runs"))
+        F.sum("n_words").alias("taken"), F.sort_array(F.collect_list(F.struct(
+            "first_word", (F.col("first_word") + F.col("n_words")).alias("end")))).alias("runs"))
+    # A passage starts where no run ends, and ends where none starts.
+    starts = F.filter("runs", lambda r, i: (i == 0) | (F.get("runs", i - 1)["end"] != r.first_word))
+    ends = F.filter("runs", lambda r, i: (i == F.size("runs") - 1) | (F.get("runs", i + 1)["first_word"] != r.end))
+    passages = F.zip_with(starts, ends, lambda a, b: F.struct(a.first_word.alias("first_word"), b.end.alias("end")))
     # Rows that agree in id, source and text are interchangeable.
     keys = ["doc_id", "source", "text_key"]
-    drawn = passes.join(sized, "row_no").select(*[F.col(k).alias(f"drawn_{k}") for k in keys], "taken", "size", "runs")
+    drawn = passes.join(sized, "row_no").select(
+        *[F.col(k).alias(f"drawn_{k}") for k in keys], (F.col("taken") == F.col("size")).alias("entire"), passages.alias("passages"))
     document = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document")
     whole = docs.select(document, F.col("doc_id").cast("long").alias("doc_id"),
                         F.col("source").cast("string").alias("source"),
                         F.xxhash64("text").alias("text_key")).dropDuplicates(keys)
     same = [F.col(k).eqNullSafe(F.col(f"drawn_{k}")) for k in keys]
-    words = F.regexp_extract_all("document.text", F.lit(WORD), F.lit(0))
-    part = F.array_join(F.flatten(F.transform("runs", lambda r: F.slice(
-        words, (r.first_word + 1).cast("int"), r.n_words.cast("int")))), " ")
-    mixed = whole.join(drawn, same[0] & same[1] & same[2]).select(
-        "document", F.when(F.col("taken") == F.col("size"), F.col("document.text")).otherwise(part).alias("mixed_text"))
+    words = F.regexp_extract_all("document.text", F.lit(rf"{WORD}[\x20\x09-\x0D]*"), F.lit(0))
+    parts = F.transform("passages", lambda p: F.regexp_replace(F.array_join(F.slice(
+        "words", (p.first_word + 1).cast("int"), (p.end - p.first_word).cast("int")), ""), r"[\x20\x09-\x0D]+$", ""))
+    mixed = (whole.join(drawn, same[0] & same[1] & same[2])
+             .withColumn("words", F.when(~F.col("entire"), words))
+             .select("document", F.explode(F.when(F.col("entire"), F.array("document.text")).otherwise(parts)).alias("mixed_text")))
     changed = {"text": F.col("mixed_text"), "n_chars": F.char_length("mixed_text").cast("long")}
     return mixed.select(*[changed.get(c, F.col(f"document.`{c}`")).alias(c) for c in docs.columns])

@@ -239,8 +239,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_size: int = 5, percent: int =
              .agg(F.min(F.struct(F.col("doc_id").isNull().alias("without"), "doc_id", "text_key")).alias("first"))
              .select("first.doc_id", "first.text_key"))
     keys = alone.unionByName(first).select(F.col("doc_id").alias("kept_id"), F.col("text_key").alias("kept_key"))
-    return docs.join(keys, F.col("doc_id").eqNullSafe(F.col("kept_id"))
-                     & (F.xxhash64("text") == F.col("kept_key")), "left_semi")
+    return docs.join(keys, docs["doc_id"].eqNullSafe(keys["kept_id"])
+                     & (F.xxhash64(docs["text"]) == keys["kept_key"]), "left_semi")
 
 
 def _groups(docs: DataFrame, shingle_size: int, percent: int) -> DataFrame:

@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from payerflow.llm.words import WordHasher, mix, text_slices
 
@@ -148,9 +149,13 @@ def score_toxicity(docs: DataFrame, weights: dict[int, float]) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, weights: dict[int, float]) -> DataFrame:
-    """The documents that score below THRESHOLD, all columns kept."""
+    """The documents that score below THRESHOLD, all columns kept, whatever their names.
+
+    A null or empty text is judged like one without any known feature, and
+    repeated rows stay or go together.  An empty table stays empty.
+    """
     document = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document")
     scored = docs.select(document, "text")
-    return (scored.mapInArrow(_score_batches(weights),
-                              f"document {scored.schema['document'].dataType.simpleString()}, score double")
+    schema = T.StructType([scored.schema["document"], T.StructField("score", T.DoubleType())])
+    return (scored.mapInArrow(_score_batches(weights), schema)
             .where(F.col("score") < THRESHOLD).select("document.*"))

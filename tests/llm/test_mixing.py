@@ -3,7 +3,7 @@ import re
 
 import pytest
 
-from payerflow.llm.mixing import mix_report, mixture
+from payerflow.llm.mixing import mix_report, mixed_documents, mixture
 
 from .corpus import ODD_TEXTS, sentence
 
@@ -63,3 +63,25 @@ def test_every_shard_holds_about_the_same_mix(spark):
 
 def test_empty_table(spark):
     assert mix_report(spark.createDataFrame([], "doc_id long, text string, source string")).collect() == []
+
+
+def test_mixed_passages_are_parts_of_their_documents(spark):
+    rng = random.Random(2)
+    rows = [(i, "\n".join(sentence(rng, rng.randint(1, 40)) for _ in range(rng.randint(1, 20))), "ab"[i % 3 == 0], 0, "x")
+            for i in range(200)] + [(300 + i, t, "c", 0, "y") for i, t in enumerate(ODD_TEXTS)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars long, `end-date` string").repartition(4)
+    mix = mixed_documents(docs, block_words=16)
+    assert mix.columns == docs.columns
+    texts, words, want = {r[0]: r[1] for r in rows}, {}, {r.doc_id: r.taken for r in mix_report(docs, block_words=16).collect()}
+    whole = 0
+    for r in mix.collect():
+        assert r.text in texts[r.doc_id] and r.n_chars == len(r.text)
+        whole += r.text == texts[r.doc_id]
+        words[r.doc_id] = words.get(r.doc_id, 0) + len(re.findall(r"[^\x20\x09-\x0D]+", r.text))
+    assert words == {d: n for d, n in want.items() if n}
+    assert whole > 50
+
+
+def test_nothing_to_mix(spark):
+    docs = spark.createDataFrame([], "doc_id long, text string, source string")
+    assert mixed_documents(docs).collect() == []

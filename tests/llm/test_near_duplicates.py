@@ -3,7 +3,7 @@ import re
 
 import pytest
 
-from payerflow.llm.near_duplicates import near_duplicates
+from payerflow.llm.near_duplicates import drop_near_duplicates, near_duplicates
 
 from .corpus import ODD_TEXTS, edited, sentence
 
@@ -70,3 +70,19 @@ def test_repeated_and_missing_ids(spark):
 
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+@pytest.mark.parametrize("texts", [["see above"], ["w " * 300_000, "see above"], ["one"], [None, ""], []])
+def test_few_words_in_a_batch(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    assert [r.component_id for r in near_duplicates(docs).orderBy("doc_id").collect()] == list(range(len(texts)))
+    assert drop_near_duplicates(docs).count() == len(texts)
+
+
+def test_drop_near_duplicates_keeps_one_of_each_group(spark):
+    text = sentence(random.Random(6), 200)
+    rows = [(5, text, 1, "a"), (3, text + " end", 2, "b"), (9, None, 3, "c"), (8, "one", 4, "d"), (None, "two words", 5, "e")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, kept_id int, `set-id` string").repartition(3)
+    left = drop_near_duplicates(docs)
+    assert left.columns == docs.columns
+    assert sorted(map(repr, map(tuple, left.collect()))) == sorted(map(repr, rows[1:]))

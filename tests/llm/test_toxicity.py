@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from payerflow.llm.toxicity import learn_toxicity, score_toxicity
+from payerflow.llm.toxicity import drop_toxic, learn_toxicity, score_toxicity
 
 from .corpus import ODD_TEXTS, sentence
 
@@ -49,3 +49,16 @@ def test_without_labels_or_documents(spark):
     none = spark.createDataFrame([], "doc_id long, toxic int")
     assert [r.score for r in score_toxicity(docs, learn_toxicity(docs, none)).collect()] == [pytest.approx(0.5)]
     assert score_toxicity(docs.limit(0), {}).collect() == []
+
+
+def test_drop_toxic_keeps_clean_documents_with_all_columns(spark):
+    rows = [(i, t, "2025", 0.5) for i, t in enumerate(ODD_TEXTS + ["bad bad", "good", "good"])] + [(None, "good", None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, `crawl-date` string, score double").repartition(3)
+    labelled = _corpus(1500, 5)
+    weights = learn_toxicity(spark.createDataFrame(labelled, "doc_id long, text string, toxic int"),
+                             spark.createDataFrame([(i, toxic) for i, _, toxic in labelled], "doc_id long, toxic int"))
+    docs = docs.unionByName(spark.createDataFrame([(77, "ba gruk do ki", "2025", 0.5)] * 2, docs.schema))
+    left = drop_toxic(docs, weights)
+    assert left.columns == docs.columns
+    assert sorted(map(repr, map(tuple, left.collect()))) == sorted(map(repr, rows))
+    assert drop_toxic(docs.limit(0), weights).collect() == []
