@@ -135,7 +135,7 @@ class Adjudication:
 def adjudicate(submissions: DataFrame, members: DataFrame, providers: DataFrame,
                claims: DataFrame, as_of: datetime, start_seq: int = 1,
                member_numbers: Callable[[], DataFrame] | None = None) -> Adjudication:
-    """Build the adjudication plan of a submission batch.
+    """Build the adjudication plan of a submission batch, numbered already or not.
 
     ``members`` holds the member master's matching columns (the master
     itself, or :func:`payerflow.operators.members.member_match_rows`);
@@ -143,7 +143,7 @@ def adjudicate(submissions: DataFrame, members: DataFrame, providers: DataFrame,
     :func:`payerflow.operators.members.build_member_master`) and is only
     called when promoted claims need their member number.  ``claims`` are the core claims used to avoid loading an id twice.
     """
-    numbered = intake.assign_claim_ids(submissions, as_of, start_seq)
+    numbered = submissions if "clcl_id" in submissions.columns else intake.assign_claim_ids(submissions, as_of, start_seq)
     roll = intake.line_rollup_columns(F.col("lines"))
     dates = validation.service_date_columns(F.col("lines"))
     base = numbered.select(

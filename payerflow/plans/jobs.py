@@ -10,6 +10,8 @@ the previous state visible and can simply be run again.
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,9 +21,9 @@ from payerflow.config import STATUS_CORE, STATUS_ERRORED
 from payerflow.functions.columns import ts_lit
 from payerflow.operators import collections as coll
 from payerflow.operators import members as member_ops
-from payerflow.operators import payment, recovery, writeoff
+from payerflow.operators import intake, payment, recovery, writeoff
 from payerflow.plans.adjudication import Adjudication, adjudicate
-from payerflow.plans.store import TableStore
+from payerflow.plans.store import Pending, TableStore
 from payerflow.sources import schemas
 from payerflow.sources.tables import Snapshot
 
@@ -43,11 +45,16 @@ class Workspace:
             return self.store.read(name, schema, self.snapshot.table(name) if known else None)
         return self.snapshot.table(name)
 
+    def begin(self, job: str) -> Pending:
+        """Start a job's table writes over this state."""
+        return self.store.begin(job, self.snapshot)
+
 
 def _conform(df: DataFrame, name: str) -> DataFrame:
-    """Select and cast ``df`` to the declared schema of table ``name``."""
+    """Select and cast ``df`` to the declared schema of table ``name``; columns not given are NULL."""
     schema = schemas.SOURCE_TABLES.get(name) or schemas.STATE_TABLES[name]
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return df.select(*[(F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                       for f in schema.fields])
 
 
 def step_log_rows(spark: SparkSession, run_id: int, sp_name: str, steps: list[tuple[str, int]],
@@ -89,7 +96,27 @@ def _batch_results(ws: Workspace, table: str, rows: DataFrame, key: str) -> Data
     return ws.store.read(table).join(rows.select(key), key, "left_semi")
 
 
-def load_member_master(ws: Workspace, person_raw: DataFrame | None = None) -> DataFrame:
+def log_steps(ws: Workspace, pending: Pending, sp_name: str, steps: list[tuple[str, int]], as_of: datetime) -> None:
+    """Add a job's step-log rows, under the next run id, to what it is about to commit."""
+    pending.append("step_log", step_log_rows(ws.spark, next_run_id(ws), sp_name, steps, as_of))
+
+
+def logs_failure(job):
+    """Make a job that fails leave a step-log row with status E and an error-log row, then raise."""
+    @functools.wraps(job)
+    def run(ws: Workspace, as_of: datetime | None = None, *args, **kwargs):
+        try:
+            return job(ws, as_of, *args, **kwargs)
+        except Exception as exc:
+            step = DAY_JOBS.index(job.__name__) + 1 if job.__name__ in DAY_JOBS else 1
+            record_failure(ws, job.__name__, step, f"{job.__name__} failed", exc,
+                           as_of or datetime.now().replace(microsecond=0))
+            raise
+    return run
+
+
+@logs_failure
+def load_member_master(ws: Workspace, as_of: datetime | None = None, person_raw: DataFrame | None = None) -> DataFrame:
     """Replace the member master with one built from the feed.
 
     The new master is written as a new version; the version being read is
@@ -97,22 +124,54 @@ def load_member_master(ws: Workspace, person_raw: DataFrame | None = None) -> Da
     """
     feed = person_raw if person_raw is not None else ws.table("person_raw")
     master = member_ops.build_member_master(feed)
-    pending = ws.store.begin("load_member_master")
-    loaded = pending.replace("members", _conform(master, "members"))
-    steps = [("feed rows read", _count(feed)), ("members loaded", _count(loaded))]
-    pending.append("step_log", step_log_rows(ws.spark, next_run_id(ws), "load_member_master", steps,
-                                             datetime.now().replace(microsecond=0)))
+    pending = ws.begin("load_member_master")
+    pending.replace("members", _conform(master, "members"))
+    steps = [("feed rows read", _count(feed)), ("members loaded", pending.counts["members"]["rows"])]
+    log_steps(ws, pending, "load_member_master", steps, as_of or datetime.now().replace(microsecond=0))
     pending.publish()
     return member_ops.member_load_report(feed, ws.table("members"))
 
 
-def _last_claim_number(ws: Workspace) -> int:
-    """Claim numbers given out so far."""
-    if not ws.store.has("claim_numbers"):
-        return 0
-    return ws.store.read("claim_numbers").agg(F.max("last_number")).first()[0]
+def numbered_submissions(ws: Workspace, batch: DataFrame, as_of: datetime) -> DataFrame:
+    """The batch's submissions with their claim ids, as stored.
+
+    Submissions without an id get the next ones of the sequence and are stored
+    with them, so every later step of any run finds the same ids and reads the
+    stored rows.
+    """
+    table = "numbered_submissions"
+    earlier = ws.store.has(table)
+    new = _not_yet_in(ws, table, batch, "submission_id")
+    if earlier and new.isEmpty():
+        return _batch_results(ws, table, batch, "submission_id")
+    last = ws.store.read("claim_numbers").agg(F.max("last_number")).first()[0] if earlier else 0
+    pending = ws.begin(day_job("number_submissions", as_of))
+    written = pending.append(table, intake.assign_claim_ids(new, as_of, last + 1))
+    pending.append("claim_numbers", ws.spark.createDataFrame([(last + pending.counts[table]["rows"],)], "last_number long"))
+    pending.publish()
+    return _batch_results(ws, table, batch, "submission_id") if earlier else written
+
+
+def member_master(ws: Workspace) -> tuple[DataFrame, Callable[[], DataFrame]]:
+    """The members to match claims with, and how to get their member numbers."""
+    if ws.store.has("members"):
+        members = ws.table("members")
+        return members, lambda: members
+    feed = ws.table("person_raw")
+    return member_ops.member_match_rows(feed), lambda: member_ops.build_member_master(feed)
+
+
+def errored_staging(adj: Adjudication) -> dict[str, DataFrame]:
+    """What stays of a batch in each staging table: the claims that errored, as their last check left them."""
+    staged = adj.decisions.where(F.col("final_status") == STATUS_ERRORED)
+    lines = (adj.staged_lines().where(F.col("final_status") == STATUS_ERRORED)
+             .withColumn("prpr_id", F.col("line_prpr_id")).withColumn("cdml_cur_sts", F.col("final_status")))
+    tables = {"stg_claims": staged.withColumn("clcl_cur_sts", F.col("final_status")), "stg_lines": lines,
+              "stg_providers": intake.stage_claim_providers(staged, adj.as_of), "stg_members": staged}
+    return {name: _conform(rows, name) for name, rows in tables.items()}
 
 
+@logs_failure
 def adjudicate_submissions(ws: Workspace, as_of: datetime, submissions: DataFrame | None = None,
                            job: str | None = None,
                            keep_decisions_as: str | None = None) -> DataFrame:
@@ -125,59 +184,31 @@ def adjudicate_submissions(ws: Workspace, as_of: datetime, submissions: DataFram
     """
     batch = submissions if submissions is not None else ws.table("submissions")
     decisions = keep_decisions_as or "adjudication_decisions"
-    subs = _not_yet_in(ws, decisions, batch, "submission_id")
-    last_number = _last_claim_number(ws)
-    if ws.store.has("members"):
-        members = ws.table("members")
-        numbers = lambda: members
-    else:
-        feed = ws.table("person_raw")
-        members = member_ops.member_match_rows(feed)
-        numbers = lambda: member_ops.build_member_master(feed)
+    subs = _not_yet_in(ws, decisions, numbered_submissions(ws, batch, as_of), "submission_id")
+    members, numbers = member_master(ws)
     claims, claim_lines = ws.table("claims"), ws.table("claim_lines")
     existing_rejects = ws.table("rejects")
-    pending = ws.store.begin(job or day_job("adjudicate_submissions", as_of))
-    planned = adjudicate(subs, members, ws.table("providers"), claims, as_of, last_number + 1, numbers)
+    pending = ws.begin(job or day_job("adjudicate_submissions", as_of))
+    planned = adjudicate(subs, members, ws.table("providers"), claims, as_of, member_numbers=numbers)
     decided = pending.append(decisions, planned.decisions)
     adj = Adjudication(decided, as_of, numbers)
 
     check_rejects = adj.check_rejects(existing_rejects)
     rejects_so_far = existing_rejects.select("clcl_id").unionByName(check_rejects.select("clcl_id"))
     new_rejects = check_rejects.unionByName(adj.backfill_rejects(rejects_so_far))
-    staged = decided.where(F.col("final_status") == STATUS_ERRORED)
-    stg_lines = (adj.staged_lines().where(F.col("final_status") == STATUS_ERRORED)
-                 .withColumn("prpr_id", F.col("line_prpr_id"))
-                 .withColumn("cdml_cur_sts", F.col("final_status"))
-                 .withColumn("cdml_allow", F.lit(None).cast("decimal(19,4)"))
-                 .withColumn("cdml_disallow", F.lit(None).cast("decimal(19,4)"))
-                 .withColumn("cdml_disallow_excd", F.lit(None).cast("string")))
-    pending.append("stg_claims", staged.select(
-        "clcl_id", "meme_ck", "meme_id", "clcl_sub_type", "clcl_tot_chg",
-        F.lit(None).cast("decimal(19,4)").alias("clcl_tot_payable"), "clcl_ntwk_ind", "prpr_id",
-        F.col("final_status").alias("clcl_cur_sts"), "clcl_low_svc_dt", "clcl_high_svc_dt",
-        "clcl_pa_acct_no", "clcl_input_dt"))
-    pending.append("stg_lines", stg_lines.select(*schemas.CLAIM_LINES.fieldNames()))
-    pending.append("stg_providers", staged.select(
-        "clcl_id", F.explode("providers").alias("p"), "clcl_input_dt").select(
-        "clcl_id", "p.*", F.col("clcl_input_dt").alias("clpr_dt")))
-    pending.append("stg_members", staged.select(
-        "clcl_id", "meme_first_name", "mid_init", "meme_last_name", "birth_dt"))
-    new_claims = pending.append("claims", _conform(adj.new_core_claims(), "claims"))
-    new_lines = pending.append("claim_lines", _conform(adj.new_core_lines(claim_lines),
-                                                       "claim_lines"))
-    written_rejects = pending.append("rejects", _conform(new_rejects, "rejects"))
-    steps = [("claims submitted", _count(decided)),
-             ("claims promoted", _count(new_claims)),
-             ("lines promoted", _count(new_lines)),
-             ("rejects written", _count(written_rejects)),
-             ("claims left in staging", _count(staged))]
-    pending.append("step_log", step_log_rows(ws.spark, next_run_id(ws), "adjudicate_submissions",
-                                             steps, as_of))
-    pending.append("claim_numbers", ws.spark.createDataFrame([(last_number + steps[0][1],)], "last_number long"))
+    for name, rows in errored_staging(adj).items():
+        pending.append(name, _not_yet_in(ws, name, rows, "clcl_id"))
+    pending.append("claims", _conform(adj.new_core_claims(), "claims"))
+    pending.append("claim_lines", _conform(adj.new_core_lines(claim_lines), "claim_lines"))
+    pending.append("rejects", _conform(new_rejects, "rejects"))
+    steps = [("claims submitted", decisions), ("claims promoted", "claims"), ("lines promoted", "claim_lines"),
+             ("rejects written", "rejects"), ("claims left in staging", "stg_claims")]
+    log_steps(ws, pending, "adjudicate_submissions", [(text, pending.counts[t]["rows"]) for text, t in steps], as_of)
     pending.publish()
     return _batch_results(ws, decisions, batch, "submission_id")
 
 
+@logs_failure
 def process_payment_requests(ws: Workspace, as_of: datetime,
                              requests: DataFrame | None = None) -> DataFrame:
     """Apply the day's payment requests and commit claims, lines, receivables and links.
@@ -188,26 +219,26 @@ def process_payment_requests(ws: Workspace, as_of: datetime,
     reqs = requests if requests is not None else ws.table("payment_requests")
     claims, claim_lines = ws.table("claims"), ws.table("claim_lines")
     planned = payment.run_payments(reqs, claims, claim_lines, as_of)
-    pending = ws.store.begin(day_job("process_payment_requests", as_of))
+    pending = ws.begin(day_job("process_payment_requests", as_of))
     # The per-claim totals feed every output; write them once and reuse them.
     totals = pending.append("payment_totals", planned.totals)
     run = payment.PaymentRun(planned.screened, planned.priced, totals,
                              payment.create_receivables(totals, as_of),
                              payment.link_claims_to_receivables(totals, as_of), as_of)
-    outcomes = pending.append("payment_outcomes", run.outcomes())
+    outcomes = pending.append("payment_outcomes", run.outcomes(), accepted=F.col("accepted"))
     pending.replace("claims", _conform(run.next_claims(claims), "claims"))
     pending.replace("claim_lines", _conform(run.next_claim_lines(claim_lines), "claim_lines"))
-    opened = pending.append("receivables", _conform(run.receivables, "receivables"))
+    pending.append("receivables", _conform(run.receivables, "receivables"))
     pending.append("claim_links", _conform(run.links, "claim_links"))
-    steps = [("requests read", _count(outcomes)),
-             ("requests accepted", _count(outcomes.where("accepted"))),
-             ("receivables opened", _count(opened))]
-    pending.append("step_log", step_log_rows(ws.spark, next_run_id(ws),
-                                             "process_payment_requests", steps, as_of))
+    counts = pending.counts
+    log_steps(ws, pending, "process_payment_requests", [
+        ("requests read", counts["payment_outcomes"]["rows"]), ("requests accepted", counts["payment_outcomes"]["accepted"]),
+        ("receivables opened", counts["receivables"]["rows"])], as_of)
     pending.publish()
     return outcomes
 
 
+@logs_failure
 def apply_recovery_payments(ws: Workspace, as_of: datetime,
                             payments: DataFrame | None = None) -> DataFrame:
     """Apply provider repayments in order and commit receivables and history.
@@ -220,20 +251,20 @@ def apply_recovery_payments(ws: Workspace, as_of: datetime,
     pays = _not_yet_in(ws, "recovery_outcomes", batch, "payment_id")
     receivables = ws.table("receivables")
     run = recovery.apply_recoveries(pays, ws.table("claim_links"), receivables)
-    pending = ws.store.begin(day_job("apply_recovery_payments", as_of))
-    outcomes = pending.append("recovery_outcomes", run.outcomes)
+    pending = ws.begin(day_job("apply_recovery_payments", as_of))
+    outcomes = pending.append("recovery_outcomes", run.outcomes, refused=F.col("error_code").isNotNull())
     done = recovery.RecoveryRun(outcomes, receivables)
     pending.replace("receivables", _conform(done.next_receivables(), "receivables"))
-    events = pending.append("receivable_events", _conform(done.history(), "receivable_events"))
-    steps = [("payments read", _count(outcomes)),
-             ("payments accepted", _count(events)),
-             ("payments refused", _count(outcomes.where(F.col("error_code").isNotNull())))]
-    pending.append("step_log", step_log_rows(ws.spark, next_run_id(ws),
-                                             "apply_recovery_payments", steps, as_of))
+    pending.append("receivable_events", _conform(done.history(), "receivable_events"))
+    counts = pending.counts
+    log_steps(ws, pending, "apply_recovery_payments", [
+        ("payments read", counts["recovery_outcomes"]["rows"]), ("payments accepted", counts["receivable_events"]["rows"]),
+        ("payments refused", counts["recovery_outcomes"]["refused"])], as_of)
     pending.publish()
     return _batch_results(ws, "recovery_outcomes", batch, "payment_id")
 
 
+@logs_failure
 def run_collection_cycle(ws: Workspace, as_of: datetime) -> tuple[DataFrame, DataFrame]:
     """Run one daily collection cycle and commit headers and history.
 
@@ -244,33 +275,33 @@ def run_collection_cycle(ws: Workspace, as_of: datetime) -> tuple[DataFrame, Dat
         ws.table("provider_warnings"), ws.table("providers"), ws.table("receivable_events"))
     day = coll.run_cycle(ws.table("collections"), facts, as_of, ws.table("claim_links"),
                          ws.table("claims"), ws.table("providers"), ws.table("collection_events"))
-    pending = ws.store.begin(day_job("run_collection_cycle", as_of))
+    pending = ws.begin(day_job("run_collection_cycle", as_of))
     cycle = pending.replace("collection_cases", day.cycle)
     written = coll.CollectionDay(cycle, as_of, day.claim_links, day.claims, day.providers)
     letters = pending.append("collection_letters", written.letters())
     pending.replace("collections", _conform(written.headers(), "collections"))
     events = pending.append("collection_events", _conform(written.events(), "collection_events"))
-    steps = [("cases", _count(cycle)), ("events", _count(events)), ("letters", _count(letters))]
-    pending.append("step_log", step_log_rows(ws.spark, next_run_id(ws), "run_collection_cycle",
-                                             steps, as_of))
+    log_steps(ws, pending, "run_collection_cycle", [
+        (text, pending.counts[t]["rows"]) for text, t in (
+            ("cases", "collection_cases"), ("events", "collection_events"), ("letters", "collection_letters"))], as_of)
     pending.publish()
     return events, letters
 
 
+@logs_failure
 def write_off_closed_balances(ws: Workspace, as_of: datetime) -> DataFrame:
     """Write off small closed balances; receivables, cases and both histories
     commit together or not at all.  Returns the write-off summary."""
     receivables, collections = ws.table("receivables"), ws.table("collections")
     plan = writeoff.plan_write_off(receivables, collections, as_of)
-    pending = ws.store.begin(day_job("write_off_closed_balances", as_of))
+    pending = ws.begin(day_job("write_off_closed_balances", as_of))
     run = writeoff.WriteOffRun(pending.append("write_offs", plan.selected), as_of)
     pending.replace("receivables", _conform(run.next_receivables(receivables), "receivables"))
     pending.replace("collections", _conform(run.next_collections(collections), "collections"))
     pending.append("receivable_events", _conform(run.history(), "receivable_events"))
     pending.append("collection_events", _conform(run.case_events(ws.table("collection_events")), "collection_events"))
-    steps = [("receivables written off", _count(run.selected))]
-    pending.append("step_log", step_log_rows(ws.spark, next_run_id(ws),
-                                             "write_off_closed_balances", steps, as_of))
+    log_steps(ws, pending, "write_off_closed_balances",
+              [("receivables written off", pending.counts["write_offs"]["rows"])], as_of)
     pending.publish()
     return run.summary()
 
@@ -288,30 +319,17 @@ def run_claims_day(ws: Workspace, as_of: datetime) -> DataFrame:
     """
     done = ws.store.jobs_done()
     counts: dict[str, int] = {}
-    for step, job in enumerate(DAY_JOBS, start=1):
-        if day_job(job, as_of) in done:
-            counts[job] = _logged_rows(ws, job, as_of)
-            continue
-        try:
-            counts[job] = _run_day_job(ws, job, as_of)
-        except Exception as exc:
-            record_failure(ws, job, step, f"{job} failed", exc, as_of)
-            raise
+    for job in DAY_JOBS:
+        if day_job(job, as_of) not in done:
+            _run_day_job(ws, job, as_of)
+        counts[job] = _logged_rows(ws, job, as_of)
     return ws.spark.createDataFrame([(j, counts[j]) for j in DAY_JOBS], "job string, rows bigint")
 
 
-def _run_day_job(ws: Workspace, job: str, as_of: datetime) -> int:
-    """Run one job of the business day and return the rows it handled."""
-    if job == "adjudicate_submissions":
-        out = adjudicate_submissions(ws, as_of)
-        return _count(out.where((F.col("final_status") == STATUS_CORE) & ~F.col("in_core")))
-    if job == "process_payment_requests":
-        return _count(process_payment_requests(ws, as_of).where("accepted"))
-    if job == "apply_recovery_payments":
-        return _count(apply_recovery_payments(ws, as_of).where(F.col("error_code").isNull()))
-    if job == "run_collection_cycle":
-        return _count(run_collection_cycle(ws, as_of)[0])
-    return _count(write_off_closed_balances(ws, as_of))
+def _run_day_job(ws: Workspace, job: str, as_of: datetime) -> None:
+    {"adjudicate_submissions": adjudicate_submissions, "process_payment_requests": process_payment_requests,
+     "apply_recovery_payments": apply_recovery_payments, "run_collection_cycle": run_collection_cycle,
+     "write_off_closed_balances": write_off_closed_balances}[job](ws, as_of)
 
 
 _HEADLINE_STEP = {"adjudicate_submissions": "claims promoted",
@@ -322,7 +340,7 @@ _HEADLINE_STEP = {"adjudicate_submissions": "claims promoted",
 
 
 def _logged_rows(ws: Workspace, job: str, as_of: datetime) -> int:
-    """Rows a committed job reported in the step log (used on restart)."""
+    """Rows that a committed job reported in the step log."""
     row = (ws.table("step_log").where((F.col("sp_name") == job) & (F.col("step_dtm") == ts_lit(as_of))
                                       & (F.col("step_desc") == _HEADLINE_STEP[job]))
            .agg(F.max(F.struct("run_id", "rows_processed")).alias("m")).first()[0])

@@ -14,10 +14,12 @@ from __future__ import annotations
 import uuid
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from payerflow.sources import schemas
+from payerflow.sources.tables import Snapshot, table_path
 
 _LOG_SCHEMA = T.StructType([
     T.StructField("position", T.LongType()),
@@ -93,9 +95,14 @@ class TableStore:
             return base.unionByName(committed)
         return committed
 
-    def begin(self, job: str) -> "Pending":
-        """Start a set of table writes that becomes visible only on publish."""
-        return Pending(self, job, self.next_version())
+    def begin(self, job: str, snapshot: Snapshot | None = None) -> "Pending":
+        """Start a set of table writes that becomes visible only on publish.
+
+        ``snapshot`` holds the tables' rows from before their first commit.
+        The first rows added to such a table commit those as well, so that
+        later runs go on from them whatever snapshot they bring along.
+        """
+        return Pending(self, job, self.next_version(), snapshot)
 
     def commit(self, job: str, replace: dict[str, DataFrame] | None = None,
                append: dict[str, DataFrame] | None = None) -> int:
@@ -111,27 +118,49 @@ class TableStore:
 class Pending:
     """Table versions written but not yet visible; ``publish`` makes them visible at once."""
 
-    def __init__(self, store: TableStore, job: str, version: int):
-        self.store, self.job, self.version = store, job, version
+    def __init__(self, store: TableStore, job: str, version: int, snapshot: Snapshot | None = None):
+        self.store, self.job, self.version, self.snapshot = store, job, version, snapshot
         self.attempt = uuid.uuid4().hex
         self.entries: list[tuple] = []
+        #: Per table written: its rows and any other counts asked for, taken while writing.
+        self.counts: dict[str, dict[str, int]] = {}
 
-    def _write(self, name: str, mode: str, df: DataFrame) -> DataFrame:
+    def _write(self, name: str, mode: str, df: DataFrame, counts: dict[str, Column]) -> DataFrame:
         path = f"{self.store.root}/{name}/v{self.version:06d}-{mode}-{self.attempt}"
-        df.write.mode("errorifexists").parquet(path)
+        seen = Observation()
+        observed = df.observe(seen, F.count(F.lit(1)).alias("rows"), *[F.count_if(c).alias(n) for n, c in counts.items()])
+        observed.write.mode("errorifexists").parquet(path)
+        self.counts[name] = seen.get
         self.entries.append((self.version, name, mode, path, self.job))
-        return self.store.spark.read.parquet(path)
+        return self.store.spark.read.schema(df.schema).parquet(path)
 
-    def replace(self, name: str, df: DataFrame) -> DataFrame:
+    def replace(self, name: str, df: DataFrame, **counts: Column) -> DataFrame:
         """Write the next full version of ``name``; returns it as written."""
-        return self._write(name, "replace", df)
+        return self._write(name, "replace", df, counts)
 
-    def append(self, name: str, df: DataFrame) -> DataFrame:
-        """Write rows to add to ``name``; returns them as written."""
-        return self._write(name, "append", df)
+    def append(self, name: str, df: DataFrame, **counts: Column) -> DataFrame:
+        """Write rows to add to ``name``; returns them as written.
+
+        ``counts`` are conditions whose rows are counted on the way.
+        """
+        self._keep_base(name)
+        return self._write(name, "append", df, counts)
+
+    def _keep_base(self, name: str) -> None:
+        """Commit the table's rows in the snapshot, if this is the first addition to them."""
+        if (self.snapshot is None or name not in schemas.SOURCE_TABLES or self.store.has(name)
+                or any(entry[1] == name for entry in self.entries)):
+            return
+        if self.snapshot.is_stored(name):
+            # The snapshot's own files, not a copy.
+            self.entries.append((self.version, name, "replace", table_path(self.snapshot.root, name), self.job))
+        else:
+            self._write(name, "replace", self.snapshot.table(name), {})
 
     def publish(self) -> int:
         stamp = datetime.now().replace(microsecond=0)
+        # Another job may have committed since this one began.
+        self.version = max(self.version, self.store.next_version())
         replaced = {name for _, name, mode, _, _ in self.entries if mode == "replace"}
         # Folders of replaced versions leave the manifest; the names of the
         # jobs that wrote them stay.

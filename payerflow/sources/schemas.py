@@ -95,6 +95,12 @@ REJECTS = _schema(
     ("clcl_id", S), ("meme_ck", T.LongType()), ("clcl_sub_type", S), ("clcl_tot_chg", MONEY),
     ("prpr_id", S), ("clcl_pa_acct_no", S), ("rjct_reas", S), ("updt_dtm", TS))
 
+STAGED_PROVIDERS = _schema(
+    ("clcl_id", S), ("clpr_type", S), ("clpr_tax", S), ("clpr_npi", S), ("clpr_state", S), ("clpr_dt", TS))
+
+STAGED_MEMBERS = _schema(
+    ("clcl_id", S), ("meme_first_name", S), ("mid_init", S), ("meme_last_name", S), ("birth_dt", T.DateType()))
+
 STEP_LOG = _schema(
     ("run_id", T.IntegerType()), ("job_id", S), ("sp_name", S), ("step_id", T.IntegerType()),
     ("step_desc", S), ("status", S), ("step_dtm", TS), ("rows_processed", T.LongType()))
@@ -139,6 +145,10 @@ SOURCE_TABLES = {
 # Tables the engine creates as it runs.
 STATE_TABLES = {
     "members": MEMBERS,
+    "stg_claims": CLAIMS,
+    "stg_lines": CLAIM_LINES,
+    "stg_providers": STAGED_PROVIDERS,
+    "stg_members": STAGED_MEMBERS,
     "rejects": REJECTS,
     "collection_events": COLLECTION_EVENTS,
     "step_log": STEP_LOG,

@@ -57,6 +57,7 @@ class Snapshot:
         self.spark = spark
         self.root = root
         self._frames: dict[str, DataFrame] = dict(frames)
+        self._replaced = set(frames)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
@@ -78,7 +79,10 @@ class Snapshot:
                 raise KeyError(f"no table {name!r} in this snapshot")
         return self._frames[name]
 
+    def is_stored(self, name: str) -> bool:
+        """Whether the table is read as it lies in the snapshot's folder."""
+        return self.root is not None and name not in self._replaced
+
     def with_tables(self, **frames: DataFrame) -> "Snapshot":
-        merged = dict(self._frames)
-        merged.update(frames)
+        merged = {name: self._frames[name] for name in self._replaced} | frames
         return Snapshot(self.spark, self.root, **merged)
