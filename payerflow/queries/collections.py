@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payerflow.functions.columns import ts_lit
 from payerflow.operators import collections as coll
-from payerflow.queries.common import AS_OF, snapshot, writes
+from payerflow.plans import steps
+from payerflow.queries.common import AS_OF, snapshot, step_query
 
 RK = coll.RK
 
@@ -30,54 +30,13 @@ def classify_receivables(spark: SparkSession, snapshot_dir: str) -> DataFrame:
                                      snap.provider_warnings).drop("linked_claims")
 
 
-@writes("collections")
-def enroll_collections(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """New collection headers."""
-    return _day(spark, snapshot_dir).step_rows("enrolled").select(
-        *RK, F.col("f_create").alias("acpr_create_dt"), F.lit("OPEN").alias("status"),
-        ts_lit(AS_OF).alias("updt_dtm"), F.lit(None).cast("timestamp_ntz").alias("last_ltr_dt"),
-        F.col("f_net").alias("acpr_net_amt"))
-
-
-def _status_rows(spark, snapshot_dir, step, status):
-    return _day(spark, snapshot_dir).step_rows(step).select(
-        *RK, F.lit(status).alias("status"), ts_lit(AS_OF).alias("updt_dtm"))
-
-
-@writes("collection_events")
-def log_open_collections(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """OPEN events for open headers that lack one."""
-    return _status_rows(spark, snapshot_dir, "logged_open", "OPEN")
-
-
-def refresh_balances(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """Live headers with their refreshed balance."""
-    return _day(spark, snapshot_dir).step_rows("refreshed").select(
-        *RK, F.col("s.net").alias("acpr_net_amt"), ts_lit(AS_OF).alias("updt_dtm"))
-
-
-@writes("collections")
-def void_collections(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """Cases voided with their receivable."""
-    return _status_rows(spark, snapshot_dir, "voided", "VOID")
-
-
-@writes("collections")
-def close_recovered(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """Cases closed for a zero or missing balance."""
-    return _status_rows(spark, snapshot_dir, "closed", "CLOSE")
-
-
-@writes("collections")
-def hold_collections(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """Cases put on hold."""
-    return _status_rows(spark, snapshot_dir, "held", "HOLD")
-
-
-@writes("collections")
-def reopen_collections(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """Held cases reopened."""
-    return _status_rows(spark, snapshot_dir, "reopened", "REOPEN")
+enroll_collections = step_query(steps.enroll_collections)
+log_open_collections = step_query(steps.log_open_collections)
+refresh_balances = step_query(steps.refresh_balances)
+void_collections = step_query(steps.void_collections)
+close_recovered = step_query(steps.close_recovered)
+hold_collections = step_query(steps.hold_collections)
+reopen_collections = step_query(steps.reopen_collections)
 
 
 def select_letters(spark: SparkSession, snapshot_dir: str) -> DataFrame:
@@ -85,17 +44,8 @@ def select_letters(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     return _day(spark, snapshot_dir).letters()
 
 
-@writes("collection_events")
-def record_letters(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """Headers stamped with today's letters."""
-    return _day(spark, snapshot_dir).step_rows("due").where(F.col("s.letters_today") > 0).select(
-        *RK, F.col("s.letters_today").alias("letters"), F.col("s.last").alias("last_ltr_dt"))
-
-
-@writes("collections")
-def stop_letters(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """Cases closed at the end of their letter window."""
-    return _status_rows(spark, snapshot_dir, "stopped", "CLOSE")
+record_letters = step_query(steps.record_letters)
+stop_letters = step_query(steps.stop_letters)
 
 
 def run_collection_cycle(spark: SparkSession, snapshot_dir: str) -> DataFrame:

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-import functools
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from payerflow.config import SNAPSHOT_AS_OF
 from payerflow.operators.members import build_member_master, member_match_rows
 from payerflow.plans.adjudication import Adjudication, adjudicate
+from payerflow.plans.jobs import Workspace
 from payerflow.plans.session import run_folder
 from payerflow.plans.store import TableStore
 from payerflow.sources.tables import Snapshot
@@ -28,22 +29,22 @@ def adjudication(spark: SparkSession, snapshot_dir: str, as_of=AS_OF) -> Adjudic
                       member_numbers=lambda: build_member_master(snap.person_raw))
 
 
-def writes(table: str):
-    """Make a step commit its rows for ``table`` and return them as committed.
+def workspace(spark: SparkSession, snapshot_dir: str, job: str, state_dir: str | None = None) -> Workspace:
+    """The tables in ``state_dir``, or those of a new run, over the snapshot's."""
+    return Workspace(TableStore(spark, state_dir or run_folder(spark, job)), snapshot(spark, snapshot_dir))
 
-    The step gets one more argument, ``state_dir``: the folder of a lasting
-    table store.  There a step's rows are kept under the table's name, and a
-    step that has committed them adds nothing when it runs again.  Without
-    ``state_dir`` every call has a new store.
+
+def step_query(step, *columns: str):
+    """A query that runs one step of :mod:`payerflow.plans.steps` over a snapshot folder.
+
+    ``state_dir`` is the folder of a lasting table store: the step goes on from
+    its tables and commits to them.  Without it every call starts anew from
+    the snapshot.  ``as_of`` is the business date.  ``columns``, if any, are
+    those of the step's rows that the query returns.
     """
-    def decorate(step):
-        @functools.wraps(step)
-        def run(spark: SparkSession, snapshot_dir: str, state_dir: str | None = None) -> DataFrame:
-            store = TableStore(spark, state_dir or run_folder(spark, step.__name__))
-            rows = step(spark, snapshot_dir)
-            written = f"{table}/{step.__name__}"
-            if not store.has(written):
-                store.commit(step.__name__, append={written: rows})
-            return store.read(written, rows.schema)
-        return run
-    return decorate
+    def run(spark: SparkSession, snapshot_dir: str, state_dir: str | None = None, as_of: datetime = AS_OF) -> DataFrame:
+        rows = step(workspace(spark, snapshot_dir, step.__name__, state_dir), as_of)
+        return rows.select(*columns) if columns else rows
+    run.__name__ = run.__qualname__ = step.__name__
+    run.__doc__ = step.__doc__
+    return run

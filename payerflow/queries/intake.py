@@ -9,10 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payerflow.config import STATUS_CORE, STATUS_PROVIDER_FAILED, STATUS_SUBMITTED
+from payerflow.config import STATUS_CORE, STATUS_SUBMITTED
 from payerflow.operators import intake, members as member_ops, validation
 from payerflow.plans import adjudication as adj_plan
-from payerflow.queries.common import AS_OF, adjudication, snapshot, writes
+from payerflow.plans import steps
+from payerflow.queries.common import AS_OF, adjudication, snapshot, step_query
 from payerflow.sources.tables import read_person_feed as _read_feed, table_path
 
 
@@ -52,32 +53,10 @@ def assign_claim_ids(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     return intake.assign_claim_ids(subs, AS_OF).select("submission_id", "clcl_id")
 
 
-def _numbered(spark, snapshot_dir):
-    return intake.assign_claim_ids(snapshot(spark, snapshot_dir).submissions, AS_OF)
-
-
-@writes("stg_claims")
-def stage_claim_headers(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """Staged claim headers, status 16."""
-    return intake.stage_claim_headers(_numbered(spark, snapshot_dir), AS_OF)
-
-
-@writes("stg_lines")
-def stage_claim_lines(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """Staged claim lines, numbered per claim."""
-    return intake.stage_claim_lines(_numbered(spark, snapshot_dir), AS_OF)
-
-
-@writes("stg_providers")
-def stage_claim_providers(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """Staged submitted providers, as submitted."""
-    return intake.stage_claim_providers(_numbered(spark, snapshot_dir), AS_OF)
-
-
-@writes("stg_members")
-def stage_claim_members(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """Staged submitted members, as submitted."""
-    return intake.stage_claim_members(_numbered(spark, snapshot_dir))
+stage_claim_headers = step_query(steps.stage_claim_headers)
+stage_claim_lines = step_query(steps.stage_claim_lines)
+stage_claim_providers = step_query(steps.stage_claim_providers)
+stage_claim_members = step_query(steps.stage_claim_members)
 
 
 def rollup_claim_totals(spark: SparkSession, snapshot_dir: str) -> DataFrame:
@@ -99,17 +78,7 @@ def match_providers(spark: SparkSession, snapshot_dir: str) -> DataFrame:
         "submission_id", "n_billing", "n_servicing", "prpr_id", "match_role", "clcl_cur_sts")
 
 
-@writes("stg_lines")
-def apply_provider_match(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """The chosen provider, or status 12, on every staged line."""
-    snap = snapshot(spark, snapshot_dir)
-    numbered = intake.assign_claim_ids(snap.submissions, AS_OF)
-    choice = validation.match_providers(snap.submissions, snap.providers)
-    lines = intake.stage_claim_lines(numbered, AS_OF).select("submission_id", "cdml_seq")
-    return (lines.join(choice.select("submission_id", "prpr_id"), "submission_id")
-            .select("submission_id", "cdml_seq", "prpr_id",
-                    F.when(F.col("prpr_id").isNull(), F.lit(STATUS_PROVIDER_FAILED))
-                    .otherwise(F.lit(STATUS_SUBMITTED)).alias("cdml_cur_sts")))
+apply_provider_match = step_query(steps.apply_provider_match)
 
 
 def validate_service_dates(spark: SparkSession, snapshot_dir: str) -> DataFrame:
@@ -145,10 +114,7 @@ def cascade_status(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     return lines.select("submission_id", "cdml_seq", F.col("final_status").alias("cdml_cur_sts"))
 
 
-@writes("rejects")
-def record_rejects(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """Reject rows of the failed claims, into an empty reject table."""
-    return adjudication(spark, snapshot_dir).rejects()
+record_rejects = step_query(steps.record_rejects)
 
 
 def backfill_rejects(spark: SparkSession, snapshot_dir: str) -> DataFrame:
@@ -158,25 +124,11 @@ def backfill_rejects(spark: SparkSession, snapshot_dir: str) -> DataFrame:
         "submission_id", "clcl_id", "rjct_reas", "updt_dtm")
 
 
-@writes("claims")
-def promote_claims(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """Headers copied into core claims."""
-    return adjudication(spark, snapshot_dir).new_core_claims()
-
-
-@writes("claim_lines")
-def promote_lines(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """Lines copied into core claim lines."""
-    snap = snapshot(spark, snapshot_dir)
-    return adjudication(spark, snapshot_dir).new_core_lines(snap.claim_lines).select(
-        "submission_id", "clcl_id", "cdml_seq", "cdml_chg_amt", "cdml_from_dt", "cdml_to_dt",
-        "cdml_allow", "cdml_disallow", "cdml_disallow_excd", "prpr_id", "cdml_cur_sts")
-
-
-@writes("stg_claims")
-def purge_staging(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """Claims left in staging after promotion."""
-    return adjudication(spark, snapshot_dir).remaining_staged()
+promote_claims = step_query(steps.promote_claims)
+promote_lines = step_query(
+    steps.promote_lines, "submission_id", "clcl_id", "cdml_seq", "cdml_chg_amt", "cdml_from_dt", "cdml_to_dt",
+    "cdml_allow", "cdml_disallow", "cdml_disallow_excd", "prpr_id", "cdml_cur_sts")
+purge_staging = step_query(steps.purge_staging)
 
 
 def claim_status_summary(spark: SparkSession, snapshot_dir: str) -> DataFrame:

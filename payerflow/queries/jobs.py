@@ -8,105 +8,113 @@ returns its report read back from what it committed.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from payerflow.plans import jobs
 from payerflow.queries import intake as _intake
-from payerflow.plans.session import run_folder
-from payerflow.plans.store import TableStore
-from payerflow.queries.common import AS_OF, snapshot
+from payerflow.queries.common import AS_OF, workspace
 from payerflow.streaming import claim_intake, event_totals, recovery_stream
 from payerflow.streaming.sources import stream_table
 
 
-def workspace(spark: SparkSession, snapshot_dir: str, job: str, state_dir: str | None = None) -> jobs.Workspace:
-    return jobs.Workspace(TableStore(spark, state_dir or run_folder(spark, job)), snapshot(spark, snapshot_dir))
-
-
-def load_member_master(spark: SparkSession, snapshot_dir: str, state_dir: str | None = None) -> DataFrame:
+def load_member_master(spark: SparkSession, snapshot_dir: str, state_dir: str | None = None,
+                       as_of: datetime = AS_OF) -> DataFrame:
     """Nightly member master load and its report."""
-    return jobs.load_member_master(workspace(spark, snapshot_dir, "load_member_master", state_dir))
+    return jobs.load_member_master(workspace(spark, snapshot_dir, "load_member_master", state_dir), as_of)
 
 
-def adjudicate_submissions(spark: SparkSession, snapshot_dir: str, state_dir: str | None = None) -> DataFrame:
+def adjudicate_submissions(spark: SparkSession, snapshot_dir: str, state_dir: str | None = None,
+                           as_of: datetime = AS_OF) -> DataFrame:
     """Adjudicate the day's submissions, committing staging, core and rejects."""
     ws = workspace(spark, snapshot_dir, "adjudicate_submissions", state_dir)
-    return jobs.adjudicate_submissions(ws, AS_OF).select(
+    return jobs.adjudicate_submissions(ws, as_of).select(
         "submission_id", "clcl_id", "final_status", "meme_ck", "prpr_id", "clcl_tot_chg")
 
 
-def process_payment_requests(spark: SparkSession, snapshot_dir: str, state_dir: str | None = None) -> DataFrame:
+def process_payment_requests(spark: SparkSession, snapshot_dir: str, state_dir: str | None = None,
+                             as_of: datetime = AS_OF) -> DataFrame:
     """Daily payment run and every request's outcome."""
     ws = workspace(spark, snapshot_dir, "process_payment_requests", state_dir)
-    return jobs.process_payment_requests(ws, AS_OF).select(
+    return jobs.process_payment_requests(ws, as_of).select(
         "request_id", "clcl_id", "accepted", "new_status", "clcl_tot_payable", "acpr_type",
         "acpr_orig_amt")
 
 
-def apply_recovery_payments(spark: SparkSession, snapshot_dir: str, state_dir: str | None = None) -> DataFrame:
+def apply_recovery_payments(spark: SparkSession, snapshot_dir: str, state_dir: str | None = None,
+                            as_of: datetime = AS_OF) -> DataFrame:
     """Recovery run and every payment's outcome."""
     ws = workspace(spark, snapshot_dir, "apply_recovery_payments", state_dir)
-    return jobs.apply_recovery_payments(ws, AS_OF).select(
+    return jobs.apply_recovery_payments(ws, as_of).select(
         "payment_id", "error_code", "acpr_ref_id", "remaining_net_amt")
 
 
-def run_collection_cycle(spark: SparkSession, snapshot_dir: str, state_dir: str | None = None) -> DataFrame:
+def run_collection_cycle(spark: SparkSession, snapshot_dir: str, state_dir: str | None = None,
+                         as_of: datetime = AS_OF) -> DataFrame:
     """Daily collection run; its history events."""
     ws = workspace(spark, snapshot_dir, "run_collection_cycle", state_dir)
-    events, _letters = jobs.run_collection_cycle(ws, AS_OF)
+    events, _letters = jobs.run_collection_cycle(ws, as_of)
     return events
 
 
-def collection_event_listing(spark: SparkSession, snapshot_dir: str, state_dir: str | None = None) -> DataFrame:
+def collection_event_listing(spark: SparkSession, snapshot_dir: str, state_dir: str | None = None,
+                             as_of: datetime = AS_OF) -> DataFrame:
     """The collection history after a daily cycle and a write-off run, newest first."""
     from payerflow.operators.reports import collection_event_listing as listing
     ws = workspace(spark, snapshot_dir, "collection_event_listing", state_dir)
-    jobs.run_collection_cycle(ws, AS_OF)
-    jobs.write_off_closed_balances(ws, AS_OF)
+    jobs.run_collection_cycle(ws, as_of)
+    jobs.write_off_closed_balances(ws, as_of)
     return listing(ws.table("collection_events"))
 
 
-def write_off_closed_balances(spark: SparkSession, snapshot_dir: str, state_dir: str | None = None) -> DataFrame:
+def write_off_closed_balances(spark: SparkSession, snapshot_dir: str, state_dir: str | None = None,
+                              as_of: datetime = AS_OF) -> DataFrame:
     """Write-off run and its summary."""
     ws = workspace(spark, snapshot_dir, "write_off_closed_balances", state_dir)
-    return jobs.write_off_closed_balances(ws, AS_OF)
+    return jobs.write_off_closed_balances(ws, as_of)
 
 
-def run_claims_day(spark: SparkSession, snapshot_dir: str, state_dir: str | None = None) -> DataFrame:
+def run_claims_day(spark: SparkSession, snapshot_dir: str, state_dir: str | None = None,
+                   as_of: datetime = AS_OF) -> DataFrame:
     """One business day of all jobs, each on the state the one before left."""
     ws = workspace(spark, snapshot_dir, "run_claims_day", state_dir)
-    return jobs.run_claims_day(ws, AS_OF)
+    return jobs.run_claims_day(ws, as_of)
 
 
-def record_step_audit(spark: SparkSession, snapshot_dir: str, state_dir: str | None = None) -> DataFrame:
+def record_step_audit(spark: SparkSession, snapshot_dir: str, state_dir: str | None = None,
+                      as_of: datetime = AS_OF) -> DataFrame:
     """Step log of a business day: rows per step of each job under its run id."""
     ws = workspace(spark, snapshot_dir, "record_step_audit", state_dir)
-    jobs.run_claims_day(ws, AS_OF)
+    jobs.run_claims_day(ws, as_of)
     return ws.table("step_log")
 
 
-def stream_receivable_event_totals(spark: SparkSession, snapshot_dir: str, state_dir: str | None = None) -> DataFrame:
+def stream_receivable_event_totals(spark: SparkSession, snapshot_dir: str, state_dir: str | None = None,
+                                   as_of: datetime = AS_OF) -> DataFrame:
     """Per-receivable event totals kept by a stream over the receivable history."""
     ws = workspace(spark, snapshot_dir, "stream_receivable_event_totals", state_dir)
     events = stream_table(spark, snapshot_dir, "receivable_events")
-    event_totals.start_event_totals(events, ws.store, f"{ws.store.root}/_stream").awaitTermination()
+    event_totals.start_event_totals(events, ws.store, f"{ws.store.root}/_streams/receivable_event_totals").awaitTermination()
     return event_totals.event_totals_table(ws.store)
 
 
-def stream_recovery_payments(spark: SparkSession, snapshot_dir: str, state_dir: str | None = None) -> DataFrame:
+def stream_recovery_payments(spark: SparkSession, snapshot_dir: str, state_dir: str | None = None,
+                             as_of: datetime = AS_OF) -> DataFrame:
     """Repayments applied as a stream; outcomes once the input is read."""
     ws = workspace(spark, snapshot_dir, "stream_recovery_payments", state_dir)
     payments = stream_table(spark, snapshot_dir, "recovery_payments")
-    recovery_stream.start_recovery_stream(ws, payments, f"{ws.store.root}/_stream").awaitTermination()
+    recovery_stream.start_recovery_stream(ws, payments, f"{ws.store.root}/_streams/recovery_payments").awaitTermination()
     recovery_stream.flush(ws)
     return recovery_stream.stream_outcomes(ws)
 
 
-def stream_claim_intake(spark: SparkSession, snapshot_dir: str, state_dir: str | None = None) -> DataFrame:
+def stream_claim_intake(spark: SparkSession, snapshot_dir: str, state_dir: str | None = None,
+                        as_of: datetime = AS_OF) -> DataFrame:
     """Submissions adjudicated as a stream; decisions once the input is read."""
     ws = workspace(spark, snapshot_dir, "stream_claim_intake", state_dir)
     subs = stream_table(spark, snapshot_dir, "submissions")
-    claim_intake.start_claim_intake(ws, subs, AS_OF, f"{ws.store.root}/_stream").awaitTermination()
+    claim_intake.start_claim_intake(ws, subs, as_of, f"{ws.store.root}/_streams/claim_intake").awaitTermination()
     return claim_intake.intake_decisions(ws)
 
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payerflow.operators import payment, recovery, writeoff
-from payerflow.queries.common import AS_OF, snapshot, writes
+from payerflow.plans import steps
+from payerflow.queries.common import AS_OF, snapshot, step_query
 
 RK = ["acpr_ref_id", "acpr_type", "acpr_sub_type"]
 
@@ -35,16 +36,8 @@ def compute_payable(spark: SparkSession, snapshot_dir: str) -> DataFrame:
         "clcl_id", "tot_chg", "tot_allow", "tot_disallow", "clcl_tot_payable")
 
 
-@writes("receivables")
-def create_receivables(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """Receivables opened by the payment run."""
-    return _payments(spark, snapshot_dir).receivables
-
-
-@writes("claim_links")
-def link_claims_to_receivables(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """Claim links of the new receivables."""
-    return _payments(spark, snapshot_dir).links
+create_receivables = step_query(steps.create_receivables)
+link_claims_to_receivables = step_query(steps.link_claims_to_receivables)
 
 
 def set_payment_status(spark: SparkSession, snapshot_dir: str) -> DataFrame:
@@ -76,16 +69,8 @@ def resolve_receivables(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     return recovery.resolve_receivables(snap.recovery_payments, snap.claim_links, snap.receivables)
 
 
-@writes("receivables")
-def apply_recoveries(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """Receivables that took repayments, after the run."""
-    return _recoveries(spark, snapshot_dir).balances()
-
-
-@writes("receivable_events")
-def recovery_history(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """Recovery events of the accepted repayments."""
-    return _recoveries(spark, snapshot_dir).history()
+apply_recoveries = step_query(steps.apply_recoveries)
+recovery_history = step_query(steps.recovery_history)
 
 
 def recovery_receipts(spark: SparkSession, snapshot_dir: str) -> DataFrame:
@@ -115,22 +100,9 @@ def select_writeoffs(spark: SparkSession, snapshot_dir: str) -> DataFrame:
         *RK, "prpr_id", "acpr_net_amt", "provider_net_amt")
 
 
-@writes("receivables")
-def apply_writeoffs(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """Selected receivables after the write-off."""
-    return _write_off(spark, snapshot_dir).written_off()
-
-
-@writes("receivable_events")
-def writeoff_history(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """Write-off events."""
-    return _write_off(spark, snapshot_dir).history()
-
-
-@writes("collections")
-def close_written_off(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """Collection headers of the written-off receivables."""
-    return _write_off(spark, snapshot_dir).closed_cases()
+apply_writeoffs = step_query(steps.apply_writeoffs)
+writeoff_history = step_query(steps.writeoff_history)
+close_written_off = step_query(steps.close_written_off)
 
 
 def writeoff_summary(spark: SparkSession, snapshot_dir: str) -> DataFrame:

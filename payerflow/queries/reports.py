@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from payerflow.operators import collections as coll
 from payerflow.operators import estimates, reports
 from payerflow.queries import intake as _intake
-from payerflow.queries.common import AS_OF, snapshot, writes
+from payerflow.plans import steps
+from payerflow.queries.common import AS_OF, snapshot, step_query
 
 
 def _classes(snap):
@@ -234,10 +235,7 @@ SELECT * FROM collections ORDER BY updt_dtm DESC NULLS LAST
 """
 
 
-@writes("submission_violations")
-def check_submission_widths(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """Submitted values longer than their declared width."""
-    return reports.check_submission_widths(snapshot(spark, snapshot_dir).submissions)
+check_submission_widths = step_query(steps.check_submission_widths)
 
 
 def approx_distinct_members_per_provider(spark: SparkSession, snapshot_dir: str) -> DataFrame:

@@ -33,7 +33,7 @@ def _apply_ready(ws: Workspace, ready: DataFrame, job: str) -> None:
     """Apply ``ready`` payments in order and commit receivables, events, outcomes."""
     receivables = ws.table("receivables")
     run = recovery.apply_recoveries(ready, ws.table("claim_links"), receivables)
-    pending = ws.store.begin(job)
+    pending = ws.begin(job)
     outcomes = pending.append(_OUTCOMES, run.outcomes.select(
         "payment_id", "paid_at", "clcl_id", "prpr_id", "recov_amt", "error_code", *RK,
         "remaining_net_amt", "total_recovered_amt", "acpr_status"))
