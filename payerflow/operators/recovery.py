@@ -7,11 +7,15 @@ overpayment is refused while a later, smaller payment may still succeed, so
 the balance is a fold, not a running sum.
 
 Scale: candidate receivables are resolved once per distinct (claim,
-provider) pair.  Receivables that one pair can reach together are grouped
-into a component by label propagation over that (small) graph, and each
-component's payments are folded in order inside one task that streams its
-sorted rows in Arrow batches, keeping only the component's balances in
-memory.  A component is inherently sequential; no group is collected.
+provider) pair.  Nearly all pairs can pay one receivable only, and its payments
+are settled many at a time: while at least half of a power of two is owed, every
+payment below that half fits, so running sums tell at once how far a batch of
+payments is accepted, and each such sweep halves what is owed.  Rows stream
+through in order and only the balance is carried on, so a receivable may get any
+number of payments.
+
+Receivables that one pair can reach together are grouped into components over
+that (small) graph; their payments depend on each other and are applied one by one.
 """
 
 from __future__ import annotations
@@ -20,7 +24,10 @@ import sys
 from dataclasses import dataclass
 from decimal import Decimal
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -172,6 +179,84 @@ def _fold_batches(batches):
         yield frame
 
 
+#: Ten-thousandths in a unit of money: balances and payments are settled as whole numbers.
+_SCALE = 10_000
+#: The largest whole number that is settled; a larger payment exceeds any balance.
+_MOST = 9 * 10 ** 18
+#: Payments to one receivable from which sweeps are faster than single steps.
+_SWEEP = 50
+
+
+def accepted_payments(amounts: np.ndarray, balance: int) -> np.ndarray:
+    """Which of the payments, taken in order, fit what is still owed."""
+    accepted = np.zeros(len(amounts), bool)
+    if len(amounts) < _SWEEP:
+        for i, amount in enumerate(amounts.tolist()):
+            if amount <= balance:
+                accepted[i] = True
+                balance -= amount
+        return accepted
+    start = 0
+    while start < len(amounts) and balance > 0:
+        half = 1 << (balance.bit_length() - 1)
+        rest = amounts[start:]
+        small = rest < half
+        # What is owed before each payment, if only small ones were accepted so far.
+        owed = balance - np.cumsum(np.where(small, rest, 0)) + np.where(small, rest, 0)
+        ends = np.where(small, owed - rest < half, rest <= owed)
+        last = int(ends.argmax()) if ends.any() else len(rest) - 1
+        accepted[start: start + last + 1] = small[: last + 1]
+        if ends[last]:
+            accepted[start + last] = True
+        balance = int(owed[last]) - (int(rest[last]) if accepted[start + last] else 0)
+        start += last + 1
+    return accepted
+
+
+def _settle_batches(batches):
+    """Settle each receivable's payments; rows come sorted by receivable and time.
+
+    Adds code (0 if accepted), remaining and paid, what the run has paid so far.
+    """
+    label, owed, balance = None, 0, 0
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        names, amounts, net = batch.column("label"), batch.column("amount").to_numpy(), batch.column("net").to_numpy()
+        changed = np.flatnonzero(pc.not_equal(names[1:], names[:-1]).to_numpy(zero_copy_only=False)) + 1
+        code, remaining, paid = np.zeros(len(amounts), np.int32), np.zeros(len(amounts), np.int64), np.zeros(len(amounts), np.int64)
+        for start, end in zip([0, *changed.tolist()], [*changed.tolist(), len(amounts)]):
+            name = names[start].as_py()
+            if name != label:
+                label, owed = name, int(net[start])
+                balance = owed
+            accepted = accepted_payments(amounts[start:end], balance)
+            after = balance - np.cumsum(np.where(accepted, amounts[start:end], 0))
+            code[start:end] = np.where(accepted, 0, np.where(after > 0, 50006, 50004 if owed > 0 else 50005))
+            remaining[start:end], paid[start:end], balance = after, owed - after, int(after[-1])
+        keep = [c for c in batch.schema.names if c not in ("label", "amount", "net")]
+        yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in keep], pa.array(code), pa.array(remaining), pa.array(paid)],
+                                         names=[*keep, "code", "remaining", "paid"])
+
+
+def _settle(work: DataFrame, partitions: int) -> DataFrame:
+    """Outcomes of payments that can pay one receivable only."""
+    only = F.col("cands")[0]
+    rows = work.select("payment_id", "paid_at", "label", *[only[c].alias(c) for c in RK], only["acpr_recov_amt"].alias("recov"),
+                       F.least(F.col("recov_amt") * _SCALE, F.lit(_MOST)).cast("long").alias("amount"),
+                       (only["acpr_net_amt"] * _SCALE).cast("long").alias("net"))
+    settled = (rows.repartition(partitions, "label").sortWithinPartitions("label", "paid_at", "payment_id").drop("paid_at")
+               .mapInArrow(_settle_batches, "payment_id long, acpr_ref_id string, acpr_type string, acpr_sub_type string, "
+                           "recov decimal(19,4), code int, remaining long, paid long"))
+    accepted, cents = F.col("code") == 0, F.lit(Decimal(1) / _SCALE)
+    return settled.select(
+        "payment_id", F.when(~accepted, F.col("code")).alias("error_code"),
+        *[F.when(F.col("code") != 50004, F.col(c)).alias(c) for c in RK],
+        F.when(accepted, F.col("remaining") * cents).cast(MONEY).alias("remaining_net_amt"),
+        F.when(accepted, F.coalesce("recov", F.lit(0)) + F.col("paid") * cents).cast(MONEY).alias("total_recovered_amt"),
+        F.when(accepted, F.when(F.col("remaining") == 0, "I").otherwise("A")).alias("acpr_status"))
+
+
 @dataclass
 class RecoveryRun:
     """Lazy results of one recovery run."""
@@ -233,11 +318,14 @@ def apply_recoveries(payments: DataFrame, claim_links: DataFrame,
     work = (valid.join(cands.withColumn("rk", first_key), ["clcl_id", "prpr_id"])
             .join(labels, "rk", "left")
             .select("payment_id", "paid_at", "recov_amt", "cands",
-                    F.coalesce("label", "rk").alias("label")))
+                    F.coalesce("label", "rk").alias("label"), F.col("label").isNotNull().alias("tied")))
     n = int(payments.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    folded = (work.repartition(n, "label")
-              .sortWithinPartitions("label", "paid_at", "payment_id")
-              .mapInPandas(_fold_batches, _FOLD_SCHEMA))
+    # A balance that is not known or beyond whole numbers is left to the steps below.
+    plain = ~F.col("tied") & F.coalesce(F.abs(F.col("cands")[0]["acpr_net_amt"]) < _MOST // _SCALE, F.lit(False))
+    one_by_one = (work.where(~plain).repartition(n, "label")
+                  .sortWithinPartitions("label", "paid_at", "payment_id")
+                  .mapInPandas(_fold_batches, _FOLD_SCHEMA))
+    folded = _settle(work.where(plain), n).unionByName(one_by_one)
     base = screened.select("payment_id", "paid_at", "clcl_id", "prpr_id", "recov_amt",
                            F.col("error_code").alias("_screen"))
     outcomes = (base.join(folded, "payment_id", "left")

@@ -7,6 +7,8 @@ from decimal import Decimal
 import pyarrow.parquet as pq
 import pytest
 
+from pyspark.sql import functions as F
+
 from payerflow.operators import recovery
 from payerflow.queries import money as qm
 from payerflow.sources import schemas
@@ -124,3 +126,40 @@ def test_random_runs_match_sequential_model(spark, pays, recvs):
     got = {row.payment_id: (row.error_code, row.acpr_ref_id, row.remaining_net_amt)
            for row in recovery.apply_recoveries(p, lk, r).outcomes.collect()}
     assert got == want
+
+
+def test_many_payments_settle_like_single_steps():
+    import random
+
+    import numpy as np
+
+    from payerflow.operators.recovery import accepted_payments
+    rng = random.Random(11)
+    for _ in range(600):
+        balance = rng.choice([1, 7, 64, 1000, 10 ** 6, 8 * 10 ** 18])
+        top = max(1, int(balance * rng.choice([0.001, 0.1, 0.6, 1, 3, 50])))
+        amounts = [min(rng.randint(1, top), 9 * 10 ** 18) for _ in range(rng.choice([3, 60, 400]))]
+        left, want = balance, []
+        for amount in amounts:
+            want.append(amount <= left)
+            left -= amount if want[-1] else 0
+        assert accepted_payments(np.array(amounts, np.int64), balance).tolist() == want
+
+
+def test_one_receivable_with_very_many_payments(spark):
+    from payerflow.config import SNAPSHOT_AS_OF
+    n = 300_000
+    payments = spark.range(n, numPartitions=8).selectExpr(
+        "id AS payment_id", f"TIMESTAMP_NTZ'{SNAPSHOT_AS_OF}' + make_dt_interval(0, 0, 0, id) AS paid_at", "'c' AS clcl_id",
+        "'p' AS prpr_id", "CAST(IF(id % 3 = 0, 999999999999999.5, 0.01) AS DECIMAL(19,4)) AS recov_amt")
+    links = spark.createDataFrame([("c", "r")], "clcl_id string, acpr_ref_id string")
+    debt = spark.sql("SELECT 'r' acpr_ref_id, 'MR' acpr_type, 'M' acpr_sub_type, 'p' acpr_payee_id, 'A' acpr_sts, "
+                     "CAST(1000 AS DECIMAL(19,4)) acpr_net_amt, CAST(NULL AS DECIMAL(19,4)) acpr_recov_amt, "
+                     "CAST(1000 AS DECIMAL(19,4)) acpr_orig_amt")
+    run = recovery.apply_recoveries(payments, links, debt)
+    got = {r.error_code: (r["count"], r.last) for r in run.outcomes.groupBy("error_code").agg(
+        F.count("*").alias("count"), F.max("payment_id").alias("last")).collect()}
+    # A payment too large comes before every two small ones, and 100,000 of these pay all.
+    assert got == {None: (100_000, 149_999), 50006: (50_000, 149_997), 50004: (150_000, n - 1)}
+    assert [(float(r.acpr_net_amt), float(r.acpr_recov_amt), r.acpr_sts, r.accepted) for r in run.balances().collect()] == [
+        (0.0, 1000.0, "I", 100_000)]
