@@ -337,5 +337,37 @@ def run_days(collections: DataFrame, facts: DataFrame, first_day: datetime, days
                     F.col("s.create").alias("acpr_create_dt"), F.col("s.updt").alias("updt_dtm")))
 
 
+def letter_batches(collections: DataFrame, facts: DataFrame, first_day: datetime, days: int, claim_links: DataFrame,
+                   claims: DataFrame, providers: DataFrame, collection_events: DataFrame | None = None) -> DataFrame:
+    """The letters of ``days`` consecutive daily runs as mailings, one per day, provider and address.
+
+    Each run sees the cases as the one before left them.  A receivable counts
+    once in a mailing's amount, however many claims it has; a provider with
+    several addresses gets its letters at each.
+    """
+    base = cases(collections, facts, collection_events)
+    first = ts_lit(first_day)
+    sent_type = f"array<struct<mail_dt: date, acpr_net_amt: {MONEY.simpleString()}>>"
+
+    def advance(acc: Column, offset: Column) -> Column:
+        day = (first + F.make_dt_interval(offset)).cast(TS)
+        return _let(_day(acc["case"], _fact, day), lambda case: F.struct(case.alias("case"), F.concat(
+            acc["sent"], F.when(case["letters_today"] > 0, F.array(F.struct(
+                F.to_date(day).alias("mail_dt"), case["net"].alias("acpr_net_amt")))).otherwise(F.array()).cast(sent_type)).alias("sent")))
+
+    start = F.struct(_initial_state().alias("case"), F.array().cast(sent_type).alias("sent"))
+    sent = base.select(*RK, F.col("f_payee").alias("prpr_id"), F.aggregate(
+        F.sequence(F.lit(0), F.lit(days - 1)), start, advance)["sent"].alias("sent"))
+    linked = (claim_links.select("acpr_ref_id", "clcl_id").distinct().join(claims.select("clcl_id"), "clcl_id", "left_semi")
+              .groupBy("acpr_ref_id").agg(F.count("*").alias("letters")))
+    address = ["prpr_id", "prpr_add1", "prpr_add2", "prpr_city", "prpr_state", "prpr_cntry"]
+    homes = providers.groupBy(*address).agg(F.min("prpr_name").alias("prpr_name"))
+    return (sent.select(*RK, "prpr_id", F.inline("sent")).join(linked, "acpr_ref_id").join(homes, "prpr_id")
+            .groupBy("mail_dt", *address)
+            .agg(F.min("prpr_name").alias("prpr_name"), F.sum("letters").alias("letters"),
+                 F.sort_array(F.collect_set("acpr_ref_id")).alias("acpr_ref_ids"),
+                 F.sum("acpr_net_amt").cast(MONEY).alias("amount_due")))
+
+
 def next_day(as_of: datetime, n: int = 1) -> datetime:
     return as_of + timedelta(days=n)

@@ -12,7 +12,8 @@ from __future__ import annotations
 
 import functools
 from collections.abc import Callable
-from datetime import datetime
+from datetime import datetime, timedelta
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -96,9 +97,22 @@ def _batch_results(ws: Workspace, table: str, rows: DataFrame, key: str) -> Data
     return ws.store.read(table).join(rows.select(key), key, "left_semi")
 
 
-def log_steps(ws: Workspace, pending: Pending, sp_name: str, steps: list[tuple[str, int]], as_of: datetime) -> None:
-    """Add a job's step-log rows, under the next run id, to what it is about to commit."""
+def log_steps(ws: Workspace, pending: Pending, sp_name: str, steps: list[tuple[str, int]], as_of: datetime,
+              measured: str | None = None) -> None:
+    """Add a job's step-log rows, under the next run id, to what it is about to commit.
+
+    A job of the business day also leaves its totals: the rows of its headline
+    step, the ``amount`` of the table ``measured`` and the claims in staging.
+    """
     pending.append("step_log", step_log_rows(ws.spark, next_run_id(ws), sp_name, steps, as_of))
+    if sp_name not in DAY_JOBS:
+        return
+    staged = pending.counts.get("stg_claims", {"rows": 0})["rows"]
+    if ws.store.has("stg_claims"):
+        staged += ws.table("stg_claims").count()
+    amount = (pending.counts[measured]["amount"] or Decimal(0)) if measured else None
+    pending.append("job_totals", ws.spark.createDataFrame(
+        [(as_of.date(), sp_name, dict(steps)[_HEADLINE_STEP[sp_name]], amount, staged)], schemas.JOB_TOTALS))
 
 
 def logs_failure(job):
@@ -198,12 +212,12 @@ def adjudicate_submissions(ws: Workspace, as_of: datetime, submissions: DataFram
     new_rejects = check_rejects.unionByName(adj.backfill_rejects(rejects_so_far))
     for name, rows in errored_staging(adj).items():
         pending.append(name, _not_yet_in(ws, name, rows, "clcl_id"))
-    pending.append("claims", _conform(adj.new_core_claims(), "claims"))
+    pending.append("claims", _conform(adj.new_core_claims(), "claims"), amount=F.sum("clcl_tot_chg"))
     pending.append("claim_lines", _conform(adj.new_core_lines(claim_lines), "claim_lines"))
     pending.append("rejects", _conform(new_rejects, "rejects"))
     steps = [("claims submitted", decisions), ("claims promoted", "claims"), ("lines promoted", "claim_lines"),
              ("rejects written", "rejects"), ("claims left in staging", "stg_claims")]
-    log_steps(ws, pending, "adjudicate_submissions", [(text, pending.counts[t]["rows"]) for text, t in steps], as_of)
+    log_steps(ws, pending, "adjudicate_submissions", [(text, pending.counts[t]["rows"]) for text, t in steps], as_of, "claims")
     pending.publish()
     return _batch_results(ws, decisions, batch, "submission_id")
 
@@ -221,19 +235,20 @@ def process_payment_requests(ws: Workspace, as_of: datetime,
     planned = payment.run_payments(reqs, claims, claim_lines, as_of)
     pending = ws.begin(day_job("process_payment_requests", as_of))
     # The per-claim totals feed every output; write them once and reuse them.
-    totals = pending.append("payment_totals", planned.totals)
+    totals = pending.append("payment_totals", planned.totals, amount=F.sum("clcl_tot_payable"))
     run = payment.PaymentRun(planned.screened, planned.priced, totals,
                              payment.create_receivables(totals, as_of),
                              payment.link_claims_to_receivables(totals, as_of), as_of)
-    outcomes = pending.append("payment_outcomes", run.outcomes(), accepted=F.col("accepted"))
-    pending.replace("claims", _conform(run.next_claims(claims), "claims"))
-    pending.replace("claim_lines", _conform(run.next_claim_lines(claim_lines), "claim_lines"))
+    outcomes = pending.append("payment_outcomes", run.outcomes(), accepted=F.count_if("accepted"))
+    if pending.counts["payment_totals"]["rows"]:
+        pending.replace("claims", _conform(run.next_claims(claims), "claims"))
+        pending.replace("claim_lines", _conform(run.next_claim_lines(claim_lines), "claim_lines"))
     pending.append("receivables", _conform(run.receivables, "receivables"))
     pending.append("claim_links", _conform(run.links, "claim_links"))
     counts = pending.counts
     log_steps(ws, pending, "process_payment_requests", [
         ("requests read", counts["payment_outcomes"]["rows"]), ("requests accepted", counts["payment_outcomes"]["accepted"]),
-        ("receivables opened", counts["receivables"]["rows"])], as_of)
+        ("receivables opened", counts["receivables"]["rows"])], as_of, "payment_totals")
     pending.publish()
     return outcomes
 
@@ -252,14 +267,16 @@ def apply_recovery_payments(ws: Workspace, as_of: datetime,
     receivables = ws.table("receivables")
     run = recovery.apply_recoveries(pays, ws.table("claim_links"), receivables)
     pending = ws.begin(day_job("apply_recovery_payments", as_of))
-    outcomes = pending.append("recovery_outcomes", run.outcomes, refused=F.col("error_code").isNotNull())
+    outcomes = pending.append("recovery_outcomes", run.outcomes,
+                              refused=F.count_if(F.col("error_code").isNotNull()),
+                              amount=F.sum(F.when(F.col("error_code").isNull(), F.col("recov_amt"))))
     done = recovery.RecoveryRun(outcomes, receivables)
     pending.replace("receivables", _conform(done.next_receivables(), "receivables"))
     pending.append("receivable_events", _conform(done.history(), "receivable_events"))
     counts = pending.counts
     log_steps(ws, pending, "apply_recovery_payments", [
         ("payments read", counts["recovery_outcomes"]["rows"]), ("payments accepted", counts["receivable_events"]["rows"]),
-        ("payments refused", counts["recovery_outcomes"]["refused"])], as_of)
+        ("payments refused", counts["recovery_outcomes"]["refused"])], as_of, "recovery_outcomes")
     pending.publish()
     return _batch_results(ws, "recovery_outcomes", batch, "payment_id")
 
@@ -295,13 +312,13 @@ def write_off_closed_balances(ws: Workspace, as_of: datetime) -> DataFrame:
     receivables, collections = ws.table("receivables"), ws.table("collections")
     plan = writeoff.plan_write_off(receivables, collections, as_of)
     pending = ws.begin(day_job("write_off_closed_balances", as_of))
-    run = writeoff.WriteOffRun(pending.append("write_offs", plan.selected), as_of)
+    run = writeoff.WriteOffRun(pending.append("write_offs", plan.selected, amount=F.sum("acpr_net_amt")), as_of)
     pending.replace("receivables", _conform(run.next_receivables(receivables), "receivables"))
     pending.replace("collections", _conform(run.next_collections(collections), "collections"))
     pending.append("receivable_events", _conform(run.history(), "receivable_events"))
     pending.append("collection_events", _conform(run.case_events(ws.table("collection_events")), "collection_events"))
     log_steps(ws, pending, "write_off_closed_balances",
-              [("receivables written off", pending.counts["write_offs"]["rows"])], as_of)
+              [("receivables written off", pending.counts["write_offs"]["rows"])], as_of, "write_offs")
     pending.publish()
     return run.summary()
 
@@ -326,6 +343,36 @@ def run_claims_day(ws: Workspace, as_of: datetime) -> DataFrame:
     return ws.spark.createDataFrame([(j, counts[j]) for j in DAY_JOBS], "job string, rows bigint")
 
 
+def run_claims_week(ws: Workspace, first_day: datetime, days: int = 7) -> DataFrame:
+    """Business days in a row, each on the state that the day before left.
+
+    A day takes the submissions received and the repayments paid on it; what is
+    older comes on the first day, what is younger or has no arrival on the
+    last.  Payment requests all come on the first day.  A restart resumes at
+    the first job not committed.  Returns one row per day and job: business_dt,
+    job, rows, amount (charge promoted, payable set, repaid or written off) and
+    staged_claims (in staging after the job).
+    """
+    given = ws.snapshot
+    last_day = first_day + timedelta(days=days - 1)
+
+    def day_of(moment):
+        day = F.coalesce(F.to_date(moment), F.lit(last_day.date()))
+        return F.greatest(F.lit(first_day.date()), F.least(day, F.lit(last_day.date())))
+
+    submissions = given.submissions.join(given.submission_arrivals, "submission_id", "left").withColumn("day", day_of("received_at"))
+    payments = given.recovery_payments.withColumn("day", day_of("paid_at"))
+    requests = given.payment_requests
+    for n in range(days):
+        as_of = first_day + timedelta(days=n)
+        today = F.col("day") == F.lit(as_of.date())
+        run_claims_day(Workspace(ws.store, given.with_tables(
+            submissions=submissions.where(today).select(*given.submissions.columns),
+            recovery_payments=payments.where(today).drop("day"),
+            payment_requests=requests if n == 0 else requests.limit(0))), as_of)
+    return ws.store.read("job_totals").where(F.col("business_dt").between(first_day.date(), last_day.date()))
+
+
 def _run_day_job(ws: Workspace, job: str, as_of: datetime) -> None:
     {"adjudicate_submissions": adjudicate_submissions, "process_payment_requests": process_payment_requests,
      "apply_recovery_payments": apply_recovery_payments, "run_collection_cycle": run_collection_cycle,

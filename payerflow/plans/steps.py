@@ -19,6 +19,7 @@ from payerflow.config import STATUS_PROVIDER_FAILED, STATUS_SUBMITTED
 from payerflow.functions.columns import ts_lit
 from payerflow.operators import collections as coll
 from payerflow.operators import intake, payment, recovery, reports, validation, writeoff
+from payerflow.operators.publishing import claim_documents
 from payerflow.plans.adjudication import Adjudication, adjudicate
 from payerflow.plans.jobs import (Workspace, _batch_results, _conform, _not_yet_in, day_job, errored_staging,
                                   logs_failure, member_master, numbered_submissions)
@@ -174,6 +175,17 @@ def check_submission_widths(ws: Workspace, as_of: datetime) -> DataFrame:
                      change=lambda pending, new: pending.append("submission_violations", new))
 
 
+@logs_failure
+def publish_claim_documents(ws: Workspace, as_of: datetime) -> DataFrame:
+    """Write every core claim as one nested record to a table that other systems read."""
+    documents = claim_documents(*[ws.table(t) for t in (
+        "claims", "claim_lines", "claim_links", "receivables", "receivable_events", "collections")])
+    pending = ws.begin(day_job("publish_claim_documents", as_of))
+    written = pending.replace("claim_documents", documents)
+    pending.publish()
+    return written
+
+
 # Payment and repayments
 
 def _payments(ws: Workspace, as_of: datetime) -> payment.PaymentRun:

@@ -122,29 +122,29 @@ class Pending:
         self.store, self.job, self.version, self.snapshot = store, job, version, snapshot
         self.attempt = uuid.uuid4().hex
         self.entries: list[tuple] = []
-        #: Per table written: its rows and any other counts asked for, taken while writing.
-        self.counts: dict[str, dict[str, int]] = {}
+        #: Per table written: its rows and any other measures asked for, taken while writing.
+        self.counts: dict[str, dict] = {}
 
-    def _write(self, name: str, mode: str, df: DataFrame, counts: dict[str, Column]) -> DataFrame:
+    def _write(self, name: str, mode: str, df: DataFrame, measures: dict[str, Column]) -> DataFrame:
         path = f"{self.store.root}/{name}/v{self.version:06d}-{mode}-{self.attempt}"
         seen = Observation()
-        observed = df.observe(seen, F.count(F.lit(1)).alias("rows"), *[F.count_if(c).alias(n) for n, c in counts.items()])
+        observed = df.observe(seen, F.count(F.lit(1)).alias("rows"), *[m.alias(n) for n, m in measures.items()])
         observed.write.mode("errorifexists").parquet(path)
         self.counts[name] = seen.get
         self.entries.append((self.version, name, mode, path, self.job))
         return self.store.spark.read.schema(df.schema).parquet(path)
 
-    def replace(self, name: str, df: DataFrame, **counts: Column) -> DataFrame:
+    def replace(self, name: str, df: DataFrame, **measures: Column) -> DataFrame:
         """Write the next full version of ``name``; returns it as written."""
-        return self._write(name, "replace", df, counts)
+        return self._write(name, "replace", df, measures)
 
-    def append(self, name: str, df: DataFrame, **counts: Column) -> DataFrame:
+    def append(self, name: str, df: DataFrame, **measures: Column) -> DataFrame:
         """Write rows to add to ``name``; returns them as written.
 
-        ``counts`` are conditions whose rows are counted on the way.
+        ``measures`` are aggregates of the rows that are taken on the way.
         """
         self._keep_base(name)
-        return self._write(name, "append", df, counts)
+        return self._write(name, "append", df, measures)
 
     def _keep_base(self, name: str) -> None:
         """Commit the table's rows in the snapshot, if this is the first addition to them."""

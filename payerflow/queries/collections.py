@@ -61,6 +61,13 @@ def run_collection_days(spark: SparkSession, snapshot_dir: str) -> DataFrame:
         *RK, "status", "last_ltr_dt", "acpr_net_amt", "letters")
 
 
+def collection_letter_batches(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """Fourteen days' letters as one mailing per day, provider and address."""
+    snap = snapshot(spark, snapshot_dir)
+    return coll.letter_batches(snap.collections, _facts(snap), AS_OF, 14, snap.claim_links, snap.claims, snap.providers,
+                               snap.collection_events)
+
+
 # SQL statements of one collection cycle on 2026-01-01 with an empty
 # collection history, over the snapshot tables under their own names
 # (DuckDB dialect).  Each step reads the state the one before left.

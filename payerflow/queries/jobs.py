@@ -82,6 +82,12 @@ def run_claims_day(spark: SparkSession, snapshot_dir: str, state_dir: str | None
     return jobs.run_claims_day(ws, as_of)
 
 
+def run_claims_week(spark: SparkSession, snapshot_dir: str, state_dir: str | None = None,
+                    as_of: datetime = AS_OF) -> DataFrame:
+    """Seven business days from ``as_of`` on in one store, with the totals of every job."""
+    return jobs.run_claims_week(workspace(spark, snapshot_dir, "run_claims_week", state_dir), as_of)
+
+
 def record_step_audit(spark: SparkSession, snapshot_dir: str, state_dir: str | None = None,
                       as_of: datetime = AS_OF) -> DataFrame:
     """Step log of a business day: rows per step of each job under its run id."""

@@ -105,6 +105,9 @@ STEP_LOG = _schema(
     ("run_id", T.IntegerType()), ("job_id", S), ("sp_name", S), ("step_id", T.IntegerType()),
     ("step_desc", S), ("status", S), ("step_dtm", TS), ("rows_processed", T.LongType()))
 
+JOB_TOTALS = _schema(
+    ("business_dt", T.DateType()), ("job", S), ("rows", T.LongType()), ("amount", MONEY), ("staged_claims", T.LongType()))
+
 ERROR_LOG = _schema(
     ("run_id", T.IntegerType()), ("job_id", S), ("sp_name", S), ("step_id", T.IntegerType()),
     ("user_def_msg", S), ("sys_def_msg", S), ("err_dtm", TS))
@@ -153,4 +156,5 @@ STATE_TABLES = {
     "collection_events": COLLECTION_EVENTS,
     "step_log": STEP_LOG,
     "error_log": ERROR_LOG,
+    "job_totals": JOB_TOTALS,
 }

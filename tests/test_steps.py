@@ -135,3 +135,31 @@ def test_streams_share_a_store(spark):
     assert qj.stream_recovery_payments(spark, folder, state).count() == spark.read.parquet(
         f"{folder}/recovery_payments.parquet").count()
     assert qj.stream_receivable_event_totals(spark, folder, state).count() == totals > 0
+
+
+def test_interrupted_week_ends_like_one_without_a_stop(spark, monkeypatch):
+    full = Snapshot(spark, _folder("sf0.001"))
+    stopped, whole = (_workspace(spark, full) for _ in range(2))
+    cycle, calls = jobs.run_collection_cycle, []
+
+    def stop_once(ws, as_of):
+        calls.append(as_of)
+        if len(calls) == 2:
+            raise RuntimeError("made-up stop")
+        return cycle(ws, as_of)
+
+    monkeypatch.setattr(jobs, "run_collection_cycle", stop_once)
+    with pytest.raises(RuntimeError):
+        jobs.run_claims_week(stopped, SNAPSHOT_AS_OF, days=3)
+    week = jobs.run_claims_week(stopped, SNAPSHOT_AS_OF, days=3).orderBy("business_dt").collect()
+    monkeypatch.undo()
+    assert sorted(map(repr, week)) == sorted(map(repr, jobs.run_claims_week(whole, SNAPSHOT_AS_OF, days=3).collect()))
+    _same_tables(stopped, whole, ["claims", "receivables", "collections", "collection_events", "stg_claims", "rejects"])
+    assert [(r.business_dt, r.job) for r in week] and len(week) == 15
+    decided = whole.table("adjudication_decisions")
+    assert decided.count() == full.submissions.count()
+    promoted = decided.where("final_status = '01' AND NOT in_core").agg(F.sum("clcl_tot_chg")).first()[0]
+    assert sum(r.amount for r in week if r.job == "adjudicate_submissions") == promoted
+    assert week[-1].staged_claims == decided.where("final_status = '15'").count()
+    numbers = sorted(int(r.clcl_id[3:]) for r in decided.select("clcl_id").collect())
+    assert numbers == list(range(1, len(numbers) + 1))
