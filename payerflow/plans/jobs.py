@@ -26,7 +26,7 @@ from payerflow.operators import intake, payment, recovery, writeoff
 from payerflow.plans.adjudication import Adjudication, adjudicate
 from payerflow.plans.store import Pending, TableStore
 from payerflow.sources import schemas
-from payerflow.sources.tables import Snapshot
+from payerflow.sources.tables import Snapshot, read_feed_lines
 
 JOB_ID = "CLCL_PROCESSING"
 
@@ -129,6 +129,22 @@ def logs_failure(job):
     return run
 
 
+@logs_failure
+def load_member_feed(ws: Workspace, as_of: datetime, path: str) -> DataFrame:
+    """Load a delimited feed into the member feed table; returns the lines set aside in ``feed_quarantine``.
+
+    The feed replaces the one before; malformed lines are kept from every load.
+    """
+    rows, malformed = read_feed_lines(ws.spark, path)
+    pending = ws.begin(day_job("load_member_feed", as_of))
+    pending.replace("person_raw", rows)
+    aside = pending.append("feed_quarantine", malformed)
+    log_steps(ws, pending, "load_member_feed", [("feed lines loaded", pending.counts["person_raw"]["rows"]),
+                                                ("lines set aside", pending.counts["feed_quarantine"]["rows"])], as_of)
+    pending.publish()
+    return aside
+
+
 @logs_failure
 def load_member_master(ws: Workspace, as_of: datetime | None = None, person_raw: DataFrame | None = None) -> DataFrame:
     """Replace the member master with one built from the feed.

@@ -8,6 +8,7 @@ columns a plan asks for.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from payerflow.sources import schemas
 
@@ -45,6 +46,27 @@ def read_person_feed(spark: SparkSession, path: str, fmt: str | None = None) ->
     return reader.parquet(path)
 
 
+def read_feed_lines(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """Read a delimited member feed: (its rows, its malformed lines).
+
+    A line ends at a line feed only and every comma separates fields; quotes
+    mean nothing.  It is well formed if it has all the feed's fields and starts
+    with a 64-bit integer.  Other lines come back whole with a reason: FIELDS
+    for a wrong number of fields, else ID.  Header and empty lines are left
+    out; an empty field is NULL.
+    """
+    names = schemas.PERSON_RAW.fieldNames()
+    lines = spark.read.option("lineSep", "\n").text(path).where(~F.col("value").isin("", ",".join(names)))
+    # A minus limit keeps empty fields at the end.
+    parsed = lines.select("value", F.split("value", ",", -1).alias("fields"))
+    number = F.when(F.col("fields")[0].rlike(r"\A-?[0-9]+\z"), F.col("fields")[0]).try_cast("long")
+    checked = parsed.select("value", "fields", F.when(F.size("fields") != len(names), "FIELDS")
+                            .when(number.isNull(), "ID").alias("reason"))
+    rows = checked.where("reason IS NULL").select(
+        *[F.nullif(F.col("fields")[i], F.lit("")).cast(f.dataType).alias(f.name) for i, f in enumerate(schemas.PERSON_RAW.fields)])
+    return rows, checked.where("reason IS NOT NULL").select(F.col("value").alias("line"), "reason")
+
+
 class Snapshot:
     """Lazy access to the tables of one snapshot folder.
 
