@@ -29,9 +29,10 @@ from pyspark.sql import functions as F
 WORDS = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
          r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 
-#: Encoded words that a worker remembers, and words of a text handled at once.
+#: Encoded words that a worker remembers, words of a text handled at once, and texts whose ids are held at once.
 _REMEMBERED = 500_000
 _WORDS_AT_ONCE = 200_000
+_ROWS_OF_IDS = 500
 #: Longer words are merged one by one, in fewer steps for their length.
 _SHORT = 48
 _NEVER = np.iinfo(np.int64).max
@@ -324,15 +325,18 @@ def _id_batches(shared):
     def run(batches):
         encoder = BytePairEncoder(shared.value)
         known = shared.value.setdefault("known ids", {})
-        for batch in batches:
-            texts = batch.column("text")
+        # The ids of few texts at a time: a worker shares its machine's memory with others.
+        for rows in (batch.slice(at, _ROWS_OF_IDS) for batch in batches for at in range(0, batch.num_rows, _ROWS_OF_IDS)):
+            if len(known) > _REMEMBERED // 2:
+                known.clear()
+            texts = rows.column("text")
             codes = list(_coded_rows(texts, encoder, known, keep_ids=True))
             sizes = np.array([0] + [code.n_tokens for code in codes], np.int64)
             ids = np.frombuffer(b"".join(part for code in codes for part in code.kept), "<u4").astype(np.int32)
             same = [code.row()[2] == hashlib.sha256((text.as_py() or "").encode()).hexdigest()
                     for code, text in zip(codes, texts)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.ListArray.from_arrays(np.cumsum(sizes).astype(np.int32), ids),
+                [rows.column("doc_id"), pa.ListArray.from_arrays(np.cumsum(sizes).astype(np.int32), ids),
                  pa.array(same, pa.bool_())], names=["doc_id", "token_ids", "decodes_exactly"])
     return run
 
