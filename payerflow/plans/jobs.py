@@ -18,7 +18,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payerflow.config import STATUS_CORE, STATUS_ERRORED
+from payerflow.config import STATUS_ERRORED
 from payerflow.functions.columns import ts_lit
 from payerflow.operators import collections as coll
 from payerflow.operators import members as member_ops

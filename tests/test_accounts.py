@@ -5,8 +5,6 @@ import os
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
-from pyspark.sql import functions as F
-
 from payerflow.config import SNAPSHOT_AS_OF
 from payerflow.operators import accounts, collections as coll
 from payerflow.operators.publishing import claim_documents

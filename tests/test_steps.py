@@ -13,7 +13,6 @@ from payerflow.plans.store import TableStore
 from payerflow.queries import collections as qc
 from payerflow.queries import intake as qi
 from payerflow.queries import jobs as qj
-from payerflow.queries import money as qm
 from payerflow.sources.tables import Snapshot
 
 NEXT_DAY = SNAPSHOT_AS_OF + timedelta(days=1)
