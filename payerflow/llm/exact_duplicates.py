@@ -3,12 +3,13 @@
 The index has one entry per distinct text, placed by the leading bits of the
 text's 64-bit hash.  Its directory starts as one bucket and doubles: a bucket
 with more entries than it may hold is split by one more bit, and so on until
-all fit.  The entries are written with each task owning whole buckets, so a
-later batch of documents can be looked up one key range at a time.
+all fit.  Every row is sent to its bucket through the directory, and duplicates
+are found there: a bucket belongs to one task at a time, which owns its range of
+hashes.  Different texts with the same hash form a chain, whose links are told
+apart by the bytes of their SHA-256 digests.
 
-Texts are aggregated before they are moved, so thousands of copies of one text
-reach its bucket as a few rows.  Different texts with the same hash form a
-chain: they are told apart by comparing their bytes.
+A stored index can be extended: a later batch of documents is matched against
+the entries alone, without the texts that came before.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from payerflow.plans.session import store_and_reread
 #: Entries that one bucket of the index may hold.
 BUCKET_ENTRIES = 50_000
 _DEEPEST = 24
+#: Stands for a missing doc_id, so that rows with one come first.
 _NO_ID = (1 << 63) - 1
 
 
@@ -29,23 +31,32 @@ def normalised(text: str):
     return F.regexp_replace(F.coalesce(F.col(text), F.lit("")), r"[\x20\x09-\x0D]+", " ")
 
 
-def _entries(docs: DataFrame, *carried) -> DataFrame:
-    """One row per distinct text; grouping by the text itself compares the bytes."""
+def _keyed(docs: DataFrame, *carried) -> DataFrame:
+    """Every row's place in the index: text_hash, text_sha256 and keep_id, its own id."""
     text = normalised("text")
-    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text).alias("text_hash"),
-                        text.alias("plain_text"), *carried)
-            .groupBy("text_hash", "plain_text"))
+    return docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("keep_id"),
+                       F.xxhash64(text).alias("text_hash"), F.sha2(text, 256).alias("text_sha256"), *carried)
 
 
-def bucket_directory(entries: DataFrame, capacity: int = BUCKET_ENTRIES) -> DataFrame:
+def leaf_of(depth: int):
+    """The leading ``depth`` bits of a row's hash."""
+    return F.shiftrightunsigned("text_hash", 64 - depth) if depth else F.lit(0).cast("long")
+
+
+def directory_depth(n_rows: int, capacity: int) -> int:
+    """Bits at which even crowded hashes fit their buckets."""
+    return min(_DEEPEST, (n_rows // capacity).bit_length() + 2)
+
+
+def bucket_directory(rows: DataFrame, deepest: int, capacity: int = BUCKET_ENTRIES) -> DataFrame:
     """Which bucket holds which hashes: (leaf, depth, bucket, n_entries).
 
-    ``leaf`` is the leading bits of a hash at the directory's full depth, and
-    ``bucket`` the first ``depth`` of those bits.  The directory has a few
-    rows per ``capacity`` entries.
+    ``leaf`` is the leading ``deepest`` bits of a hash, and ``bucket`` the first
+    ``depth`` of those bits.  Copies of a text take one entry, so entries are
+    estimated by counting distinct hashes.  The directory has a few rows per
+    ``capacity`` entries.
     """
-    deepest = min(_DEEPEST, (entries.count() // capacity).bit_length() + 2)
-    leaves = entries.groupBy(leaf_of(deepest).alias("leaf")).agg(F.count("*").alias("n"))
+    leaves = rows.groupBy(leaf_of(deepest).alias("leaf")).agg(F.approx_count_distinct("text_hash").alias("n"))
     # Every leaf counts towards the bucket it would be in at each depth.
     chain = leaves.select("leaf", "n", F.explode(F.sequence(F.lit(0), F.lit(deepest))).alias("depth")).withColumn(
         "bucket", F.expr(f"shiftright(leaf, {deepest} - depth)"))
@@ -55,29 +66,35 @@ def bucket_directory(entries: DataFrame, capacity: int = BUCKET_ENTRIES) -> Data
             .agg(F.min(F.struct("depth", "bucket", "n_entries")).alias("b")).select("leaf", "b.*"))
 
 
-def leaf_of(depth: int):
-    return F.shiftrightunsigned("text_hash", 64 - depth)
+def _stored_hashes(docs: DataFrame) -> DataFrame:
+    """The documents' places, written down so that the texts are read and hashed once."""
+    return store_and_reread(_keyed(docs), "text-hashes")
 
 
-def build_index(docs: DataFrame, capacity: int = BUCKET_ENTRIES) -> DataFrame:
-    """Write the index of ``docs`` and return it.
+def build_index(docs: DataFrame, capacity: int = BUCKET_ENTRIES, stored: DataFrame | None = None) -> DataFrame:
+    """Write the index of ``docs``, on top of a ``stored`` one if given, and return it.
 
-    Entries: text_hash, text_sha256 (of the normalised text), keep_id
-    (smallest doc_id with that text), group_size, and the depth and number of
-    the bucket that holds them.
+    Entries: depth and number of the bucket, text_hash, text_sha256 (of the
+    normalised text), keep_id (smallest doc_id with that text; the largest long
+    if no row has one) and group_size.
     """
-    entries = store_and_reread(
-        _entries(docs).agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-        .select("text_hash", F.sha2("plain_text", 256).alias("text_sha256"), "keep_id", "group_size"),
-        "text-entries")
-    deepest = min(_DEEPEST, (entries.count() // capacity).bit_length() + 2)
-    placed = (entries.withColumn("leaf", leaf_of(deepest))
-              .join(bucket_directory(entries, capacity).drop("n_entries"), "leaf").drop("leaf"))
-    return store_and_reread(placed.repartition("depth", "bucket").sortWithinPartitions("bucket", "text_hash"),
+    return _index_of(_stored_hashes(docs), capacity, stored)
+
+
+def _index_of(hashes: DataFrame, capacity: int, stored: DataFrame | None) -> DataFrame:
+    rows = hashes.withColumn("group_size", F.lit(1).cast("long"))
+    if stored is not None:
+        rows = rows.unionByName(stored.select(rows.columns))
+    deepest = directory_depth(rows.count(), capacity)
+    directory = store_and_reread(bucket_directory(rows, deepest, capacity).drop("n_entries"), "text-directory")
+    entries = (rows.withColumn("leaf", leaf_of(deepest)).join(directory, "leaf")
+               .groupBy("depth", "bucket", "text_hash", "text_sha256")
+               .agg(F.min("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size")))
+    return store_and_reread(entries.repartition("depth", "bucket").sortWithinPartitions("depth", "bucket", "text_hash"),
                             "text-index")
 
 
-def exact_duplicates(docs: DataFrame, capacity: int = BUCKET_ENTRIES) -> DataFrame:
+def exact_duplicates(docs: DataFrame, capacity: int = BUCKET_ENTRIES, stored: DataFrame | None = None) -> DataFrame:
     """Find for every document the one that stays of those with the same text.
 
     Texts are the same when they are identical after each run of ASCII white
@@ -86,27 +103,27 @@ def exact_duplicates(docs: DataFrame, capacity: int = BUCKET_ENTRIES) -> DataFra
 
     Returns one row per input row: doc_id, keep_id (smallest doc_id with that
     text), group_size (rows with that text), kept (doc_id equals keep_id) and
-    text_sha256 of the normalised text.  Rows that repeat a doc_id with the
+    text_sha256 of the normalised text.  With a ``stored`` index, the documents
+    it was built from count too.  Rows that repeat a doc_id with the
     same text share its decision; a row without doc_id is kept only if no row
     with that text has one.  Columns other than doc_id and text are ignored,
     and an empty table gives an empty result.
     """
-    text = normalised("text")
-    keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text).alias("text_hash"),
-                        F.sha2(text, 256).alias("text_sha256"))
-    index = build_index(docs, capacity).drop("depth", "bucket")
-    return keyed.join(index, ["text_hash", "text_sha256"]).select(
-        "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
-        "text_sha256")
+    hashes = _stored_hashes(docs)
+    index = _index_of(hashes, capacity, stored).drop("depth", "bucket")
+    return hashes.withColumnRenamed("keep_id", "own_id").join(index, ["text_hash", "text_sha256"]).select(
+        F.expr(f"nullif(own_id, {_NO_ID})").alias("doc_id"), F.expr(f"nullif(keep_id, {_NO_ID})").alias("keep_id"),
+        "group_size", (F.col("own_id") == F.col("keep_id")).alias("kept"), "text_sha256")
 
 
-def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
+def drop_exact_duplicates(docs: DataFrame, capacity: int = BUCKET_ENTRIES) -> DataFrame:
     """The documents with one row for each distinct text, all columns kept.
 
-    The row with the smallest doc_id stays (of repeated rows, one), as in
-    :func:`exact_duplicates`.
+    The row with the smallest doc_id stays (of repeated rows, one), as the
+    index of :func:`build_index` has it.
     """
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document_row")
-    return (_entries(docs, row)
-            .agg(F.min_by("document_row", F.coalesce("doc_id", F.lit(_NO_ID))).alias("document_row"))
-            .select("document_row.*"))
+    # Ids are part of the key, so thousands of copies of one text don't meet in one task.
+    key = ["keep_id", "text_hash", "text_sha256"]
+    return (_keyed(docs, row).join(build_index(docs, capacity).select(key), key, "left_semi")
+            .dropDuplicates(key).select("document_row.*"))

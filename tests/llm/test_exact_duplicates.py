@@ -4,7 +4,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from payerflow.llm.exact_duplicates import bucket_directory, drop_exact_duplicates, exact_duplicates
+from payerflow.llm.exact_duplicates import bucket_directory, build_index, drop_exact_duplicates, exact_duplicates
 
 from .corpus import ODD_TEXTS, sentence
 
@@ -42,13 +42,33 @@ def test_repeated_rows_and_missing_ids(spark):
     assert left == sorted([(4, "a b"), (None, "c"), (1, None)], key=repr)
 
 
+def test_later_batch_is_matched_against_the_stored_index(spark):
+    rng = random.Random(5)
+    pool = [sentence(rng, 3) for _ in range(60)]
+    rows = [(i, rng.choice(pool)) for i in rng.sample(range(1000), 200)]
+    first, second = (spark.createDataFrame(part, "doc_id long, text string") for part in (rows[:120], rows[120:]))
+    # Only the entries of the first batch are at hand, none of its texts.
+    stored = build_index(first, capacity=10)
+    assert "text" not in stored.columns
+    later = {doc for doc, _ in rows[120:]}
+    assert sorted(tuple(r) for r in exact_duplicates(second, 10, stored).collect()) == [r for r in _expected(rows) if r[0] in later]
+
+
+def test_buckets_hold_what_they_may_and_belong_to_one_task(spark):
+    docs = spark.range(3000).selectExpr("id AS doc_id", "'t' || (id % 2000) AS text")
+    index = build_index(docs, capacity=100).withColumn("task", F.input_file_name())
+    buckets = index.groupBy("depth", "bucket").agg(F.count("*").alias("n"), F.countDistinct("task").alias("tasks")).collect()
+    assert sum(b.n for b in buckets) == 2000 and len(buckets) > 20
+    assert all(b.n < 130 and b.tasks == 1 for b in buckets)
+
+
 def test_directory_splits_only_full_buckets(spark):
     # Half of the made-up hashes start with 0000, so that corner is split more often.
     hashes = spark.range(4000).select(F.xxhash64("id").alias("h"), "id").select(
         F.when(F.col("id") % 2 == 0, F.shiftrightunsigned("h", 4)).otherwise(F.col("h")).alias("text_hash"))
-    directory = bucket_directory(hashes, capacity=400)
+    directory = bucket_directory(hashes, 8, capacity=400)
     buckets = {(r.depth, r.bucket): r.n_entries for r in directory.collect()}
-    assert sum(buckets.values()) == 4000
+    assert 3600 < sum(buckets.values()) < 4400
     deepest = max(d for d, _ in buckets)
     assert all(n <= 400 or d == deepest for (d, _), n in buckets.items())
     assert len({d for d, _ in buckets}) > 1
