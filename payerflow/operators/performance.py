@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from payerflow.config import REJECT_TEXT
@@ -27,6 +27,27 @@ def claim_rejection_trends(decisions: DataFrame, arrivals: DataFrame) -> DataFra
         "submission_day", "rjct_reas", "rejects", "submissions", (F.col("rejects") / F.col("submissions")).alias("share"))
 
 
+def repeat_reject_providers(decisions: DataFrame, arrivals: DataFrame, submissions: DataFrame) -> DataFrame:
+    """Billing providers with submissions rejected for one reason on several days.
+
+    A provider is the NPI as submitted, so those missing from the master
+    count too.  A submission counts once under each NPI that it names, and not
+    at all without an arrival.
+    """
+    billing = F.filter("providers", lambda p: p["clpr_type"] == "85")
+    named = (submissions.select("submission_id", F.explode(billing).alias("p"))
+             .select("submission_id", F.upper(F.rtrim("p.clpr_npi")).alias("npi")).where("npi <> ''").distinct())
+    reason = F.coalesce(*[F.when(F.col("final_status") == status, text) for status, text in REJECT_TEXT.items()])
+    days = (decisions.select("submission_id", reason.alias("rjct_reas"))
+            .join(arrivals.where("received_at IS NOT NULL"), "submission_id").join(named, "submission_id")
+            .groupBy("npi", "rjct_reas", F.to_date("received_at").alias("day")).agg(F.count("*").alias("n")))
+    reasons = days.groupBy("npi", "rjct_reas").agg(
+        F.count("*").alias("reject_days"), F.min("day").alias("first_day"), F.max("day").alias("last_day"),
+        F.sum("n").alias("rejects"))
+    return reasons.withColumn("submissions", F.sum("rejects").over(Window.partitionBy("npi"))).where(
+        "rjct_reas IS NOT NULL AND reject_days > 1")
+
+
 def provider_collection_performance(history: DataFrame, receivables: DataFrame, events: DataFrame) -> DataFrame:
     """Per provider: collection cases, letters, cases closed, days to close and money recovered.
 

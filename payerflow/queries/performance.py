@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from payerflow.operators import performance
+from payerflow.operators import peers, performance
 from payerflow.queries.common import adjudication, snapshot
 from payerflow.queries.intake import ADJUDICATE_SUBMISSIONS_SQL
 
@@ -21,6 +21,19 @@ def provider_collection_performance(spark: SparkSession, snapshot_dir: str) -> D
     return performance.provider_collection_performance(snap.collection_history, snap.receivables, snap.receivable_events)
 
 
+def repeat_reject_providers(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """Providers to help with billing: rejected for the same reason on several days."""
+    snap = snapshot(spark, snapshot_dir)
+    return performance.repeat_reject_providers(adjudication(spark, snapshot_dir).decisions,
+                                               snap.submission_arrivals, snap.submissions)
+
+
+def member_charge_outliers(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """Members whose yearly charges lie far above those of members with similar claims."""
+    snap = snapshot(spark, snapshot_dir)
+    return peers.member_charge_outliers(snap.claims, snap.claim_lines)
+
+
 # What the queries return, as SQL over the snapshot tables (DuckDB dialect).
 
 CLAIM_REJECTION_TRENDS_SQL = f"""
@@ -52,3 +65,18 @@ SELECT prpr_id, count(*) AS cases, CAST(sum(letters) AS BIGINT) AS letters, coun
             AS DECIMAL(19,4)) AS recovered_amt
 FROM cases GROUP BY prpr_id
 """
+
+REPEAT_REJECT_PROVIDERS_SQL = f"""
+WITH decided AS ({ADJUDICATE_SUBMISSIONS_SQL}),
+reasons(final_status, rjct_reas) AS (VALUES REASONS),
+entries AS (SELECT submission_id, unnest(providers) AS p FROM submissions),
+named AS (SELECT DISTINCT submission_id, upper(rtrim(p.clpr_npi, ' ')) AS npi FROM entries
+          WHERE p.clpr_type = '85' AND rtrim(p.clpr_npi, ' ') <> ''),
+arrived AS (SELECT npi, final_status, CAST(received_at AS DATE) AS submission_day
+            FROM decided JOIN submission_arrivals USING (submission_id) JOIN named USING (submission_id))
+SELECT npi, rjct_reas, count(DISTINCT submission_day) AS reject_days, min(submission_day) AS first_day,
+       max(submission_day) AS last_day, count(*) AS rejects,
+       (SELECT count(*) FROM arrived a WHERE a.npi = arrived.npi) AS submissions
+FROM arrived JOIN reasons USING (final_status)
+GROUP BY npi, rjct_reas HAVING count(DISTINCT submission_day) > 1
+""".replace("REASONS", ", ".join(f"('{s}', '{t}')" for s, t in performance.REJECT_TEXT.items()))
