@@ -34,8 +34,10 @@ def normalised(text: str):
 def _keyed(docs: DataFrame, *carried) -> DataFrame:
     """Every row's place in the index: text_hash, text_sha256 and keep_id, its own id."""
     text = normalised("text")
+    # Declared never null, or joins would compute the digest once more to filter it.
+    digest = F.coalesce(F.sha2(text, 256), F.lit(""))
     return docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("keep_id"),
-                       F.xxhash64(text).alias("text_hash"), F.sha2(text, 256).alias("text_sha256"), *carried)
+                       F.xxhash64(text).alias("text_hash"), digest.alias("text_sha256"), *carried)
 
 
 def leaf_of(depth: int):
