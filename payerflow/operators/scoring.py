@@ -20,6 +20,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from payerflow.plans.session import run_folder
+
 RK = ["acpr_ref_id", "acpr_type", "acpr_sub_type"]
 
 FEATURES = ["log_orig", "is_denied", "is_va", "is_par", "is_non_par", "linked_claims",
@@ -70,6 +72,18 @@ class RecoveryModel:
                         vector_to_array("probability")[1].alias("repay_probability")))
 
 
+def _fit(pipeline: Pipeline, rows: DataFrame) -> PipelineModel:
+    """The fitted pipeline, stored and loaded again.
+
+    A model fresh from training keeps its training summary and with it the
+    session, which Spark can't send to tasks once any rows have been observed
+    in it.  A loaded model has no summary.
+    """
+    folder = run_folder(rows.sparkSession, "recovery-model")
+    pipeline.fit(rows).save(folder)
+    return PipelineModel.load(folder)
+
+
 def train_recovery_model(features: DataFrame, held_out: float = 0.2, seed: int = 7) -> RecoveryModel:
     """Fit on closed receivables; report the area under ROC on a held-out share."""
     closed = features.where(F.col("label").isNotNull())
@@ -82,6 +96,6 @@ def train_recovery_model(features: DataFrame, held_out: float = 0.2, seed: int =
     if held_out:
         train, test = closed.randomSplit([1 - held_out, held_out], seed)
         if train.select("label").distinct().count() == 2 and test.select("label").distinct().count() == 2:
-            fitted = pipeline.fit(train)
+            fitted = _fit(pipeline, train)
             auc = BinaryClassificationEvaluator(labelCol="label").evaluate(fitted.transform(test))
-    return RecoveryModel(pipeline.fit(closed), auc)
+    return RecoveryModel(_fit(pipeline, closed), auc)

@@ -4,6 +4,7 @@ signal, and a scoring run over a snapshot."""
 import os
 import random
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from payerflow.operators import scoring
@@ -37,3 +38,16 @@ def test_scores_every_active_receivable(spark):
     bad = scored.where((F.col("repay_probability") < 0) | (F.col("repay_probability") > 1)
                        | F.col("repay_probability").isNull()).count()
     assert bad == 0
+
+
+def test_scores_in_a_session_that_observed_rows(spark):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("rows")).collect()
+    assert seen.get == {"rows": 3}
+    # Made-up receivables: large debts are not repaid.
+    rows = [(f"ARI{i:07d}", "MO", "M", "P1", "A" if i % 5 == 0 else "I", 1.0, *[float(i % 7)] * len(scoring.FEATURES),
+             None if i % 5 == 0 else float(i % 7 < 3)) for i in range(100)]
+    features = spark.createDataFrame(rows, [*scoring.RK, "acpr_payee_id", "acpr_sts", "acpr_net_amt", *scoring.FEATURES, "label"])
+    model = scoring.train_recovery_model(features)
+    assert model.auc_held_out > 0.95
+    assert model.score(features).where("repay_probability between 0 and 1").count() == 20
