@@ -3,15 +3,18 @@
 import os
 import tempfile
 from datetime import timedelta
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from payerflow.config import SNAPSHOT_AS_OF
+from payerflow.operators import payment
 from payerflow.operators.reports import receivable_ledger_check
 from payerflow.plans import jobs
 from payerflow.plans.store import TableStore
 from payerflow.queries import money as qm
+from payerflow.sources import schemas
 from payerflow.sources.tables import Snapshot
 
 from .oracle import diff, duck, rows_of_spark, rows_of_sql, same_rows
@@ -164,3 +167,13 @@ def test_step_queries_commit_what_they_return(spark):
     first = qi.stage_claim_headers(spark, folder, state).count()
     assert qi.stage_claim_headers(spark, folder, state).count() == first > 0
     assert TableStore(spark, state).read("stg_claims/stage_claim_headers").where("clcl_cur_sts = '16'").count() == first
+
+
+def test_week_numbers_the_member_feed_once(spark, monkeypatch):
+    rows = {name: spark.createDataFrame([], schema) for name, schema in schemas.SOURCE_TABLES.items()}
+    rows["person_raw"] = spark.createDataFrame([(1, "Ann", "Made Up", None, "A", "1/2/1980")], schemas.PERSON_RAW)
+    numbered, build = [], jobs.member_ops.build_member_master
+    monkeypatch.setattr(jobs.member_ops, "build_member_master", lambda feed: numbered.append(feed) or build(feed))
+    ws = jobs.Workspace(TableStore(spark, tempfile.mkdtemp(prefix="run-store-")), Snapshot(spark, **rows))
+    assert jobs.run_claims_week(ws, SNAPSHOT_AS_OF, days=2).count() == 10
+    assert len(numbered) == 1
