@@ -52,27 +52,33 @@ def price_lines(claim_lines: DataFrame, accepted: DataFrame) -> DataFrame:
     is NULL), stamped with the request's explanation code.  Unlisted lines
     keep their stored amounts and code.  ``listed`` marks priced lines.
     """
+    return _priced(claim_lines.join(_deductions(accepted), "clcl_id"), claim_lines.columns)
+
+
+def _deductions(accepted: DataFrame) -> DataFrame:
+    """One row per accepted claim: the percentage and code of each line that its request lists."""
     listed = (accepted.select("clcl_id", "excd_id", F.posexplode("deductions").alias("_pos", "_d"))
-              .groupBy("clcl_id", F.col("_d.cdml_seq").alias("_seq"))
-              .agg(F.max_by("_d.deduction_pcntg", "_pos").alias("deduction_pcntg"),
-                   F.first("excd_id").alias("_excd")))
-    lines = claim_lines.join(accepted.select("clcl_id"), "clcl_id", "left_semi")
+              .where(F.col("_d.cdml_seq").isNotNull())
+              .groupBy("clcl_id", F.col("_d.cdml_seq").cast("int").alias("_seq"))
+              .agg(F.struct(F.max_by("_d.deduction_pcntg", "_pos").alias("pcntg"), F.first("excd_id").alias("excd")).alias("_d"))
+              .groupBy("clcl_id").agg(F.map_from_entries(F.collect_list(F.struct("_seq", "_d"))).alias("_listed")))
+    return accepted.select("clcl_id").where("clcl_id IS NOT NULL").distinct().join(listed, "clcl_id", "left")
+
+
+def _priced(lines: DataFrame, columns: list[str]) -> DataFrame:
+    """Price lines that carry their claim's ``_listed`` deductions, if any."""
+    lines = lines.withColumn("_line", F.col("_listed")[F.col("cdml_seq").cast("int")]).withColumn(
+        "deduction_pcntg", F.col("_line.pcntg"))
     disallow = money(F.round(F.col("cdml_chg_amt") * F.col("deduction_pcntg")
                              * F.lit(Decimal("0.01")), 4))
-    is_listed = F.col("_excd_seen")
-    listed = listed.withColumnRenamed("clcl_id", "_clcl").withColumn("_excd_seen", F.lit(True))
-    on = (F.col("clcl_id") == F.col("_clcl")) & (F.col("cdml_seq").cast("int") == F.col("_seq"))
-    return (lines.join(listed, on, "left")
-            .select(
-                *[c for c in claim_lines.columns
-                  if c not in ("cdml_allow", "cdml_disallow", "cdml_disallow_excd")],
-                "deduction_pcntg",
-                F.when(is_listed, money(F.col("cdml_chg_amt") - disallow))
-                .otherwise(F.col("cdml_allow")).alias("cdml_allow"),
-                F.when(is_listed, disallow).otherwise(F.col("cdml_disallow")).alias("cdml_disallow"),
-                F.when(is_listed, F.col("_excd")).otherwise(F.col("cdml_disallow_excd"))
-                .alias("cdml_disallow_excd"),
-                F.coalesce(is_listed, F.lit(False)).alias("listed")))
+    is_listed = F.col("_line").isNotNull()
+    return lines.select(
+        *[c for c in columns if c not in ("cdml_allow", "cdml_disallow", "cdml_disallow_excd")],
+        "deduction_pcntg",
+        F.when(is_listed, money(F.col("cdml_chg_amt") - disallow)).otherwise(F.col("cdml_allow")).alias("cdml_allow"),
+        F.when(is_listed, disallow).otherwise(F.col("cdml_disallow")).alias("cdml_disallow"),
+        F.when(is_listed, F.col("_line.excd")).otherwise(F.col("cdml_disallow_excd")).alias("cdml_disallow_excd"),
+        is_listed.alias("listed"))
 
 
 def compute_payable(claims: DataFrame, priced: DataFrame, accepted: DataFrame) -> DataFrame:
@@ -170,12 +176,13 @@ class PaymentRun:
                 .select(*claims.columns))
 
     def next_claim_lines(self, claim_lines: DataFrame) -> DataFrame:
-        """Claim lines with prices and the claim's new status on paid claims."""
-        priced = (self.priced.join(self.totals.select("clcl_id", "new_status"), "clcl_id")
-                  .withColumn("cdml_cur_sts", F.col("new_status"))
-                  .select(*claim_lines.columns))
-        untouched = claim_lines.join(self.totals.select("clcl_id"), "clcl_id", "left_anti")
-        return untouched.unionByName(priced)
+        """Claim lines with prices and the claim's new status on paid claims.
+
+        All lines are read once, each beside what its claim's request changes.
+        """
+        changes = self.totals.select("clcl_id", "new_status").join(_deductions(self.screened.where("accepted")), "clcl_id")
+        lines = claim_lines.join(changes, "clcl_id", "left").withColumn("cdml_cur_sts", F.coalesce("new_status", "cdml_cur_sts"))
+        return _priced(lines, claim_lines.columns).select(*claim_lines.columns)
 
 
 def run_payments(requests: DataFrame, claims: DataFrame, claim_lines: DataFrame,

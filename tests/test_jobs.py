@@ -177,3 +177,20 @@ def test_week_numbers_the_member_feed_once(spark, monkeypatch):
     ws = jobs.Workspace(TableStore(spark, tempfile.mkdtemp(prefix="run-store-")), Snapshot(spark, **rows))
     assert jobs.run_claims_week(ws, SNAPSHOT_AS_OF, days=2).count() == 10
     assert len(numbered) == 1
+
+
+def test_a_payment_run_reads_the_claim_lines_once(spark):
+    requests = spark.createDataFrame([(1, "C1", "X1", [(1, Decimal(10)), (2, Decimal(50)), (1, Decimal(25))])], schemas.PAYMENT_REQUESTS)
+    claims = spark.createDataFrame([("C1", "01", Decimal(200)), ("C2", "01", Decimal(100))],
+                                   "clcl_id string, clcl_cur_sts string, clcl_tot_chg decimal(19,4)").withColumns(
+        {"clcl_sub_type": F.lit("M"), "prpr_id": F.lit("P1")})
+    # Two lines of C1 and one of C2, each for 100.
+    lines = jobs._conform(spark.range(3).select(
+        F.when(F.col("id") < 2, "C1").otherwise("C2").alias("clcl_id"), (F.col("id") % 2 + 1).alias("cdml_seq"),
+        F.lit(100).alias("cdml_chg_amt"), F.lit("01").alias("cdml_cur_sts")), "claim_lines")
+    run = payment.run_payments(requests, claims, lines, SNAPSHOT_AS_OF)
+    run.totals = spark.createDataFrame(run.totals.collect(), run.totals.schema)
+    after = run.next_claim_lines(lines)
+    assert [tuple(r) for r in after.select("clcl_id", "cdml_seq", "cdml_disallow", "cdml_disallow_excd", "cdml_cur_sts").sort("clcl_id", "cdml_seq").collect()] == [
+        ("C1", 1, 25, "X1", "02"), ("C1", 2, 50, "X1", "02"), ("C2", 1, None, None, "01")]
+    assert after._jdf.queryExecution().optimizedPlan().toString().count("Range (") == 1
