@@ -1,8 +1,10 @@
 import random
+import re
 
+import pyarrow as pa
 import pytest
 
-from payerflow.llm.toxicity import drop_toxic, learn_toxicity, score_toxicity
+from payerflow.llm.toxicity import _learn_shard, drop_toxic, learn_toxicity, score_toxicity
 
 from .corpus import ODD_TEXTS, sentence
 
@@ -62,3 +64,22 @@ def test_drop_toxic_keeps_clean_documents_with_all_columns(spark):
     assert left.columns == docs.columns
     assert sorted(map(repr, map(tuple, left.collect()))) == sorted(map(repr, rows))
     assert drop_toxic(docs.limit(0), weights).collect() == []
+
+
+def test_learning_holds_one_batch_of_texts_at_a_time():
+    before, held = pa.total_allocated_bytes(), []
+
+    def batches():
+        for at in range(0, 60, 10):
+            held.append(pa.total_allocated_bytes() - before)
+            yield pa.RecordBatch.from_pydict({"doc_id": [*range(at, at + 10)], "toxic": [i % 2 for i in range(10)],
+                                              "text": [f"{'nol' if i % 2 else 'plain'} " + "ba " * 100_000 for i in range(10)]})
+
+    assert sum(batch.num_rows for batch in _learn_shard(batches())) > 0
+    assert len(held) == 6 and max(held) < 8_000_000  # a batch holds 3 MB
+
+
+def test_drop_toxic_sends_each_text_once(spark):
+    docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
+    plan = drop_toxic(docs, {})._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"MapInArrow.*\n.*Project \[\w*struct\([^()]*\) AS document#\d+\]", plan), plan
